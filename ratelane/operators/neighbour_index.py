@@ -1,0 +1,132 @@
+"""A tree of boxes over points, kept in tables, so that a search reads only the points that can be near.
+
+Points are rows with ``cell`` (at first the name of their group) and coordinates ``x0``, ``x1``, ..., which may
+be null. Each crowded cell is cut into slabs of equal count along the axis on which it spreads most, level by
+level, until every cell fits a task. Cuts follow the data, so dense regions simply get more cells. The boxes are
+tables too, and a search descends them by equi-joins, so neither points nor boxes need to fit on one machine.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ratelane.operators.columns import stack
+from ratelane.operators.joins import join_summary
+from ratelane.operators.ranking import first_rows
+from ratelane.sources.scratch import checkpoint, settle
+
+POINTS_PER_LEAF = 4096
+# Cuts aim below the limit, so that ties and sketch error seldom push a slab over it.
+LEAF_FILL = 0.7
+MOST_SLABS = 64
+CUT_CANDIDATES = 256
+CUT_ACCURACY = 1000
+
+
+@dataclass(frozen=True)
+class BoxTree:
+    """The boxes of each level from the top down, and the points with the leaf ``cell`` that holds them."""
+
+    levels: list[DataFrame]
+    points: DataFrame
+    scales: Sequence[float]
+
+    def nearest_leaves(self, seekers: DataFrame, least_points: int) -> DataFrame:
+        """Move each seeker to one promising leaf, taking at every level the nearest box with enough points."""
+        preference = [F.col("n") < least_points, "_least", F.col("_unknown"), F.xxhash64("id", "cell")]
+        return self._descend(seekers, lambda boxes: first_rows(boxes, ["root", "id"], preference, 1))
+
+    def leaves_in_reach(self, seekers: DataFrame) -> DataFrame:
+        """Copy each seeker to every leaf that may hold a point no farther than its ``reach``."""
+        return self._descend(seekers, lambda boxes: boxes.where("_least <= reach"))
+
+    def _descend(self, seekers: DataFrame, choose) -> DataFrame:
+        arrived, travelling = [], seekers.withColumn("cell", F.col("root"))
+        columns = travelling.columns
+        for depth, boxes in enumerate(self.levels):
+            offered = join_summary(travelling.withColumnRenamed("cell", "parent"), boxes, ["parent"])
+            if depth > 0:
+                offered = choose(offered.withColumn("_least", self._least_distance()))
+            if depth < len(self.levels) - 1 and depth > 0:
+                offered = checkpoint(offered.select(*columns, "axis"))
+            arrived.append(offered.where("axis IS NULL").select(*columns))
+            travelling = offered.where("axis IS NOT NULL").select(*columns)
+        return stack(arrived)
+
+    def _least_distance(self) -> Column:
+        """A lower bound of the mean squared difference between a seeker and any point in a box.
+
+        Axes on which some point of the box is null add nothing, and no pair shares more axes than the seeker has.
+        """
+        gaps = [f"(greatest(low[{i}] - x{i}, x{i} - high[{i}], 0D) / {scale!r}D)" for i, scale in enumerate(self.scales)]
+        known = " + ".join(f"int(x{i} IS NOT NULL)" for i in range(len(self.scales)))
+        return F.expr(f"try_divide({' + '.join(f'{gap} * {gap}' for gap in gaps)}, {known})")
+
+
+def build_box_tree(points: DataFrame, scales: Sequence[float], copies_kept: int) -> BoxTree:
+    """Index points (``root``, ``id``, coordinates and anything else), with one tree per ``root``.
+
+    A crowded cell of identical points cannot be cut. It keeps its ``copies_kept`` smallest ids, the only ones
+    that a search for that many neighbours with ties going to the smaller id can return.
+    """
+    levels, leaves = [], []
+    members = points.withColumns({"parent": F.col("root"), "cell": F.col("root"), "_unknown": F.lit(False)})
+    while True:
+        boxes = settle(_boxes(members, scales))
+        levels.append(boxes)
+        placed = join_summary(members.select(*points.columns, "cell"), boxes, ["cell"])
+        if not boxes.where(f"n <= {POINTS_PER_LEAF}").isEmpty() or not leaves and boxes.isEmpty():
+            leaves.append(placed.where(f"n <= {POINTS_PER_LEAF}"))
+        identical = f"n > {POINTS_PER_LEAF} AND axis IS NULL"
+        if not boxes.where(identical).isEmpty():
+            leaves.append(first_rows(placed.where(identical), ["cell"], ["id"], copies_kept))
+        if boxes.where("axis IS NOT NULL").isEmpty():
+            return BoxTree(levels, stack(leaf.select(*points.columns, "cell") for leaf in leaves), scales)
+        along = " ".join(f"WHEN {i} THEN x{i}" for i in range(len(scales)))
+        crowded = placed.where("axis IS NOT NULL").selectExpr(*points.columns, "cell", f"CASE axis {along} END AS along")
+        members = checkpoint(_cut_into_slabs(crowded).select(*members.columns))
+
+
+def _boxes(members: DataFrame, scales: Sequence[float]) -> DataFrame:
+    """Per cell: its size, its extent on the axes that all its points know, and the axis to cut it on, if any."""
+
+    def per_axis(template: str) -> str:
+        return f"array({', '.join(template.format(x=f'x{i}', scale=f'{scale!r}D') for i, scale in enumerate(scales))})"
+
+    spread = """CASE WHEN min({x}) < max({x}) THEN stddev_pop({x}) / {scale}
+                     WHEN count({x}) > 0 AND count({x}) < count(*) THEN 0D END"""
+    boxes = members.groupBy("parent", "cell", "_unknown").agg(
+        F.expr("count(*) AS n"),
+        F.expr(per_axis("if(count({x}) = count(*), min({x}), NULL)") + " AS low"),
+        F.expr(per_axis("if(count({x}) = count(*), max({x}), NULL)") + " AS high"),
+        F.expr(per_axis(spread) + " AS spread"),
+    )
+    widest = f"if(n > {POINTS_PER_LEAF}, array_position(spread, array_max(spread)) - 1, NULL)"
+    return boxes.withColumn("axis", F.expr(widest)).drop("spread")
+
+
+def _cut_into_slabs(crowded: DataFrame) -> DataFrame:
+    """Move each point into the child of its cell that its ``along`` falls in.
+
+    Nulls get a child of their own, and so does a value that fills a whole slab; hence every cut separates something.
+    """
+    leaves_needed = F.count("*") / (POINTS_PER_LEAF * LEAF_FILL)
+    levels_needed = F.ceil(F.log(float(MOST_SLABS), leaves_needed))
+    slabs = F.least(F.greatest(F.ceil(F.pow(leaves_needed, 1 / levels_needed)), F.lit(3)), F.lit(MOST_SLABS))
+    shares = ", ".join(f"{i / CUT_CANDIDATES}D" for i in range(CUT_CANDIDATES))
+    sketched = crowded.groupBy("cell").agg(
+        slabs.cast("int").alias("slabs"), F.expr(f"percentile_approx(along, array({shares}), {CUT_ACCURACY}) AS marks")
+    )
+    cuts = sketched.selectExpr(
+        "cell", f"transform(sequence(1, slabs - 1), i -> marks[int(i * {CUT_CANDIDATES} / slabs)]) AS cuts"
+    )
+
+    searched = join_summary(crowded, cuts, ["cell"]).withColumn("slab", F.lit(0))
+    for step in (1 << bit for bit in reversed(range((MOST_SLABS - 1).bit_length()))):
+        searched = searched.withColumn("slab", F.expr(f"if(get(cuts, slab + {step - 1}) < along, slab + {step}, slab)"))
+    child = "CASE WHEN along IS NULL THEN -1 WHEN get(cuts, slab + 1) = along THEN 2 * slab + 1 ELSE 2 * slab END"
+    return searched.withColumns(
+        {"parent": F.col("cell"), "cell": F.expr(f"concat(string({child}), '.', cell)"), "_unknown": F.isnull("along")}
+    )
