@@ -13,8 +13,9 @@ from ratelane.operators.moments import moments_of
 from ratelane.schemas import CATEGORIES, GAPPY_MEASURES, LOADS
 from ratelane.session import concurrently
 from ratelane.sources.outputs import Outputs
+from ratelane.sources.progress import Progress
 from ratelane.sources.scratch import settle, small_frame
-from ratelane.sources.tables import require_tables
+from ratelane.sources.tables import require_tables, table_fingerprints
 
 ENGINEERED = "engineered"
 CODED = [*CATEGORIES, "weight_bucket"]
@@ -62,12 +63,24 @@ def publish_engineered(outputs: Outputs, loads: DataFrame, neighbour_fills: Data
     return outputs.table(ENGINEERED, with_codes(flagged, book, CODED).select(*LOADS.names, *NEW_COLUMNS))
 
 
-def read_engineered(spark: SparkSession, engineered_dir: str) -> DataFrame:
-    """The table that ``engineer_loads`` published in a folder."""
-    table = Outputs(spark, engineered_dir).stored_table(ENGINEERED)
-    if table is None:
-        raise InputError(f"the engineered table is missing from {engineered_dir}; run engineer_loads into it first")
-    return table
+def locate_engineered(input_dir: str, outputs: Outputs) -> Outputs:
+    """Where the engineered table is stored: in the input folder if ``engineer_loads`` published it there.
+
+    If that folder holds raw loads instead, the table is built from them among the job's own outputs, once.
+    """
+    spark, given = outputs.spark, Outputs(outputs.spark, input_dir)
+    if given.current(ENGINEERED):
+        return given
+    try:
+        [loads] = require_tables(spark, input_dir, "loads")
+    except InputError as problem:
+        raise InputError(f"the engineered table is missing from {input_dir} and can't be built: {problem}") from problem
+
+    def build() -> None:
+        publish_engineered(outputs, loads, imputation.neighbour_fills(loads, GAPPY_MEASURES))
+
+    Progress(spark, outputs.path("progress/engineering"), table_fingerprints(spark, input_dir, "loads")).once("table", build)
+    return outputs
 
 
 def _publish_comparison(outputs: Outputs, fills: dict[str, DataFrame]) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratelane.errors import InputError
 from ratelane.functions.numbers import log_rate
 from ratelane.operators.columns import available_columns
 from ratelane.operators.encoding import code_book, with_codes
@@ -35,6 +36,13 @@ class Matrix:
         """The rows from the split's cutoff on."""
         return self.rows.where(~self.timeline.is_train(split))
 
+    def side_sizes(self, split: str, least_train_rows: int = 1) -> tuple[int, int]:
+        """The numbers of training and hold-out rows; fails if there are too few to train on."""
+        train_rows = self.timeline.train_rows(split)
+        if train_rows < least_train_rows:
+            raise InputError(f"split {split} leaves {train_rows} loads to train on; {least_train_rows} are needed")
+        return train_rows, self.timeline.rows - train_rows
+
     def with_side(self, split: str = MAIN_SPLIT) -> DataFrame:
         """All rows, with ``side`` saying ``train`` or ``holdout``."""
         return self.rows.withColumn("side", F.when(self.timeline.is_train(split), "train").otherwise("holdout"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from ratelane.errors import CheckFailed
-from ratelane.functions.aggregates import varies
+from ratelane.functions.aggregates import sample_std, varies
 from ratelane.functions.logic import any_null
 from ratelane.operators.chained import fill_by_chained_regressions
 from ratelane.operators.columns import column_values, columns_of_type, stack_tagged
@@ -165,7 +165,7 @@ def compare_fills(fills: Mapping[str, DataFrame], columns: Sequence[str]) -> Dat
     summary = stacked.groupBy("strategy", "column_name").agg(
         F.count("*").alias("n_filled"),
         F.avg("filled_value").alias("imputed_mean"),
-        F.stddev_samp("filled_value").alias("imputed_std"),
+        sample_std(F.col("filled_value")).alias("imputed_std"),
         F.min("filled_value").alias("imputed_min"),
         F.max("filled_value").alias("imputed_max"),
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from ratelane.sources.scratch import settle
@@ -11,6 +11,8 @@ from ratelane.sources.scratch import settle
 ROWS_PER_TASK = 1_000_000
 # Key sizes are estimated from a draw that holds about this many rows of a key at that limit.
 DRAWN_PER_TASK = 200
+# A group that Python code works on takes no more visitors than about this.
+VISITORS_PER_GROUP = 1 << 15
 
 
 def broadcast_if_small(settled: DataFrame) -> DataFrame:
@@ -51,3 +53,24 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: st
     if settled.isLocal() or rows.isStreaming:
         return rows.join(broadcast_if_small(settled), list(on), how)
     return salted_join(rows, settled, on, how)
+
+
+def bounded_cogroup(visitors: DataFrame, residents: DataFrame, key: str, unvisited: bool = False) -> PandasCogroupedOps:
+    """Cogroup any number of visitors per key with that key's residents, of which there must be few.
+
+    The residents of a much visited key are copied, numbered in ``copy``, and its visitors are dealt out over the
+    copies. Keys without visitors are left out unless ``unvisited`` is set.
+    """
+    demand = settle(visitors.groupBy(key).agg(F.ceil(F.count("*") / VISITORS_PER_GROUP).alias("_copies")))
+    dealt = join_summary(visitors, demand, [key]).withColumn("copy", F.pmod(F.xxhash64(*visitors.columns), "_copies"))
+    copied = join_summary(residents, demand, [key], "left" if unvisited else "inner").withColumn(
+        "copy", F.expr("explode(sequence(0, coalesce(_copies, 1) - 1))")
+    )
+
+    def grouped(side: DataFrame) -> GroupedData:
+        # Renaming gives the columns new identities, as both sides may stem from one table. Naming the number of
+        # partitions stops Spark from merging them by size: their cost lies in computing, not in bytes.
+        partitions = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return side.toDF(*side.columns).drop("_copies").repartition(partitions, key, "copy").groupBy(key, "copy")
+
+    return grouped(dealt).cogroup(grouped(copied))

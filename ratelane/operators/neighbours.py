@@ -16,13 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratelane.functions.logic import any_of
-from ratelane.operators.joins import join_summary
+from ratelane.operators.joins import bounded_cogroup
 from ratelane.operators.neighbour_index import BoxTree, build_box_tree
 from ratelane.operators.ranking import first_rows
-from ratelane.sources.scratch import checkpoint, settle
+from ratelane.sources.scratch import checkpoint
 
-# A leaf with more visitors than this is copied, and its visitors are dealt out over the copies.
-VISITS_PER_TASK = 8192
 # Visitors are compared in slices whose distance matrix stays in the processor's cache.
 VISITS_PER_SLICE = 16
 FINDS = "finds array<struct<distance: double, id: string, value: double>>"
@@ -75,21 +73,10 @@ def nearest_neighbours(
 
 def _search(tree: BoxTree, visits: DataFrame, count: int) -> DataFrame:
     """Add to each visit the ``finds``: the nearest points of the leaf that it visits."""
-    visits = checkpoint(visits)
-    demand = settle(visits.groupBy("cell").agg(F.ceil(F.count("*") / VISITS_PER_TASK).alias("copies")))
-    dealt = join_summary(visits, demand, ["cell"]).selectExpr(*visits.columns, "pmod(xxhash64(id), copies) AS copy")
-    copied = join_summary(tree.points.drop("root"), demand, ["cell"]).withColumn(
-        "copy", F.expr("explode(sequence(0, copies - 1))")
-    )
     scales = list(tree.scales)
-    return (
-        dealt.groupBy("cell", "copy")
-        .cogroup(copied.drop("copies").groupBy("cell", "copy"))
-        .applyInArrow(
-            lambda visitors, points: _search_leaf(visitors, points, scales, count),
-            StructType([*dealt.schema, *StructType.fromDDL(FINDS)]),
-        )
-        .drop("copy")
+    return bounded_cogroup(checkpoint(visits), tree.points.drop("root"), "cell").applyInArrow(
+        lambda visitors, points: _search_leaf(visitors.drop_columns("copy"), points, scales, count),
+        StructType([*visits.schema, *StructType.fromDDL(FINDS)]),
     )
 
 

@@ -22,6 +22,13 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Text that changes when the file, or the files in the folder, are replaced or added to."""
+    file_system, location = _locate(spark, path)
+    content, status = file_system.getContentSummary(location), file_system.getFileStatus(location)
+    return f"{path}: {content.getFileCount()} files, {content.getLength()} bytes, at {status.getModificationTime()}"
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file; an existing one is an error, never replaced."""
     file_system, location = _locate(spark, path)

@@ -75,15 +75,6 @@ class Outputs:
         log.info("%s: %s", name, facts)
         versions.finish(self.spark, versions.begin(self.spark, self.path(name)), facts)
 
-    def once(self, name: str, step: Callable[[], Any]) -> Any:
-        """Run a step and record its JSON result; if an earlier run recorded one, return that instead."""
-        if finished := self.current(name):
-            log.info("%s was finished earlier", name)
-            return finished.details["result"]
-        result = step()
-        self._finish(versions.begin(self.spark, self.path(name)), {"result": result})
-        return result
-
     def _finish(self, folder: str, details: dict[str, Any]) -> None:
         versions.finish(self.spark, folder, details)
         log.info("published %s", folder)

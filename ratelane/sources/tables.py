@@ -63,3 +63,8 @@ def require_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFr
     if problems:
         raise InputError("; ".join(problems))
     return [read_table(spark, folder, name) for name in names]
+
+
+def table_fingerprints(spark: SparkSession, folder: str, *names: str) -> list[str]:
+    """What identifies the present content of some tables, for telling a restart from a run on new data."""
+    return [files.fingerprint(spark, f"{folder}/{name}.{_format_of(spark, folder, name)}") for name in names]
