@@ -64,7 +64,8 @@ def refresh_monthly_features(spark: SparkSession, input_dir: str, output_dir: st
 
 
 def _monthly_rows(loads: DataFrame) -> DataFrame:
-    return with_row_features(loads).withColumn("load_month", year_month(F.col("date")))
+    """Loads with their features and month, laid out so that a small month is one file and a large one many."""
+    return with_row_features(loads.withColumn("load_month", year_month(F.col("date"))).hint("rebalance", "load_month"))
 
 
 def _apply_messages(table: PartitionedTable, messages: DataFrame, progress: dict[str, int]) -> None:

@@ -113,13 +113,13 @@ def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
-def training_vectors(rows: DataFrame, features: Sequence[str], n_rows: int) -> DataFrame:
+def training_vectors(rows: DataFrame, features: Sequence[str], n_rows: int, fits_at_once: int = 1) -> DataFrame:
     """Replace the feature columns by their vector, and store the rows for the many scans to come.
 
-    Their layout depends only on their ids, so the same loads always give the same samples and the same model.
+    Rows are laid out by id, so on one cluster the same loads give the same samples and model however they are stored.
     """
     least, most = PARTITION_ROWS
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism // fits_at_once
     partitions = max(2, min(cores, n_rows // least), math.ceil(n_rows / most))
     laid_out = rows.repartition(partitions, "load_id").sortWithinPartitions("load_id")
     return checkpoint(with_vector(laid_out, features).drop(*features))

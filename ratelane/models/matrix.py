@@ -10,8 +10,8 @@ from ratelane.errors import InputError
 from ratelane.functions.numbers import log_rate
 from ratelane.operators.columns import available_columns
 from ratelane.operators.encoding import code_book, with_codes
-from ratelane.operators.features import MODEL_FEATURES, UNCODED_FEATURES, with_row_features
-from ratelane.operators.imputation import fill_with
+from ratelane.operators.features import MEASURED_FEATURES, MODEL_FEATURES, RATIO_FEATURES, with_row_features
+from ratelane.operators.imputation import or_else
 from ratelane.operators.moments import Moments
 from ratelane.operators.quantiles import column_medians
 from ratelane.operators.splits import MAIN_SPLIT, Timeline
@@ -53,16 +53,12 @@ def with_target(loads: DataFrame) -> DataFrame:
     return loads.where("posted_rate > -1").withColumn("target", log_rate(F.col("posted_rate")))
 
 
-def feature_medians(rows: DataFrame, features: Sequence[str]) -> dict[str, float]:
-    """The value that fills each feature's gaps: its exact median, or 0 if it has no values."""
-    return {name: median or 0.0 for name, median in column_medians(rows, features).items()}
-
-
 def _matrix(featured: DataFrame, timeline: Timeline, medians_from: DataFrame) -> Matrix:
     features = available_columns(featured, MODEL_FEATURES)
-    medians = feature_medians(medians_from, features)
-    rows = fill_with(featured.select("load_id", "date", "posted_rate", "target", *features), medians)
-    return Matrix(rows, features, medians, timeline)
+    found = column_medians(medians_from, [name for name in features if name in MEASURED_FEATURES])
+    medians = {name: median or 0.0 for name, median in found.items()}
+    filled = [or_else(name, medians.get(name)).alias(name) for name in features]
+    return Matrix(featured.select("load_id", "date", "posted_rate", "target", *filled), features, medians, timeline)
 
 
 def from_loads(loads: DataFrame) -> Matrix:
@@ -87,8 +83,9 @@ def from_engineered(engineered: DataFrame, *, fill_from_all_rows: bool = False)
 
 def complete_cases(loads: DataFrame) -> DataFrame:
     """The loads that have a target and all ``UNCODED_FEATURES``; a row's values then depend on no other row."""
-    all_finite = " AND ".join(f"abs({name}) < double('Infinity')" for name in UNCODED_FEATURES)
-    return with_row_features(with_target(loads)).where(all_finite)
+    # From finite inputs only these can come out undefined, and testing all would compute each feature twice.
+    doubtful = " + ".join(f"abs({name})" for name in [*RATIO_FEATURES, "lat_diff", "lon_diff"])
+    return with_row_features(with_target(loads)).where(f"{doubtful} < double('Infinity')")
 
 
 def standardized(rows: DataFrame, features: Sequence[str], moments: Moments) -> DataFrame:

@@ -30,7 +30,9 @@ ROUTE_FEATURES = ["haversine_miles", "distance_diff", "lat_diff", "lon_diff"]
 RATIO_FEATURES = ["mkt_x_quote", "weight_per_mile"]
 CALENDAR_FEATURES = ["year", "month", "day", "dayofweek", "weekofyear", "quarter", "is_weekend"]
 CODE_FEATURES = ["equipment_enc", "pickup_enc", "delivery_enc"]
-UNCODED_FEATURES = [*GIVEN_FEATURES, *ROUTE_FEATURES, *RATIO_FEATURES, *CALENDAR_FEATURES]
+# Only these can have gaps, since every load has a date and even a missing category has a code.
+MEASURED_FEATURES = [*GIVEN_FEATURES, *ROUTE_FEATURES, *RATIO_FEATURES]
+UNCODED_FEATURES = [*MEASURED_FEATURES, *CALENDAR_FEATURES]
 MODEL_FEATURES = [*UNCODED_FEATURES, *CODE_FEATURES]
 
 ROW_FEATURES = [*CALENDAR_FEATURES, *ROUTE_FEATURES, "weight_per_mile", "mkt_x_quote", "weight_bucket"]

@@ -55,15 +55,15 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: st
     return salted_join(rows, settled, on, how)
 
 
-def bounded_cogroup(visitors: DataFrame, residents: DataFrame, key: str, unvisited: bool = False) -> PandasCogroupedOps:
+def bounded_cogroup(visitors: DataFrame, residents: DataFrame, on: Sequence[str], unvisited: bool = False) -> PandasCogroupedOps:
     """Cogroup any number of visitors per key with that key's residents, of which there must be few.
 
     The residents of a much visited key are copied, numbered in ``copy``, and its visitors are dealt out over the
     copies. Keys without visitors are left out unless ``unvisited`` is set.
     """
-    demand = settle(visitors.groupBy(key).agg(F.ceil(F.count("*") / VISITORS_PER_GROUP).alias("_copies")))
-    dealt = join_summary(visitors, demand, [key]).withColumn("copy", F.pmod(F.xxhash64(*visitors.columns), "_copies"))
-    copied = join_summary(residents, demand, [key], "left" if unvisited else "inner").withColumn(
+    demand = settle(visitors.groupBy(*on).agg(F.ceil(F.count("*") / VISITORS_PER_GROUP).alias("_copies")))
+    dealt = join_summary(visitors, demand, on).withColumn("copy", F.pmod(F.xxhash64(*visitors.columns), "_copies"))
+    copied = join_summary(residents, demand, on, "left" if unvisited else "inner").withColumn(
         "copy", F.expr("explode(sequence(0, coalesce(_copies, 1) - 1))")
     )
 
@@ -71,6 +71,6 @@ def bounded_cogroup(visitors: DataFrame, residents: DataFrame, key: str, unvisit
         # Renaming gives the columns new identities, as both sides may stem from one table. Naming the number of
         # partitions stops Spark from merging them by size: their cost lies in computing, not in bytes.
         partitions = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return side.toDF(*side.columns).drop("_copies").repartition(partitions, key, "copy").groupBy(key, "copy")
+        return side.toDF(*side.columns).drop("_copies").repartition(partitions, *on, "copy").groupBy(*on, "copy")
 
     return grouped(dealt).cogroup(grouped(copied))

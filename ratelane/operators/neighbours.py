@@ -1,31 +1,42 @@
-"""An exact nearest-neighbour join that never compares every row with every other.
+"""An exact nearest-neighbour join that shuffles the donors once and never compares every row with every other.
 
-Nearness is the mean squared difference over the coordinates that both rows know. Each seeker first searches the
-one leaf of the box tree nearest to it. The farthest neighbour found there bounds how far it needs to look, so it
-then visits only the other leaves within that reach, and the best finds of all its visits are its neighbours.
+A bounded sample of the donors divides space into regions of equal count, much as Spark picks the ranges of a sort.
+The same sample tells each seeker how far it must look at most, since its true neighbours are no farther than its
+neighbours in the sample. So a donor goes to its one region, a seeker to the few regions within that reach, and the
+best finds of a seeker's visits are its neighbours. The sample decides only how the work is shared, not the result.
 """
 
+import math
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ratelane.functions.logic import any_of
 from ratelane.operators.joins import bounded_cogroup
-from ratelane.operators.neighbour_index import BoxTree, build_box_tree
+from ratelane.operators.kd_tree import KdTree, nearest_finds, shortened_reach
 from ratelane.operators.ranking import first_rows
-from ratelane.sources.scratch import checkpoint
-
-# Visitors are compared in slices whose distance matrix stays in the processor's cache.
-VISITS_PER_SLICE = 16
-FINDS = "finds array<struct<distance: double, id: string, value: double>>"
-
-# The leaf search travels with its tasks, so executors do not need this package installed.
+from ratelane.sources.scratch import checkpoint, small_frame
+
+# A region aims at between these many donors. Where the sample is too thin to cut that fine, regions are split by id.
+REGION_DONORS = (1 << 11, 1 << 18)
+# The sample aims at between these many rows, at this many per region, and at no more than this share of the donors.
+SAMPLE_ROWS = (1 << 14, 1 << 21)
+SAMPLE_ROWS_PER_REGION = 1 << 10
+LARGEST_SAMPLE_SHARE = 0.2
+# A point that the sample holds this often has its surplus copies removed before the shuffle.
+CROWDED_COPIES = 16
+SEEKERS_AT_ONCE = 1 << 10
+# Donors whose pattern of gaps would fill less than this share of a region all go to one, numbered ``REST``.
+RARE_SHARE = 1 / 8
+REST = -1
+
+# This code travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -37,82 +48,154 @@ def nearest_neighbours(
     count: int,
     reach_share: float = 1.0,
 ) -> DataFrame:
-    """For each seeker, the ``count`` nearest donors among those that agree with it on the columns ``within``.
+    """For each seeker, the ``count`` nearest donors among those that agree with it on the text columns ``within``.
 
-    Both sides have a text ``id`` and the coordinate columns named in ``scales``, by which their differences are
-    divided; donors also have a ``value``. The result holds ``within``, ``id``, ``donor_ids`` (nearest first, ties
-    to the smaller id) and ``donor_mean``. A seeker that shares no coordinate with any donor has no row.
+    Nearness is the mean squared difference over the columns of ``scales`` that both rows know, each difference
+    divided by its scale. Both sides have a text ``id``, and donors a ``value``. The result holds ``within``, ``id``,
+    ``donor_ids`` (nearest first, ties to the smaller id) and ``donor_mean``. A seeker that shares no column with
+    any donor has no row.
 
     With ``reach_share`` below 1 the search is cheaper and approximate: a donor may be missed, but only if it
     is farther than that share of the distance to the farthest neighbour returned.
     """
-    axes = [F.col(name).cast("double").alias(f"x{i}") for i, name in enumerate(scales)]
-    root = F.concat(*(part for name in within for part in (F.lit("|"), F.length(name), F.lit(":"), name))).alias("root")
-    comparable = any_of(F.isnotnull(name) for name in scales)
-
-    def as_points(df: DataFrame, *carried: str) -> DataFrame:
-        return df.dropna(subset=list(within)).where(comparable).select(root, "id", *carried, *axes)
-
-    tree = build_box_tree(as_points(donors, "value"), list(scales.values()), count)
-    at_home = checkpoint(_search(tree, tree.nearest_leaves(as_points(seekers, *within), count), count))
-
-    reach = F.coalesce(F.get("finds", count - 1)["distance"] * reach_share, F.lit(float("inf")))
-    setting_out = at_home.withColumn("reach", reach).withColumnRenamed("cell", "home").drop("finds")
-    abroad = _search(tree, tree.leaves_in_reach(setting_out).where("cell != home").drop("home", "reach"), count)
+    points = _as_points(donors, within, scales, ["value"])
+    regions, crowded = _draw_regions(points, np.array(list(scales.values())), count, reach_share)
+    if crowded:
+        hot = F.broadcast(small_frame(donors.sparkSession, zip(crowded), "print long"))
+        first_copies = first_rows(points.join(hot, "print", "left_semi"), ["block", "x"], ["id"], count).drop("place")
+        points = points.join(hot, "print", "left_anti").unionByName(first_copies)
+
+    asking = _as_points(seekers, within, scales, within)
+    housed = points.mapInArrow(lambda batches: map(regions.house, batches), f"{points.schema.toDDL()}, place long")
+    visits = asking.mapInArrow(
+        lambda batches: (visit for batch in batches for visit in regions.visits(batch)),
+        f"{asking.schema.toDDL()}, reach double, place long",
+    )
+    search = regions.search
+    visited = bounded_cogroup(checkpoint(visits), housed, ["block", "place"]).applyInArrow(
+        lambda visitors, residents: _search_region(visitors, residents, within, search),
+        f"{asking.select(*within, 'id').schema.toDDL()}, distance double, donor_id string, value double",
+    )
 
-    finds = at_home.unionByName(abroad).select(*within, "id", F.explode("finds").alias("find"))
-    nearest = first_rows(finds, [*within, "id"], ["find.distance", "find.id"], count)
-    ranked = nearest.groupBy(*within, "id").agg(F.array_sort(F.collect_list("find")).alias("finds"))
-    return ranked.selectExpr(
+    nearest = first_rows(visited, [*within, "id"], ["distance", "donor_id"], count)
+    return nearest.groupBy(*within, "id").agg(F.expr("sort_array(collect_list((place, donor_id, value))) AS finds")).selectExpr(
         *within,
         "id",
-        "finds.id AS donor_ids",
+        "finds.donor_id AS donor_ids",
         "aggregate(finds.value, 0D, (total, value) -> total + value) / size(finds) AS donor_mean",
     )
 
 
-def _search(tree: BoxTree, visits: DataFrame, count: int) -> DataFrame:
-    """Add to each visit the ``finds``: the nearest points of the leaf that it visits."""
-    scales = list(tree.scales)
-    return bounded_cogroup(checkpoint(visits), tree.points.drop("root"), "cell").applyInArrow(
-        lambda visitors, points: _search_leaf(visitors.drop_columns("copy"), points, scales, count),
-        StructType([*visits.schema, *StructType.fromDDL(FINDS)]),
-    )
-
-
-def _search_leaf(visitors: pa.Table, points: pa.Table, scales: Sequence[float], count: int) -> pa.Table:
-    points = points.sort_by("id")
-    visitor_axes, point_axes = (
-        np.array([table[f"x{i}"].to_numpy() for i in range(len(scales))]) for table in (visitors, points)
-    )
-    found = [
-        _nearest(_distances(visitor_axes[:, start : start + VISITS_PER_SLICE], point_axes, scales), count)
-        for start in range(0, max(visitors.num_rows, 1), VISITS_PER_SLICE)
-    ]
-    lengths, chosen, distances = map(np.concatenate, zip(*found))
-    fields = [pa.array(distances), *(points[name].take(chosen).combine_chunks() for name in ("id", "value"))]
-    finds = pa.StructArray.from_arrays(fields, ["distance", "id", "value"])
-    return visitors.append_column("finds", pa.ListArray.from_arrays(np.cumsum([0, *lengths], dtype=np.int32), finds))
-
-
-def _distances(visitor_axes: np.ndarray, point_axes: np.ndarray, scales: Sequence[float]) -> np.ndarray:
-    """The distance from each visitor to each point; NaN where they share no coordinate."""
-    total = np.zeros((visitor_axes.shape[1], point_axes.shape[1]))
-    with np.errstate(invalid="ignore", over="ignore"):
-        for visitor_axis, point_axis, scale in zip(visitor_axes, point_axes, scales):
-            difference = np.subtract.outer(visitor_axis, point_axis)
-            if scale != 1:
-                difference /= scale
-            total += np.fmax(np.square(difference, out=difference), 0, out=difference)
-        return total / (np.isfinite(visitor_axes).T.astype(np.float32) @ np.isfinite(point_axes).astype(np.float32))
-
-
-def _nearest(distances: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per row the number of its finds, and for all finds their column and distance; ties go to the first column."""
-    last = min(count, distances.shape[1]) - 1
-    limit = np.fmin(np.partition(distances, last, axis=1)[:, last], np.inf)
-    rows, columns = np.nonzero(distances <= limit[:, None])
-    columns = columns[np.lexsort((columns, distances[rows, columns], rows))]
-    kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < count
-    rows, columns = rows[kept], columns[kept]
-    return np.bincount(rows, minlength=len(distances)), columns, distances[rows, columns]
+def _as_points(df: DataFrame, within: Sequence[str], axes: Sequence[str], carried: Sequence[str]) -> DataFrame:
+    """Rows with their ``block``, coordinates ``x``, a hash ``print`` of those, and a ``lot`` drawn from their id."""
+    block = ", ".join(f"length({name}), ':', {name}" for name in within)
+    x = ", ".join(f"coalesce(double({name}), double('NaN'))" for name in axes)
+    comparable = df.dropna(subset=list(within)).dropna("all", subset=list(axes))
+    points = comparable.selectExpr("id", *carried, f"concat({block}) AS block", f"CAST(array({x}) AS array<double>) AS x")
+    return points.selectExpr("xxhash64(block, x) AS print", "*", "shiftrightunsigned(xxhash64(id), 1) AS lot")
+
+
+def _coordinates(points: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
+    return np.asarray(pc.list_flatten(points["x"])).reshape(points.num_rows, width)
+
+
+def _alike(points: pa.Table | pa.RecordBatch, x: np.ndarray) -> Iterator[tuple[str, int, np.ndarray]]:
+    """Each block and pattern of gaps that occurs, with the numbers of its rows."""
+    patterns = np.isnan(x) @ (1 << np.arange(x.shape[1]))
+    numbered = pa.table({"block": points["block"], "pattern": patterns, "row": np.arange(len(x))})
+    groups = numbered.group_by(["block", "pattern"], use_threads=False).aggregate([("row", "list")])
+    for block, pattern, rows in zip(groups["block"], groups["pattern"], groups["row_list"]):
+        yield block.as_py(), pattern.as_py(), rows.values.to_numpy()
+
+
+class _Search(NamedTuple):
+    scales: np.ndarray
+    count: int
+    reach_share: float
+
+    def trees(self, points: pa.Table) -> Iterator[tuple[str, int, np.ndarray, KdTree]]:
+        """A tree for each block and pattern, largest first, leaving out all but the first ``count`` equal points."""
+        x, prints = _coordinates(points, len(self.scales)), points["print"].to_numpy()
+        for block, pattern, rows in sorted(_alike(points, x), key=lambda group: -len(group[2])):
+            by_print = rows[prints[rows].argsort(kind="stable")]
+            later, earlier = by_print[self.count :], by_print[: max(len(rows) - self.count, 0)]
+            suspect = prints[later] == prints[earlier]
+            surplus = later[suspect][~(np.abs(x[later[suspect]] - x[earlier[suspect]]) > 0).any(axis=1)]
+            rows = np.setdiff1d(rows, surplus, assume_unique=True)
+            yield block, pattern, rows, KdTree(x[rows], self.scales)
+
+
+class _Cut(NamedTuple):
+    """A tree of the sample whose nodes at ``depth`` are regions, numbered from ``first``."""
+
+    tree: KdTree
+    depth: int
+    first: int
+
+
+class _Regions:
+    """The division of space that a sample gives. A ``place`` is one of the ``shards`` of a region."""
+
+    def __init__(self, sample: pa.Table, sampled_per_region: float, search: _Search):
+        self.search, self.shards, regions = search, 1, 0
+        self.cuts: dict[str, dict[int, _Cut]] = {}
+        for block, pattern, rows, tree in search.trees(sample):
+            depth = min(tree.depth, math.ceil(math.log2(max(len(rows) / sampled_per_region, 1))))
+            is_rare = len(rows) < RARE_SHARE * sampled_per_region
+            self.cuts.setdefault(block, {})[pattern] = _Cut(tree, depth, REST if is_rare else regions)
+            self.shards = max(self.shards, math.ceil((len(rows) >> depth) / sampled_per_region))
+            regions += 1 << depth
+
+    def house(self, donors: pa.RecordBatch) -> pa.RecordBatch:
+        """Add to each donor the one place that it goes to."""
+        x, lots = _coordinates(donors, len(self.search.scales)), donors["lot"].to_numpy()
+        region = np.full(len(x), REST)
+        for block, pattern, rows in _alike(donors, x):
+            if cut := self.cuts.get(block, {}).get(pattern):
+                region[rows] = cut.first + cut.tree.node_of(x[rows], cut.depth, (lots[rows] >> 10) / 2**53)
+        return donors.append_column("place", pa.array(region * self.shards + lots % self.shards))
+
+    def visits(self, seekers: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Copy each seeker, with its reach, to every place that may hold one of its neighbours."""
+        scales, count, reach_share = self.search
+        x = _coordinates(seekers, len(scales))
+        for block, _, rows in _alike(seekers, x):
+            cuts, reach = self.cuts.get(block, {}).values(), np.full(len(rows), np.inf)
+            for cut in cuts:
+                reach = shortened_reach(reach, cut.tree.nearest(x[rows], count, reach, reach_share), count)
+            destinations = [(np.arange(len(rows)), np.full(len(rows), REST))]
+            for cut in (cut for cut in cuts if cut.first != REST):
+                who, node = cut.tree.nodes_within(x[rows], reach * reach_share, cut.depth)
+                destinations.append((who, cut.first + node))
+            who, region = map(np.concatenate, zip(*destinations))
+            # A seeker that skips regions can't count on finding enough donors within its reach in the others.
+            limit = np.where((reach_share == 1) | (region == REST), reach[who], np.inf)
+            travelling = seekers.take(rows[who]).append_column("reach", pa.array(limit))
+            for shard in range(self.shards):
+                yield travelling.append_column("place", pa.array(region * self.shards + shard))
+
+
+def _draw_regions(points: DataFrame, scales: np.ndarray, count: int, reach_share: float) -> tuple[_Regions, list[int]]:
+    """Sample the donors; return the regions, and the prints of the points that have very many copies."""
+    total, cores = max(points.count(), 1), points.sparkSession.sparkContext.defaultParallelism
+    per_region = np.clip(total / (4 * cores), *REGION_DONORS)
+    share = min(np.clip(SAMPLE_ROWS_PER_REGION * total / per_region, *SAMPLE_ROWS) / total, LARGEST_SAMPLE_SHARE)
+    sample = points.sample(float(share), seed=0).select("block", "x", "print").toArrow()
+    prints, copies = np.unique(sample["print"].to_numpy(), return_counts=True)
+    return _Regions(sample, per_region * share, _Search(scales, count, reach_share)), prints[copies >= CROWDED_COPIES].tolist()
+
+
+def _search_region(visitors: pa.Table, residents: pa.Table, within: Sequence[str], search: _Search) -> pa.Table:
+    """One row for each visitor and each of its nearest donors in one place."""
+    residents = residents.sort_by("id")
+    trees = list(search.trees(residents))
+    x, reaches, found = _coordinates(visitors, len(search.scales)), visitors["reach"].to_numpy(), []
+    for start in range(0, len(x), SEEKERS_AT_ONCE):
+        some, reach = x[start : start + SEEKERS_AT_ONCE], reaches[start : start + SEEKERS_AT_ONCE]
+        for _, _, rows, tree in trees:
+            finds = tree.nearest(some, search.count, reach, search.reach_share)
+            reach = shortened_reach(reach, finds, search.count)
+            found.append(finds._replace(seeker=start + finds.seeker, point=rows[finds.point]))
+    seeker, point, distance = nearest_finds(found, search.count)
+    result = visitors.select([*within, "id"]).take(seeker).append_column("distance", pa.array(distance))
+    return result.append_column("donor_id", residents["id"].take(point)).append_column("value", residents["value"].take(point))

@@ -9,7 +9,7 @@ from ratelane.functions.aggregates import varies
 from ratelane.functions.numbers import is_outside, percent
 from ratelane.operators.columns import column_values, for_every_column
 from ratelane.operators.joins import join_summary
-from ratelane.operators.quantiles import exact_quantiles
+from ratelane.operators.quantiles import column_quartiles
 
 # Fences lie this many interquartile ranges beyond the quartiles; the other rule allows this many deviations.
 FENCE_RANGES = 1.5
@@ -23,20 +23,14 @@ def with_fences(quartiles: DataFrame) -> DataFrame:
     return quartiles.withColumns({"iqr_lower": q1 - margin, "iqr_upper": q3 + margin})
 
 
-def column_fences(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The fences of each column that has values, from its exact quartiles."""
-    quartiles = exact_quantiles(column_values(df, columns), ["column_name"], {"q1": 0.25, "q3": 0.75})
-    return with_fences(quartiles).select("column_name", "iqr_lower", "iqr_upper")
-
-
-def _judged_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+def _judged_cells(values: DataFrame, quartiles: DataFrame) -> DataFrame:
     value = F.col("value")
-    spread = column_values(df, columns).groupBy("column_name").agg(
+    spread = values.groupBy("column_name").agg(
         F.avg(value).alias("_mean"), F.when(varies(value), F.stddev_pop(value)).alias("_std")
     )
-    limits = spread.join(F.broadcast(column_fences(df, columns)), "column_name")
+    limits = spread.join(F.broadcast(with_fences(quartiles)), "column_name")
     abs_z = F.try_divide(F.abs(value - F.col("_mean")), "_std")
-    return join_summary(column_values(df, columns, keep), limits, ["column_name"]).withColumns(
+    return join_summary(values, limits, ["column_name"]).withColumns(
         {
             "abs_z": abs_z,
             "iqr_outlier": is_outside(value, F.col("iqr_lower"), F.col("iqr_upper")),
@@ -47,20 +41,19 @@ def _judged_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str]) ->
 
 def outlier_cells(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     """Every value that is an outlier by either rule, with the key of its row."""
-    outliers = _judged_cells(df, columns, [key]).where("iqr_outlier OR z_outlier")
+    judged = _judged_cells(column_values(df, columns, [key]), column_quartiles(df, columns))
+    outliers = judged.where("iqr_outlier OR z_outlier")
     return outliers.select(key, "column_name", "value", "abs_z", "iqr_outlier", "z_outlier")
 
 
-def outlier_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def outlier_summary(df: DataFrame, columns: Sequence[str], quartiles: DataFrame | None = None) -> DataFrame:
     """Per column: its fences, and how many of its known values each rule takes for outliers."""
-    n, by_fences, by_deviation = F.count("*"), F.count_if("iqr_outlier"), F.count_if("z_outlier")
-    summary = _judged_cells(df, columns, []).groupBy("column_name").agg(
-        n.alias("n"),
-        F.max("iqr_lower").alias("iqr_lower"),
-        F.max("iqr_upper").alias("iqr_upper"),
+    judged = _judged_cells(column_values(df, columns), quartiles or column_quartiles(df, columns))
+    by_fences, by_deviation = F.count_if("iqr_outlier"), F.count_if("z_outlier")
+    summary = judged.groupBy("column_name", "n", "iqr_lower", "iqr_upper").agg(
         by_fences.alias("iqr_outliers"),
-        percent(by_fences, n).alias("iqr_pct"),
+        percent(by_fences, F.col("n")).alias("iqr_pct"),
         by_deviation.alias("z_outliers"),
-        percent(by_deviation, n).alias("z_pct"),
+        percent(by_deviation, F.col("n")).alias("z_pct"),
     )
     return for_every_column(summary, columns, counts=["n", "iqr_outliers", "z_outliers"])

@@ -40,14 +40,15 @@ def exact_quantiles(
     hides_rank = F.expr(f"_low < _high AND ({strictly_inside})")
 
     def wanted(intervals: DataFrame) -> DataFrame:
-        running = intervals.withColumn("_running", F.sum("_size").over(Window.partitionBy(*by, "_start").orderBy("_low")))
-        located = running.withColumn("_below", F.expr("_start + _running - _size"))
+        running = F.sum("_size").over(Window.partitionBy(*by, "_start").orderBy("_low"))
+        located = intervals.withColumn("_below", running + F.expr("_start - _size"))
         return settle(located.where(holds_rank).select(*by, "n", "_below", "_size", "_low", "_high"))
 
-    coarse = counted.groupBy(*by, F.signum("value"), F.expr(f"floor(ln(abs(value)) * {STEPS_PER_LOG_UNIT})")).agg(*extent)
+    magnitude = F.expr(f"floor(ln(abs(value)) * {STEPS_PER_LOG_UNIT})")
+    coarse = counted.groupBy(*by, F.expr("value > 0"), magnitude).agg(*extent)
     found = [wanted(coarse.withColumns({"n": F.sum("_size").over(Window.partitionBy(*by)), "_start": F.lit(0)}))]
     while not found[-1].where(hides_rank).isEmpty():
-        inside = joins.join_summary(counted, found[-1], by).where(hides_rank).where("value >= _low AND value <= _high")
+        inside = joins.join_summary(counted, found[-1], by).where("value >= _low AND value <= _high").where(hides_rank)
         step = F.expr(f"floor((value - _low) / (_high - _low) * {STEPS_PER_INTERVAL})")
         found.append(wanted(inside.groupBy(*by, "n", F.expr("_below AS _start"), step).agg(*extent)))
 
@@ -101,6 +102,11 @@ def summarise_with_quantiles(
     return joined.withColumns({name: F.coalesce(name, f"_{name}") for name in shares}).select(*summary.columns)
 
 
+def column_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``n`` and the exact quartiles of each column that has values, computed now for any number of uses."""
+    return settle(exact_quantiles(column_values(df, columns), ["column_name"], QUARTILES))
+
+
 def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The exact median of each column; None for a column without values."""
     medians = exact_quantiles(column_values(df, columns), ["column_name"], MEDIAN)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelane.operators import distributions, outliers, profiles, rates
-from ratelane.operators.columns import column_values, stack_tagged
+from ratelane.operators.columns import stack_tagged
 from ratelane.operators.features import straight_miles
 from ratelane.schemas import CATEGORIES, LOAD_LABELS, LOAD_MEASURES
 from ratelane.sources.tables import read_as_stored, read_table
@@ -71,7 +71,7 @@ def correlation_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def numeric_box_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Box-plot statistics of every numeric column."""
-    return distributions.box_stats(column_values(read_table(spark, input_dir, "loads"), LOAD_MEASURES), ["column_name"])
+    return distributions.column_box_stats(read_table(spark, input_dir, "loads"), LOAD_MEASURES)
 
 
 def rate_box_by_group(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -48,9 +48,7 @@ class PartitionedTable:
     def replace(self, partitions: Collection[str], rows: DataFrame, progress: Any) -> None:
         """Let ``rows`` take the place of the named partitions and of any others that they fall into."""
         folder = versions.begin(self.spark, self.path)
-        keyed = rows.withColumn(FOLDER_KEY, F.col(self.column))
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        keyed.hint("rebalance", FOLDER_KEY).write.partitionBy(FOLDER_KEY).parquet(folder)
+        rows.withColumn(FOLDER_KEY, F.col(self.column)).write.partitionBy(FOLDER_KEY).parquet(folder)
         prefix, version_name = f"{FOLDER_KEY}=", folder.rpartition("/")[2]
         written = [name for name in files.children(self.spark, folder) if name.startswith(prefix)]
         folders = {key: location for key, location in self.folders.items() if key not in partitions}

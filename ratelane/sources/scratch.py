@@ -28,7 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _choosing_folder:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _local_stand_in(spark))
+            folder = spark.conf.get("spark.checkpoint.dir", None) or _local_stand_in(spark)
+            context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

@@ -12,7 +12,8 @@ from ratelane.operators import market
 from ratelane.operators.columns import stack, stack_tagged
 from ratelane.operators.features import rate_per_mile
 from ratelane.operators.joins import join_summary, salted_join
-from ratelane.operators.outliers import column_fences
+from ratelane.operators.outliers import with_fences
+from ratelane.operators.quantiles import column_quartiles
 from ratelane.schemas import LOAD_MEASURES
 from ratelane.session import concurrently
 from ratelane.sources.scratch import checkpoint
@@ -44,7 +45,8 @@ def stream_quality_monitor(spark: SparkSession, input_dir: str, output_dir: str
     run = StreamRun("quality_monitor", spark, input_dir, output_dir)
     fences = run.outputs.stored_table("fences")
     if fences is None:
-        fences = run.outputs.table("fences", column_fences(read_table(spark, input_dir, "loads"), LOAD_MEASURES))
+        quartiles = column_quartiles(read_table(spark, input_dir, "loads"), LOAD_MEASURES)
+        fences = run.outputs.table("fences", with_fences(quartiles).coalesce(1))
 
     messages = run.source("load_updates").dropDuplicates(["update_id"]).withColumn("received_day", utc_day(F.col("received_at")))
     cells = join_summary(messages.unpivot("received_day", LOAD_MEASURES, "column_name", "value"), fences, ["column_name"], "left")

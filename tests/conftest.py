@@ -1,25 +1,30 @@
 """The session and the folders of tables that the tests share."""
 
+import contextlib
 import os
 
 import pytest
 
+from ratelane.operators import joins
 from ratelane.session import build_session
+from ratelane.sources import scratch
 from tests import awkward
 
 
 @pytest.fixture(scope="session")
-def spark():
-    # The time zone is far from UTC, so that results which depend on it fail.
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "Pacific/Auckland",
-            "spark.ui.showConsoleProgress": "false",
-        }
-    )
+def spark(tmp_path_factory):
+    # The time zone is far from UTC, so that results which depend on it fail. The session starts outside the
+    # repository, so that its Python workers cannot import the package, as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("session")):
+        session = build_session(
+            {
+                "spark.master": "local[*]",
+                "spark.driver.memory": "6g",
+                "spark.sql.shuffle.partitions": "8",
+                "spark.sql.session.timeZone": "Pacific/Auckland",
+                "spark.ui.showConsoleProgress": "false",
+            }
+        )
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -27,16 +32,18 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest set of realistic tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def larger_dir():
-    """Realistic tables with enough loads to judge models and to fill several leaves of the neighbour index."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.abspath(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     """Small tables in which nearly every row has something wrong with it."""
     return awkward.write_all(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def as_if_huge(monkeypatch):
+    """Lower the size limits, so that small tables take the paths meant for crowded keys and large summaries."""
+    monkeypatch.setattr(scratch, "SMALL_ROWS", 3)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 2)
+    monkeypatch.setattr(joins, "VISITORS_PER_GROUP", 20)

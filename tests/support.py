@@ -1,5 +1,7 @@
 """Building small tables, and comparing results."""
 
+import contextlib
+import io
 import math
 from datetime import date
 from pathlib import Path
@@ -94,3 +96,34 @@ def assert_same_rows(found, expected):
         for name, value, other in zip(found.column_names, row, wanted):
             close = isinstance(value, float) and other is not None and math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-9)
             assert close or value == other, f"{name}: {row} != {wanted}"
+
+
+def physical_plan(df):
+    """What ``explain`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
+def fail_on_call(monkeypatch, owner, name, when=lambda *args, **kwargs: True):
+    """Make a function raise ``Stopped``, as if the job were stopped there, whenever its arguments meet ``when``."""
+    original = getattr(owner, name)
+
+    def failing(*args, **kwargs):
+        if when(*args, **kwargs):
+            raise Stopped(name)
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(owner, name, failing)
+
+
+class Stopped(Exception):
+    """A made-up interruption of a job."""
+
+
+def dollar_errors(actual, predicted):
+    """MAE, RMSE, R2 and MAPE, computed directly. R2 is undefined where the actual value never varies."""
+    errors = np.asarray(actual) - np.asarray(predicted)
+    mean_square, shares = np.mean(errors**2), np.abs(errors / (np.asarray(actual) + 1e-9))
+    r2 = 1 - mean_square / np.var(actual) if np.ptp(actual) else None
+    return [np.abs(errors).mean(), np.sqrt(mean_square), r2, 100 * shares.mean()]

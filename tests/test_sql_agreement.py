@@ -6,7 +6,7 @@ from ratelane.cli import commands
 from ratelane.jobs import results_sql as jobs_sql
 from ratelane.plans import audits_sql, evaluation_sql, features_sql, imputation_sql, profiling_sql
 from ratelane.streaming import results_sql as streaming_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, load, run_sql, write_table
 
 COMMANDS = commands()
 RESTATED = {
@@ -24,3 +24,46 @@ def test_result_agrees_with_its_sql(spark, request, name, tables):
     expected = run_sql(folder, RESTATED[name])
     assert expected.num_rows > 0
     assert_same_rows(COMMANDS[name](spark, folder), expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "category_codes",
+        "compare_models",
+        "contiguous_folds",
+        "lane_rate_summary",
+        "quote_metrics_by_segment",
+        "rate_box_by_group",
+        "rejected_load_lines",
+        "scenario_features",
+        "submission_id_differences",
+        "validate_submissions",
+    ],
+)
+def test_the_paths_for_huge_tables_give_the_same_result(spark, awkward_dir, as_if_huge, name):
+    assert_same_rows(COMMANDS[name](spark, awkward_dir), run_sql(awkward_dir, RESTATED[name]))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "correlation_matrix",
+        "describe_categories",
+        "explore_loads",
+        "feature_summary",
+        "impute_neighbours_scaled",
+        "numeric_box_stats",
+        "numeric_histograms",
+        "profile_loads",
+        "rate_density",
+        "rate_histograms",
+        "scoring_matrix",
+        "standardize_features",
+        "training_matrix",
+    ],
+)
+def test_columns_that_are_constant_or_without_values(spark, tmp_path, name):
+    rows = [load(f"TR-{i}", weight=None, equipment=None) for i in range(5)]
+    folder = write_table(write_table(tmp_path, "loads", rows), "open_loads", [load("TE-1", market_index=None)])
+    assert_same_rows(COMMANDS[name](spark, folder), run_sql(folder, RESTATED[name]))
