@@ -17,6 +17,8 @@ from ratelane.sources.outputs import Outputs
 OPTIONS = {
     "model_dir": {"help": "the output folder of fit_final_model; without it a model is fitted first"},
     "exhaustive": {"action": "store_true", "help": "score every grid point instead of climbing the grid"},
+    "rate_file": {"required": True, "help": "the CSV file with a rate for every line of the forms"},
+    "curve_file": {"required": True, "help": "the CSV file with a rate for each December day of the scenario"},
     "tables": {"nargs": "+", "required": True, "help": "the names of the tables to profile"},
 }
 
@@ -27,7 +29,8 @@ def commands() -> dict[str, Callable]:
     for package in (jobs, streaming, plans):
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]:
+                parameters = list(inspect.signature(function).parameters)
+                if not name.startswith("_") and parameters[:2] == ["spark", "input_dir"]:
                     found[name] = function
     return found
 

@@ -79,7 +79,8 @@ def locate_engineered(input_dir: str, outputs: Outputs) -> Outputs:
     def build() -> None:
         publish_engineered(outputs, loads, imputation.neighbour_fills(loads, GAPPY_MEASURES))
 
-    Progress(spark, outputs.path("progress/engineering"), table_fingerprints(spark, input_dir, "loads")).once("table", build)
+    progress = Progress(spark, outputs.path("progress/engineering"), table_fingerprints(spark, input_dir, "loads"))
+    progress.once(ENGINEERED, build)
     return outputs
 
 
@@ -99,7 +100,8 @@ def imputation_comparison(spark: SparkSession, input_dir: str, output_dir: str |
 def category_codes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish and return one code book over priced and open loads, so that no category is unseen when scoring."""
     priced, open_loads = require_tables(spark, input_dir, "loads", "open_loads")
-    return Outputs(spark, output_dir).table("category_codes", code_book({"priced": priced, "open": open_loads}, CATEGORIES))
+    book = code_book({"priced": priced, "open": open_loads}, CATEGORIES)
+    return Outputs(spark, output_dir).table("category_codes", book)
 
 
 def training_matrix(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -119,5 +121,6 @@ def standardize_features(spark: SparkSession, input_dir: str, output_dir: str |
     if train is None:
         return rows.where(F.lit(False))
     scaling = zip(matrix.features, train.mean.tolist(), train.scale.tolist())
-    Outputs(spark, output_dir).report("scaling", small_frame(spark, scaling, "feature string, mean double, scale double"))
+    listed = small_frame(spark, scaling, "feature string, mean double, scale double")
+    Outputs(spark, output_dir).report("scaling", listed)
     return standardized(rows, matrix.features, train)

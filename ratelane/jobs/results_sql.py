@@ -43,14 +43,15 @@ TRAINING_MATRIX = f"""
 WITH usable AS (FROM {LOADS} WHERE posted_rate > -1),
 cutoff AS (SELECT list(date ORDER BY date)[count(*) * 80 // 100 + 1] AS first_held_out FROM usable),
 sided AS MATERIALIZED (
-    SELECT *, if(date < (FROM cutoff), 'train', 'holdout') AS side FROM {with_codes(with_features("usable"), "usable")}),
+    SELECT *, if(date < (FROM cutoff), 'train', 'holdout') AS side
+    FROM {with_codes(with_features("usable"), "usable")}),
 train AS (FROM sided WHERE side = 'train')
 SELECT load_id, date, side, ln(1 + posted_rate) AS target, {MEDIAN_FILLED} FROM sided
 """
 
 _SCALED = ", ".join(
-    f"""("{name}" - (SELECT avg("{name}") FROM fitted)) / (SELECT coalesce(nullif(stddev_pop("{name}"), 0), 1) FROM fitted)
-        AS "{name}" """
+    f"""("{name}" - (SELECT avg("{name}") FROM fitted))
+        / (SELECT coalesce(nullif(stddev_pop("{name}"), 0), 1) FROM fitted) AS "{name}" """
     for name in MODEL_FEATURES
 )
 STANDARDIZE_FEATURES = f"""
@@ -79,7 +80,8 @@ QUALIFY row_number() OVER (versions ORDER BY received_at DESC, update_id DESC) =
 
 MERGE_LOAD_UPDATES = f"""
 WITH newest AS ({NEWEST_UPDATES})
-SELECT {LOAD_COLUMNS}, if(load_id IN (SELECT load_id FROM loads), 'updated', 'inserted') AS action, update_id FROM newest
+SELECT {LOAD_COLUMNS}, if(load_id IN (SELECT load_id FROM loads), 'updated', 'inserted') AS action, update_id
+FROM newest
 UNION ALL SELECT {LOAD_COLUMNS}, 'kept', NULL FROM {LOADS} ANTI JOIN newest USING (load_id)
 """
 

@@ -25,7 +25,8 @@ def validate_submissions(spark: SparkSession, input_dir: str, output_dir: str |
 
     def publish_curves() -> None:
         curves = submissions.accepted_curves(judged, days).select("submission_id", *SCENARIO_FILE.names)
-        outputs.csv("accepted_curves", curves.repartition("submission_id").sortWithinPartitions("submission_id", "date"))
+        in_order = curves.repartition("submission_id").sortWithinPartitions("submission_id", "date")
+        outputs.csv("accepted_curves", in_order)
 
     def publish_totals() -> None:
         totals = judged.agg(

@@ -12,7 +12,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -24,10 +24,8 @@ from ratelane.session import concurrently
 from ratelane.sources.scratch import checkpoint
 
 SEED = 42
-# The trees of one step together correct at most this share of the residuals.
+# The trees of one step together correct about this share of the residuals.
 LONGEST_STEP = 0.75
-# A step never spans a multiple of this many trees, so a model holds its smaller sizes as exact prefixes.
-TREES_PER_STAGE = 100
 # Steps try between this many and twice as many thresholds per feature; varying the number varies the thresholds.
 LEAST_BINS = 48
 LEAST_LEAF_ROWS = 20
@@ -54,9 +52,8 @@ class Boosting:
 
     def step_sizes(self) -> list[int]:
         """The number of trees that each step grows."""
-        per_stage = min(TREES_PER_STAGE, math.ceil(TREES_PER_STAGE * self.learning_rate / LONGEST_STEP))
-        steps = math.ceil(self.n_trees * per_stage / TREES_PER_STAGE)
-        ends = [min(step * TREES_PER_STAGE // per_stage, self.n_trees) for step in range(steps + 1)]
+        steps = min(self.n_trees, math.ceil(self.n_trees * self.learning_rate / LONGEST_STEP))
+        ends = [step * self.n_trees // steps for step in range(steps + 1)]
         return [end - start for start, end in pairwise(ends)]
 
 
@@ -78,11 +75,6 @@ class BoostedTrees:
         """The number of trees in all steps."""
         return sum(self.step_sizes)
 
-    def first(self, n_trees: int) -> "BoostedTrees":
-        """The model as it was at that many trees, which must be the end of a step."""
-        count = list(accumulate(self.step_sizes)).index(n_trees) + 1
-        return replace(self, step_sizes=self.step_sizes[:count], steps=self.steps[:count])
-
     def with_output(self, rows: DataFrame) -> DataFrame:
         """Add the predicted log rate as ``output`` to rows with a ``features`` vector, in a batch or a stream."""
         rows = rows.withColumn("output", F.lit(self.start))
@@ -93,7 +85,8 @@ class BoostedTrees:
 
     def split_counts(self, features: Sequence[str]) -> dict[str, int]:
         """How often the trees split on each feature."""
-        counts = Counter(int(index) for step in self.steps for index in re.findall(r"If \(feature (\d+)", step.toDebugString))
+        described = "".join(step.toDebugString for step in self.steps)
+        counts = Counter(map(int, re.findall(r"If \(feature (\d+)", described)))
         return {name: counts[index] for index, name in enumerate(features)}
 
     def save(self, spark: SparkSession, folder: str) -> dict:
@@ -104,8 +97,9 @@ class BoostedTrees:
     @classmethod
     def load(cls, spark: SparkSession, folder: str, fields: dict) -> "BoostedTrees":
         """Read what ``save`` wrote and returned."""
-        folders = [f"{folder}/step-{i}" for i in range(len(fields["step_sizes"]))]
-        return cls(**fields, steps=concurrently(spark, (partial(RandomForestRegressionModel.load, path) for path in folders)))
+        paths = [f"{folder}/step-{i}" for i in range(len(fields["step_sizes"]))]
+        steps = concurrently(spark, (partial(RandomForestRegressionModel.load, path) for path in paths))
+        return cls(**fields, steps=steps)
 
 
 def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:

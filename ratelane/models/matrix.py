@@ -21,7 +21,7 @@ from ratelane.session import concurrently
 
 @dataclass(frozen=True)
 class Matrix:
-    """Rows of ``load_id``, ``date``, ``posted_rate``, ``target`` and the features, with the medians that filled them."""
+    """Rows of ``load_id``, ``date``, ``posted_rate``, ``target`` and the features, with the medians put in gaps."""
 
     rows: DataFrame
     features: list[str]

@@ -27,7 +27,8 @@ def code_book(tables: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFr
     rows = stack_tagged({key: table.select(*categories) for key, table in tables.items()}, "_table")
     counts = {f"n_{key}": F.count_if(F.col("_table") == key) for key in tables}
     values = column_values(rows, columns, ["_table"], "string").groupBy("column_name", "value")
-    numbered = number_rows(settle(values.agg(*(n.alias(name) for name, n in counts.items()))), ["column_name"], ["value"])
+    counted = settle(values.agg(*(count.alias(name) for name, count in counts.items())))
+    numbered = number_rows(counted, ["column_name"], ["value"])
     return settle(numbered.select("column_name", "value", F.col("position").cast("int").alias("code"), *counts))
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
+from ratelane.session import task_count
 from ratelane.sources.scratch import settle
 
 # A key with more rows than this is spread over several tasks.
@@ -55,7 +56,9 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: st
     return salted_join(rows, settled, on, how)
 
 
-def bounded_cogroup(visitors: DataFrame, residents: DataFrame, on: Sequence[str], unvisited: bool = False) -> PandasCogroupedOps:
+def bounded_cogroup(
+    visitors: DataFrame, residents: DataFrame, on: Sequence[str], unvisited: bool = False
+) -> PandasCogroupedOps:
     """Cogroup any number of visitors per key with that key's residents, of which there must be few.
 
     The residents of a much visited key are copied, numbered in ``copy``, and its visitors are dealt out over the
@@ -70,7 +73,7 @@ def bounded_cogroup(visitors: DataFrame, residents: DataFrame, on: Sequence[str]
     def grouped(side: DataFrame) -> GroupedData:
         # Renaming gives the columns new identities, as both sides may stem from one table. Naming the number of
         # partitions stops Spark from merging them by size: their cost lies in computing, not in bytes.
-        partitions = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = task_count(side.sparkSession)
         return side.toDF(*side.columns).drop("_copies").repartition(partitions, *on, "copy").groupBy(*on, "copy")
 
     return grouped(dealt).cogroup(grouped(copied))

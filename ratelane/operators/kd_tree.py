@@ -104,7 +104,10 @@ class KdTree:
         away, reach = leaf != home[seeker], shortened_reach(reach, at_home, count)
         return nearest_finds([at_home, self._compare(seekers, seeker[away], leaf[away], reach, count)], count)
 
-    def _compare(self, seekers: np.ndarray, seeker: np.ndarray, leaf: np.ndarray, reach: np.ndarray, count: int) -> Finds:
+    def _compare(
+        self, seekers: np.ndarray, seeker: np.ndarray, leaf: np.ndarray, reach: np.ndarray, count: int
+    ) -> Finds:
+        """The nearest finds within reach among the given pairs of a seeker and a leaf."""
         seekers, parts = seekers[:, self.axes], []
         for start in range(0, len(leaf), LEAVES_AT_ONCE):
             who, slots = seeker[start : start + LEAVES_AT_ONCE], self.leaves[leaf[start : start + LEAVES_AT_ONCE]]

@@ -1,6 +1,6 @@
 """Checks on the ids of loads: holes in a numbered range, and ids that are missing or repeated."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelane.errors import CheckFailed
@@ -18,11 +18,12 @@ def id_gaps(df: DataFrame, prefix: str, digits: int) -> DataFrame:
 
     # One row per block remains: at most 10^digits / BLOCK_SIZE, however many loads there are.
     blocks = blocked.groupBy("block").agg(F.min("number").alias("number"), F.max("number").alias("last"))
-    steps_between_blocks = blocks.select("number", F.lag("last", default=0).over(Window.orderBy("block")).alias("previous"))
+    last_before = F.lag("last", default=0).over(Window.orderBy("block"))
+    steps_between_blocks = blocks.select("number", last_before.alias("previous"))
 
     jumps = steps.select("number", "previous").unionByName(steps_between_blocks).where("number > previous + 1")
 
-    def as_id(number):
+    def as_id(number: Column) -> Column:
         return F.concat(F.lit(prefix), F.lpad(number.cast("string"), digits, "0"))
 
     return jumps.select(
@@ -35,12 +36,15 @@ def id_gaps(df: DataFrame, prefix: str, digits: int) -> DataFrame:
 def repeated_ids(updates: DataFrame) -> DataFrame:
     """Load ids that are null or occur more than once in the feed, with their rows, messages and distinct prices."""
     messages = updates.groupBy("load_id", "posted_rate", "update_id").count()
-    prices = messages.groupBy("load_id", "posted_rate").agg(F.sum("count").alias("rows"), F.count("*").alias("messages"))
+    prices = messages.groupBy("load_id", "posted_rate").agg(
+        F.sum("count").alias("rows"), F.count("*").alias("messages")
+    )
     ids = prices.groupBy("load_id").agg(
         F.sum("rows").alias("n_rows"), F.sum("messages").alias("n_messages"), F.count("posted_rate").alias("n_rates")
     )
     problem = F.when(F.isnull("load_id"), "missing").when(F.col("n_rows") > 1, "repeated")
-    return ids.select("load_id", problem.alias("problem"), "n_rows", "n_messages", "n_rates").where("problem IS NOT NULL")
+    faulty = ids.withColumn("problem", problem).where("problem IS NOT NULL")
+    return faulty.select("load_id", "problem", "n_rows", "n_messages", "n_rates")
 
 
 def require_unique(df: DataFrame, key: str, label: str) -> None:

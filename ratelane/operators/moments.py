@@ -62,7 +62,8 @@ class Moments:
 
     def pack(self) -> bytes:
         """The form in which moments are shuffled and stored."""
-        return np.concatenate([[self.n, len(self.mean)], self.mean, self.low, self.high, self.scatter.ravel()]).tobytes()
+        table = np.vstack([self.mean, self.low, self.high, self.scatter])
+        return np.append([self.n, len(self.mean)], table).tobytes()
 
     @classmethod
     def unpack(cls, packed: bytes) -> "Moments":
@@ -83,8 +84,9 @@ def moments_by(df: DataFrame, columns: Sequence[str], group: Column) -> dict[int
         "_group", *(f"double({quoted(name)})" for name in columns)
     )
     partials = rows.mapInArrow(_summarise_partition, PARTIALS)
-    lanes = partials.groupBy("group", F.pmod(F.xxhash64("packed"), F.lit(MERGE_LANES))).applyInArrow(_merge_lane, PARTIALS)
-    return _by_group((row.group, Moments.unpack(row.packed)) for row in sorted(lanes.collect()))
+    lane = F.pmod(F.xxhash64("packed"), F.lit(MERGE_LANES))
+    lanes = partials.groupBy("group", lane).applyInArrow(_merge_lane, PARTIALS)
+    return merged_by_group((row.group, Moments.unpack(row.packed)) for row in sorted(lanes.collect()))
 
 
 def moments_of(df: DataFrame, columns: Sequence[str]) -> Moments | None:
@@ -92,7 +94,8 @@ def moments_of(df: DataFrame, columns: Sequence[str]) -> Moments | None:
     return moments_by(df, columns, F.lit(0)).get(0)
 
 
-def _by_group(parts: Iterable[tuple[int, Moments]]) -> dict[int, Moments]:
+def merged_by_group(parts: Iterable[tuple[int, Moments]]) -> dict[int, Moments]:
+    """Merge the parts that carry the same number."""
     totals = {}
     for group, part in parts:
         totals[group] = totals[group] + part if group in totals else part
@@ -112,9 +115,9 @@ def _summarise_batch(batch: pa.RecordBatch) -> Iterator[tuple[int, Moments]]:
 
 
 def _summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield from _as_table(_by_group(part for batch in batches for part in _summarise_batch(batch))).to_batches()
+    yield from _as_table(merged_by_group(part for batch in batches for part in _summarise_batch(batch))).to_batches()
 
 
 def _merge_lane(partials: pa.Table) -> pa.Table:
     rows = sorted(zip(partials["group"].to_pylist(), partials["packed"].to_pylist()))
-    return _as_table(_by_group((group, Moments.unpack(packed)) for group, packed in rows))
+    return _as_table(merged_by_group((group, Moments.unpack(packed)) for group, packed in rows))

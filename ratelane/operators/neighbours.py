@@ -78,7 +78,8 @@ def nearest_neighbours(
     )
 
     nearest = first_rows(visited, [*within, "id"], ["distance", "donor_id"], count)
-    return nearest.groupBy(*within, "id").agg(F.expr("sort_array(collect_list((place, donor_id, value))) AS finds")).selectExpr(
+    ranked = nearest.groupBy(*within, "id").agg(F.expr("sort_array(collect_list((place, donor_id, value))) AS finds"))
+    return ranked.selectExpr(
         *within,
         "id",
         "finds.donor_id AS donor_ids",
@@ -91,7 +92,7 @@ def _as_points(df: DataFrame, within: Sequence[str], axes: Sequence[str], carrie
     block = ", ".join(f"length({name}), ':', {name}" for name in within)
     x = ", ".join(f"coalesce(double({name}), double('NaN'))" for name in axes)
     comparable = df.dropna(subset=list(within)).dropna("all", subset=list(axes))
-    points = comparable.selectExpr("id", *carried, f"concat({block}) AS block", f"CAST(array({x}) AS array<double>) AS x")
+    points = comparable.selectExpr("id", *carried, f"concat({block}) AS block", f"array({x})::array<double> AS x")
     return points.selectExpr("xxhash64(block, x) AS print", "*", "shiftrightunsigned(xxhash64(id), 1) AS lot")
 
 
@@ -182,7 +183,8 @@ def _draw_regions(points: DataFrame, scales: np.ndarray, count: int, reach_share
     share = min(np.clip(SAMPLE_ROWS_PER_REGION * total / per_region, *SAMPLE_ROWS) / total, LARGEST_SAMPLE_SHARE)
     sample = points.sample(float(share), seed=0).select("block", "x", "print").toArrow()
     prints, copies = np.unique(sample["print"].to_numpy(), return_counts=True)
-    return _Regions(sample, per_region * share, _Search(scales, count, reach_share)), prints[copies >= CROWDED_COPIES].tolist()
+    regions = _Regions(sample, per_region * share, _Search(scales, count, reach_share))
+    return regions, prints[copies >= CROWDED_COPIES].tolist()
 
 
 def _search_region(visitors: pa.Table, residents: pa.Table, within: Sequence[str], search: _Search) -> pa.Table:
@@ -197,5 +199,6 @@ def _search_region(visitors: pa.Table, residents: pa.Table, within: Sequence[str
             reach = shortened_reach(reach, finds, search.count)
             found.append(finds._replace(seeker=start + finds.seeker, point=rows[finds.point]))
     seeker, point, distance = nearest_finds(found, search.count)
-    result = visitors.select([*within, "id"]).take(seeker).append_column("distance", pa.array(distance))
-    return result.append_column("donor_id", residents["id"].take(point)).append_column("value", residents["value"].take(point))
+    asking, giving = visitors.select([*within, "id"]).take(seeker), residents.select(["id", "value"]).take(point)
+    names = [*asking.column_names, "distance", "donor_id", "value"]
+    return pa.table([*asking.columns, distance, *giving.columns], names=names)

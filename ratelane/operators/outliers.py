@@ -57,3 +57,15 @@ def outlier_summary(df: DataFrame, columns: Sequence[str], quartiles: DataFrame
         percent(by_deviation, F.col("n")).alias("z_pct"),
     )
     return for_every_column(summary, columns, counts=["n", "iqr_outliers", "z_outliers"])
+
+
+def beyond_range(new: DataFrame, seen: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column with values in both tables: its range in ``seen``, and the ``new`` values on either side of that."""
+    value, by = F.col("value"), ["column_name"]
+    ranges = column_values(seen, columns).groupBy(by).agg(F.min(value).alias("low"), F.max(value).alias("high"))
+    compared = join_summary(column_values(new, columns), ranges, by)
+    return compared.groupBy(*ranges.columns).agg(
+        F.count("*").alias("n"),
+        F.count_if(value < F.col("low")).alias("n_below"),
+        F.count_if(value > F.col("high")).alias("n_above"),
+    )

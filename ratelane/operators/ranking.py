@@ -39,7 +39,8 @@ def number_rows(df: DataFrame, by: Sequence[str], order: Order, largest_group: i
     shifts = settle(
         runs.select(F.struct(*by, "_run").alias("_group_run"), (rows_before - F.col("first_id")).alias("_shift"))
     )
-    shifted = placed.withColumn("_group_run", F.struct(*by, "_run")).join(joins.broadcast_if_small(shifts), "_group_run")
+    keyed = placed.withColumn("_group_run", F.struct(*by, "_run"))
+    shifted = keyed.join(joins.broadcast_if_small(shifts), "_group_run")
     return shifted.select(*df.columns, (F.col("_id") + F.col("_shift")).alias("position"))
 
 

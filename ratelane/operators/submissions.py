@@ -83,7 +83,8 @@ def rate_violations(submissions: DataFrame, rates: DataFrame, template: DataFram
     per_form = listed.groupBy("submission_id", "listed_in").agg(
         F.count("load_id").alias("ids"), *(F.sum(name).alias(name) for name in sums)
     )
-    expected = join_summary(submissions, template.groupBy("batch_id").agg(F.count("*").alias("lines")), ["batch_id"], "left")
+    form_sizes = template.groupBy("batch_id").agg(F.count("*").alias("lines"))
+    expected = join_summary(submissions, form_sizes, ["batch_id"], "left")
     totals = per_form.groupBy("submission_id").agg(*(F.sum(name).alias(name) for name in ["ids", *sums]))
     own_form = per_form.selectExpr("submission_id", "listed_in AS batch_id", "ids AS matched")
     files = expected.join(own_form, ["submission_id", "batch_id"], "left").join(totals, "submission_id", "left")

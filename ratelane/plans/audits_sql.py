@@ -20,7 +20,8 @@ JUDGED_LINES = f"""(
         WHEN NOT header_ok THEN 'bad_header'
         WHEN fields IS NULL THEN 'bad_quotes'
         WHEN len(fields) != 14 THEN 'field_count'
-        WHEN {" OR ".join(f"{name} IS NULL AND {_TEXTS[name]} != 'NaN'" for name in schemas.LOAD_MEASURES)} THEN 'bad_number'
+        WHEN {" OR ".join(f"{name} IS NULL AND {_TEXTS[name]} != 'NaN'" for name in schemas.LOAD_MEASURES)}
+            THEN 'bad_number'
         WHEN date IS NULL AND {_TEXTS["date"]} IS NOT NULL THEN 'bad_date'
         WHEN load_id IS NULL OR date IS NULL OR posted_rate IS NULL THEN 'missing_required' END AS reason
     FROM (SELECT *, bool_or(is_header) OVER (PARTITION BY file_id) AS header_ok,
@@ -31,7 +32,8 @@ REJECTED_LOAD_LINES = f"SELECT file_id, line_no, reason, line FROM {JUDGED_LINES
 
 INFER_FILE_TYPES = f"""
 WITH cells AS (
-    SELECT file_id, line_no, len(fields) AS width, generate_subscripts(fields, 1)::INT AS field_no, unnest(fields) AS field
+    SELECT file_id, line_no, len(fields) AS width,
+           generate_subscripts(fields, 1)::INT AS field_no, unnest(fields) AS field
     FROM {SPLIT_LINES} WHERE text != ''),
 body AS (SELECT *, nullif(nullif(field, ''), 'NaN') AS value FROM cells WHERE line_no > 1)
 SELECT file_id, field_no, header.field AS column_name,
@@ -72,15 +74,18 @@ _DAY_VIOLATIONS = f"""(
            count(file) - count(date) AS bad_date, count(file) - count(d.distance) AS bad_distance,
            count(file) - count(d.weight) AS bad_weight, count(file) - count(rate) AS bad_day_rate,
            count(date) - count(DISTINCT date) AS repeated_date,
-           31 - count(DISTINCT date) FILTER ({_IN_DECEMBER}) + count(DISTINCT date) FILTER (NOT {_IN_DECEMBER}) AS calendar,
+           31 - count(DISTINCT date) FILTER ({_IN_DECEMBER})
+               + count(DISTINCT date) FILTER (NOT {_IN_DECEMBER}) AS calendar,
            count(file) FILTER (d.pickup IS DISTINCT FROM s.pickup) AS wrong_pickup,
            count(file) FILTER (d.delivery IS DISTINCT FROM s.delivery) AS wrong_delivery,
            count(file) FILTER (d.equipment IS DISTINCT FROM s.equipment) AS wrong_equipment,
            count(d.distance) FILTER ((abs(d.distance - s.distance) <= 1e-8 + 1e-5 * abs(s.distance)) IS NOT true)
                AS wrong_distance,
-           count(d.weight) FILTER ((abs(d.weight - s.weight) <= 1e-8 + 1e-5 * abs(s.weight)) IS NOT true) AS wrong_weight,
+           count(d.weight) FILTER ((abs(d.weight - s.weight) <= 1e-8 + 1e-5 * abs(s.weight)) IS NOT true)
+               AS wrong_weight,
            count(*) FILTER (rate <= 0) AS day_rate_not_positive
-    FROM {finite("submissions")} s LEFT JOIN {_TYPED_DAYS} d ON file = submission_id GROUP BY submission_id, day_header)"""
+    FROM {finite("submissions")} s LEFT JOIN {_TYPED_DAYS} d ON file = submission_id
+    GROUP BY submission_id, day_header)"""
 
 _CHECK_LIST = "SELECT submission_id, column_name AS check_name, value AS violations, value = 0 AS passed FROM "
 RATE_FILE_CHECKS = _CHECK_LIST + cells(_RATE_VIOLATIONS, list(RATE_CHECKS), "submission_id,", "BIGINT")
@@ -88,7 +93,8 @@ SCENARIO_FILE_CHECKS = _CHECK_LIST + cells(_DAY_VIOLATIONS, list(DAY_CHECKS), "s
 
 VERDICTS = f"""
 SELECT submission_id,
-       CASE {" ".join(f"WHEN {name} > 0 THEN '{name}'" for name in RATE_CHECKS | DAY_CHECKS)} ELSE 'accepted' END AS verdict
+       CASE {" ".join(f"WHEN {name} > 0 THEN '{name}'" for name in RATE_CHECKS | DAY_CHECKS)}
+            ELSE 'accepted' END AS verdict
 FROM {_RATE_VIOLATIONS} JOIN {_DAY_VIOLATIONS} USING (submission_id)
 """
 
@@ -119,7 +125,8 @@ WINDOW curve AS (PARTITION BY submission_id)
 LOAD_ID_GAPS = """
 WITH steps AS (
     SELECT number, lag(number, 1, 0) OVER (ORDER BY number) AS previous
-    FROM (SELECT try_cast(load_id[4:] AS BIGINT) AS number FROM open_loads WHERE regexp_full_match(load_id, 'TE-[0-9]{9}')))
+    FROM (SELECT try_cast(load_id[4:] AS BIGINT) AS number
+          FROM open_loads WHERE regexp_full_match(load_id, 'TE-[0-9]{9}')))
 SELECT printf('TE-%09d', previous + 1) AS first_id, printf('TE-%09d', number - 1) AS last_id,
        number - previous - 1 AS n_missing
 FROM steps WHERE n_missing > 0

@@ -32,6 +32,11 @@ def residual_histograms(spark: SparkSession, input_dir: str) -> DataFrame:
     return quotes.residual_histograms(quotes.quote_pairs(*_quotes_and_loads(spark, input_dir)), "pricer", "quoted_rate")
 
 
+def quote_scatter_grids(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Posted rate and error against the quoted rate, showing whether errors grow or lean with the price."""
+    return quotes.prediction_scatter(quotes.quote_pairs(*_quotes_and_loads(spark, input_dir)), "quoted_rate")
+
+
 def metric_pivot(spark: SparkSession, input_dir: str) -> DataFrame:
     """The scores of each model under the two splits, side by side."""
     return leaderboards.splits_side_by_side(read_table(spark, input_dir, "past_runs"))

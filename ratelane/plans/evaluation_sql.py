@@ -27,6 +27,13 @@ JOIN (SELECT pricer, min(least(y, p)) AS price_min, max(greatest(y, p)) AS price
 USING (pricer)
 """
 
+QUOTE_SCATTER_GRIDS = f"""
+SELECT column_name AS y_name, floor(p / 100)::BIGINT AS x_cell, floor(value / 100)::BIGINT AS y_cell,
+       count(*) AS n, avg(p) AS mean_x, avg(value) AS mean_y
+FROM {cells(f"(SELECT p, posted_rate, y - p AS residual FROM {QUOTE_PAIRS})", ["posted_rate", "residual"], "p,")}
+GROUP BY ALL
+"""
+
 METRIC_PIVOT = f"""
 SELECT experiment_id, model, column_name AS metric,
        coalesce(first(value ORDER BY line_no) FILTER (split = '80_20' AND value IS NOT NULL), 0) AS value_80_20,

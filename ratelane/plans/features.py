@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratelane.models.preparation import Preparation
-from ratelane.operators import features, market, splits
+from ratelane.operators import features, market, outliers, splits
 from ratelane.operators.columns import stack_tagged
 from ratelane.operators.encoding import code_book
 from ratelane.schemas import CATEGORIES
@@ -29,6 +29,12 @@ def feature_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     return features.summarise_features(derived.select(*features.ROW_FEATURES, *features.FLAGS, per_mile))
 
 
+def features_beyond_training(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many open loads lie outside each feature's range in the priced loads, where trees cannot extrapolate."""
+    priced, new = (features.with_row_features(read_table(spark, input_dir, name)) for name in ("loads", "open_loads"))
+    return outliers.beyond_range(new, priced, features.UNCODED_FEATURES)
+
+
 def city_coordinates(spark: SparkSession, input_dir: str) -> DataFrame:
     """The lookup from city to coordinates, showing the cities whose loads disagree about them."""
     return market.city_coordinates([read_table(spark, input_dir, name) for name in ("loads", "open_loads")])
@@ -58,7 +64,7 @@ def scoring_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def scenario_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """What-if rows completed into model features from known cities, the recent market and the shared codes."""
-    scenarios, priced, open_loads = (read_table(spark, input_dir, name) for name in ("scenarios", "loads", "open_loads"))
+    priced, open_loads = read_table(spark, input_dir, "loads"), read_table(spark, input_dir, "open_loads")
     book = code_book({"priced": priced, "open": open_loads}, CATEGORIES)
-    completed = market.complete_scenarios(scenarios, priced, open_loads, book)
+    completed = market.complete_scenarios(read_table(spark, input_dir, "scenarios"), priced, open_loads, book)
     return completed.select("scenario_id", "date", "status", *features.MODEL_FEATURES)

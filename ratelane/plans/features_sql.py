@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from ratelane.operators.features import FLAGS, MODEL_FEATURES
+from ratelane.operators.features import FLAGS, MODEL_FEATURES, UNCODED_FEATURES
 from ratelane.operators.features import ROW_FEATURES as ROW_FEATURE_NAMES
 from ratelane.plans.imputation_sql import FILLED_LOADS, FILLED_OPEN_LOADS
 from ratelane.plans.shared_sql import ALL_LOADS, LOADS, OPEN_LOADS, cells, finite, with_features
@@ -12,9 +12,10 @@ from ratelane.schemas import CATEGORIES
 def with_flags(rows: str) -> str:
     """Loads with their log rate and the two quality flags."""
     return f"""(
-        SELECT *, coalesce(weight < 0, false)::INT AS weight_neg_flag, posted_rate / nullif(distance, 0) AS rate_per_mile,
-               coalesce(abs(log_rate - avg(log_rate) OVER ()) > 3 * nullif(stddev_samp(log_rate) OVER (), 0), false)::INT
-                   AS target_outlier_flag
+        SELECT *, coalesce(weight < 0, false)::INT AS weight_neg_flag,
+               posted_rate / nullif(distance, 0) AS rate_per_mile,
+               coalesce(abs(log_rate - avg(log_rate) OVER ()) > 3 * nullif(stddev_samp(log_rate) OVER (), 0),
+                        false)::INT AS target_outlier_flag
         FROM (SELECT *, CASE WHEN posted_rate > -1 THEN ln(1 + posted_rate) END AS log_rate FROM {rows}))"""
 
 
@@ -31,7 +32,8 @@ def with_codes(rows: str, known: str, columns: Sequence[str] = tuple(CATEGORIES)
 
 # Needs the rows whose medians fill the gaps under the name ``train``.
 MEDIAN_FILLED = ", ".join(
-    f'coalesce("{name}", (SELECT median("{name}"::DOUBLE) FROM train), 0)::DOUBLE AS "{name}"' for name in MODEL_FEATURES
+    f'coalesce("{name}", (SELECT median("{name}"::DOUBLE) FROM train), 0)::DOUBLE AS "{name}"'
+    for name in MODEL_FEATURES
 )
 
 ROW_FEATURES = f"SELECT source, load_id, {', '.join(ROW_FEATURE_NAMES)} FROM {with_features(ALL_LOADS)}"
@@ -46,6 +48,16 @@ FROM {cells("derived", [*ROW_FEATURE_NAMES[:-1], *FLAGS, "rate_per_mile"])} GROU
 UNION ALL SELECT 'weight_bucket', count(weight_bucket), NULL, NULL, count(DISTINCT weight_bucket), NULL FROM derived
 """
 
+FEATURES_BEYOND_TRAINING = f"""
+WITH ranges AS (
+    SELECT column_name, min(value) AS low, max(value) AS high
+    FROM {cells(with_features(LOADS), UNCODED_FEATURES)} WHERE value IS NOT NULL GROUP BY column_name)
+SELECT column_name, low, high, count(*) AS n,
+       count(*) FILTER (value < low) AS n_below, count(*) FILTER (value > high) AS n_above
+FROM {cells(with_features(OPEN_LOADS), UNCODED_FEATURES)} JOIN ranges USING (column_name)
+WHERE value IS NOT NULL GROUP BY column_name, low, high
+"""
+
 CITY_COORDINATES = f"""
 WITH ends AS (
     SELECT source, load_id, 'pickup' AS role, pickup AS city, pickup_lat AS y, pickup_lon AS x FROM {ALL_LOADS}
@@ -58,15 +70,19 @@ FROM ends WHERE city IS NOT NULL GROUP BY role, city
 
 TRAILING_MARKET_LEVELS = f"""
 SELECT window_end, count(*) AS n, median(market_index) AS market_index, median(quote_signal) AS quote_signal
-FROM (SELECT DISTINCT date AS window_end FROM open_loads) JOIN {OPEN_LOADS} ON date BETWEEN window_end - 30 AND window_end
+FROM (SELECT DISTINCT date AS window_end FROM open_loads)
+JOIN {OPEN_LOADS} ON date BETWEEN window_end - 30 AND window_end
 GROUP BY window_end
 """
 
-RECENT_MARKET = f"SELECT window_end - 30 AS window_start, * FROM ({TRAILING_MARKET_LEVELS}) ORDER BY window_end DESC LIMIT 1"
+RECENT_MARKET = f"""
+SELECT window_end - 30 AS window_start, * FROM ({TRAILING_MARKET_LEVELS}) ORDER BY window_end DESC LIMIT 1
+"""
 
 _SIDES = """(
     WITH ordered AS (
-        SELECT load_id, date, row_number() OVER (ORDER BY date, load_id) - 1 AS position, count(*) OVER () AS total FROM loads),
+        SELECT load_id, date, row_number() OVER (ORDER BY date, load_id) - 1 AS position, count(*) OVER () AS total
+        FROM loads),
     per_split AS (SELECT *, unnest(['80_20', '70_30']) AS split, unnest([80, 70]) AS share FROM ordered)
     SELECT *, max(date) FILTER (position = total * share // 100) OVER (PARTITION BY split) AS cutoff FROM per_split)"""
 

@@ -64,7 +64,8 @@ def impute_open_loads(spark: SparkSession, input_dir: str) -> DataFrame:
 def imputation_densities(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether the values that neighbours put into the gaps are distributed like the known ones."""
     loads = read_table(spark, input_dir, "loads")
-    return imputation.fill_densities(loads, GAPPY_MEASURES, {"imputed": imputation.filled_values(loads, GAPPY_MEASURES, "knn")})
+    fills = imputation.filled_values(loads, GAPPY_MEASURES, "knn")
+    return imputation.fill_densities(loads, GAPPY_MEASURES, {"imputed": fills})
 
 
 def strategy_densities(spark: SparkSession, input_dir: str) -> DataFrame:

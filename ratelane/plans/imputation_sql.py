@@ -27,8 +27,10 @@ def _neighbour_filled(rows: str, axes: Sequence[str], scale: str = "1", eligible
     def fills(name: str) -> str:
         return f"""(
             SELECT load_id, list_avg(min_by(value, (total / shared, donor_id), 5)) AS fill FROM (
-                SELECT gap.load_id, donor.load_id AS donor_id, donor.{name} AS value, {total} AS total, {shared} AS shared
-                FROM (FROM {rows} WHERE {name} IS NULL) gap JOIN (FROM {LOADS} WHERE {name} IS NOT NULL) donor ON {eligible})
+                SELECT gap.load_id, donor.load_id AS donor_id, donor.{name} AS value,
+                       {total} AS total, {shared} AS shared
+                FROM (FROM {rows} WHERE {name} IS NULL) gap
+                JOIN (FROM {LOADS} WHERE {name} IS NOT NULL) donor ON {eligible})
             WHERE shared > 0 GROUP BY load_id)"""
 
     return f"""(

@@ -50,7 +50,8 @@ def lasso_path(spark: SparkSession, input_dir: str) -> DataFrame:
         objective = linear.lasso_objective(fitted, train, params["alpha"])
         for feature, coefficient in zip(MODEL_FEATURES, fitted.coefficients.tolist()):
             rows.append((params["alpha"], feature, coefficient, fitted.intercept, objective))
-    return small_frame(spark, rows, "alpha double, feature string, coefficient double, intercept double, objective double")
+    schema = "alpha double, feature string, coefficient double, intercept double, objective double"
+    return small_frame(spark, rows, schema)
 
 
 def elastic_net_search(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -11,9 +11,6 @@ from ratelane.operators.features import straight_miles
 from ratelane.schemas import CATEGORIES, LOAD_LABELS, LOAD_MEASURES
 from ratelane.sources.tables import read_as_stored, read_table
 
-# The side of a scatter grid's cells, in miles and in dollars alike.
-SCATTER_CELL = 100.0
-
 
 def table_overview(spark: SparkSession, input_dir: str) -> DataFrame:
     """The row count, column names and stored types of the priced and the open loads."""
@@ -41,7 +38,8 @@ def describe_categories(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def profile_by_type(spark: SparkSession, input_dir: str, tables: Sequence[str] = ("lineitem", "events")) -> DataFrame:
     """Profile tables of any schema, choosing each column's statistics by its stored type."""
-    return stack_tagged({name: profiles.describe_by_type(read_as_stored(spark, input_dir, name)) for name in tables}, "source")
+    described = {name: profiles.describe_by_type(read_as_stored(spark, input_dir, name)) for name in tables}
+    return stack_tagged(described, "source")
 
 
 def top_categories(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -92,7 +90,7 @@ def seasonal_rates(spark: SparkSession, input_dir: str) -> DataFrame:
 def distance_scatter_grids(spark: SparkSession, input_dir: str) -> DataFrame:
     """Road distance against rate and against great-circle distance, as grids of counts."""
     series = {"posted_rate": F.col("posted_rate"), "haversine_miles": straight_miles()}
-    return distributions.scatter_grids(read_table(spark, input_dir, "loads"), F.col("distance"), series, SCATTER_CELL)
+    return distributions.scatter_grids(read_table(spark, input_dir, "loads"), F.col("distance"), series)
 
 
 def lane_rate_summary(spark: SparkSession, input_dir: str) -> DataFrame:

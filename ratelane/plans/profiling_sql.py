@@ -9,7 +9,8 @@ _QUARTILES = "quantile_cont(value, 0.25) AS q1, median(value) AS median, quantil
 MISSING_SUMMARY = f"""
 SELECT source, column_name,
        CASE WHEN column_name = 'date' THEN 'date'
-            WHEN column_name IN ('load_id', 'pickup', 'delivery', 'equipment') THEN 'string' ELSE 'double' END AS data_type,
+            WHEN column_name IN ('load_id', 'pickup', 'delivery', 'equipment') THEN 'string'
+            ELSE 'double' END AS data_type,
        count(*) - count(value) AS missing_count, count(value) AS present_count,
        100 * missing_count / count(*) AS missing_pct, missing_count > 0 AS has_gaps,
        row_number() OVER (PARTITION BY source ORDER BY missing_count DESC, column_name)::INT AS place
@@ -25,15 +26,19 @@ FROM {cells(LOADS, schemas.LOADS.names, "date,", "VARCHAR")} GROUP BY date, colu
 """
 
 DESCRIBE_CATEGORIES = f"""
-WITH counts AS (SELECT column_name, value, count(value) AS times FROM {cells(LOADS, schemas.LOAD_LABELS, "", "VARCHAR")} GROUP BY ALL)
+WITH counts AS (
+    SELECT column_name, value, count(value) AS times
+    FROM {cells(LOADS, schemas.LOAD_LABELS, "", "VARCHAR")} GROUP BY ALL)
 SELECT column_name, sum(times)::BIGINT AS n, count(value) AS n_distinct,
        first(value ORDER BY times DESC, value) AS top_value, max(times) AS top_count
 FROM counts GROUP BY column_name
 """
 
 TOP_CATEGORIES = f"""
-SELECT column_name, value, count(*) AS n, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value)::INT AS place
-FROM {cells(LOADS, schemas.CATEGORIES, "", "VARCHAR")} WHERE value IS NOT NULL GROUP BY column_name, value QUALIFY place <= 20
+SELECT column_name, value, count(*) AS n,
+       row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value)::INT AS place
+FROM {cells(LOADS, schemas.CATEGORIES, "", "VARCHAR")} WHERE value IS NOT NULL
+GROUP BY column_name, value QUALIFY place <= 20
 """
 
 NUMERIC_HISTOGRAMS = f"""
@@ -47,7 +52,8 @@ WITH rates AS (
     SELECT 'raw' AS series, posted_rate AS value FROM {LOADS}
     UNION ALL SELECT 'log', ln(1 + posted_rate) FROM {LOADS} WHERE posted_rate > -1),
 shapes AS (
-    SELECT series, if(count(value) > 2 AND min(value) = max(value), 0, skewness(value)) AS skewness FROM rates GROUP BY ALL)
+    SELECT series, if(count(value) > 2 AND min(value) = max(value), 0, skewness(value)) AS skewness
+    FROM rates GROUP BY ALL)
 SELECT * EXCLUDE (density) FROM {histogram("rates", "series", "80")} JOIN shapes USING (series)
 """
 
@@ -71,7 +77,8 @@ WITH pairs AS (
            nullif(corr(a.value, b.value), 'NaN') AS r
     FROM {MEASURES} a JOIN {MEASURES} b USING (load_id) GROUP BY ALL)
 SELECT *,
-       list_position({schemas.LOAD_MEASURES}, column_a) > list_position({schemas.LOAD_MEASURES}, column_b) AS in_lower_triangle,
+       list_position({schemas.LOAD_MEASURES}, column_a) > list_position({schemas.LOAD_MEASURES}, column_b)
+           AS in_lower_triangle,
        row_number() OVER (PARTITION BY column_a ORDER BY r DESC NULLS LAST, column_b)::INT AS place
 FROM pairs
 """
@@ -96,7 +103,8 @@ WITH grouped AS (
     SELECT column_name AS group_by, value AS group_value, posted_rate AS value
     FROM {cells(with_features(LOADS), ["equipment", "weight_bucket"], "posted_rate,", "VARCHAR")}
     WHERE value IS NOT NULL AND posted_rate IS NOT NULL)
-SELECT * EXCLUDE (fliers_low, fliers_high), fliers_low + fliers_high AS fliers FROM {_boxes("grouped", "group_by, group_value")}
+SELECT * EXCLUDE (fliers_low, fliers_high), fliers_low + fliers_high AS fliers
+FROM {_boxes("grouped", "group_by, group_value")}
 """
 
 JUDGED_CELLS = f"""(
@@ -114,7 +122,8 @@ SELECT load_id, column_name, value, abs_z, iqr_outlier, z_outlier FROM {JUDGED_C
 
 SEASONAL_RATES = f"""
 SELECT column_name AS period, value AS period_no, count(*) AS n, avg(posted_rate) AS mean_rate
-FROM {cells(with_features(LOADS), ["month", "dayofweek"], "posted_rate,", "INT")} WHERE posted_rate IS NOT NULL GROUP BY ALL
+FROM {cells(with_features(LOADS), ["month", "dayofweek"], "posted_rate,", "INT")}
+WHERE posted_rate IS NOT NULL GROUP BY ALL
 """
 
 DISTANCE_SCATTER_GRIDS = f"""

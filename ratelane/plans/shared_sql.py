@@ -47,7 +47,8 @@ def with_features(rows: str) -> str:
             (isodow(date) > 5)::INT AS is_weekend,
             2 * 6371 * 0.621371 * asin(sqrt(
                 sin(radians(delivery_lat - pickup_lat) / 2) ^ 2
-                + cos(radians(pickup_lat)) * cos(radians(delivery_lat)) * sin(radians(delivery_lon - pickup_lon) / 2) ^ 2
+                + cos(radians(pickup_lat)) * cos(radians(delivery_lat))
+                    * sin(radians(delivery_lon - pickup_lon) / 2) ^ 2
             )) AS haversine_miles,
             distance - haversine_miles AS distance_diff,
             delivery_lat - pickup_lat AS lat_diff, delivery_lon - pickup_lon AS lon_diff,
@@ -66,9 +67,11 @@ def number(text: str) -> str:
 
 def day(text: str) -> str:
     """Text written exactly yyyy-MM-dd as a date, else null."""
-    return f"(CASE WHEN length({text}) = 10 AND try_cast({text} AS DATE)::VARCHAR = {text} THEN try_cast({text} AS DATE) END)"
+    value = f"try_cast({text} AS DATE)"
+    return f"(CASE WHEN length({text}) = 10 AND {value}::VARCHAR = {text} THEN {value} END)"
 
 
 LOADS = finite("loads")
 OPEN_LOADS = finite("open_loads")
-ALL_LOADS = f"(SELECT 'loads' AS source, * FROM {LOADS} UNION ALL BY NAME SELECT 'open_loads' AS source, * FROM {OPEN_LOADS})"
+ALL_LOADS = f"""(
+    SELECT 'loads' AS source, * FROM {LOADS} UNION ALL BY NAME SELECT 'open_loads' AS source, * FROM {OPEN_LOADS})"""

@@ -25,6 +25,11 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("ratelane").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of partitions for a stage that Spark must not resize: as configured, else one per core."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]], limit: int = CONCURRENT_ACTIONS) -> list:
     """Submit independent actions together, so that one's small last stages don't leave the cluster idle.
 

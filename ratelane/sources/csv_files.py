@@ -1,13 +1,12 @@
 """CSV files that carry every value unchanged, and reading them with errors that name the input."""
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratelane.errors import InputError
@@ -21,6 +20,8 @@ log = logging.getLogger(__name__)
 DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 WRITE_OPTIONS = {**DIALECT, "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 READ_OPTIONS = {**DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
+# Files from others may end their lines in any of the usual ways, so there the separator is left to be detected.
+DELIVERED_OPTIONS = {option: value for option, value in READ_OPTIONS.items() if option != "lineSep"}
 
 
 @contextmanager
@@ -34,9 +35,9 @@ def labelled_failures(label: str) -> Iterator[None]:
         raise InputError(f"{label} is unreadable: {(causes or lines)[0]}") from failure
 
 
-def write_csv(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+def write_csv(df: DataFrame, folder: str) -> None:
     """Write to a new folder. Null, non-finite numbers and empty text all become empty fields."""
-    without_non_finite(df).write.options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(folder)
+    without_non_finite(df).write.options(**WRITE_OPTIONS).csv(folder)
 
 
 def locate_csv(spark: SparkSession, path: str) -> str | None:

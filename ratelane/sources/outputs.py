@@ -1,7 +1,7 @@
 """The output folder of a job: named tables, CSV files and short reports, each replaced whole or not at all."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 from typing import Any
 
@@ -50,10 +50,10 @@ class Outputs:
             return None
         return self.spark.read.schema(StructType.fromJson(version.details["schema"])).parquet(version.folder)
 
-    def csv(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def csv(self, name: str, df: DataFrame) -> None:
         """Publish rows as CSV files with a header."""
         folder = versions.begin(self.spark, self.path(name))
-        write_csv(_in_few_files(df), folder, partition_by)
+        write_csv(_in_few_files(df), folder)
         self._finish(folder, {"columns": df.columns})
 
     def report(self, name: str, summary: DataFrame) -> DataFrame:

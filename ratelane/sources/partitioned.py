@@ -42,7 +42,8 @@ class PartitionedTable:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of some partitions, or of all."""
         schema = StructType.fromJson(self._version.details["schema"])
-        paths = [f"{self.path}/{folder}" for key, folder in self.folders.items() if partitions is None or key in partitions]
+        wanted = self.folders.keys() if partitions is None else self.folders.keys() & partitions
+        paths = [f"{self.path}/{self.folders[key]}" for key in sorted(wanted)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else small_frame(self.spark, [], schema)
 
     def replace(self, partitions: Collection[str], rows: DataFrame, progress: Any) -> None:

@@ -9,13 +9,9 @@ from ratelane.errors import InputError
 from ratelane.operators.columns import without_non_finite
 from ratelane.schemas import TABLES
 from ratelane.sources import files
-from ratelane.sources.csv_files import READ_OPTIONS, labelled_failures
+from ratelane.sources.csv_files import DELIVERED_OPTIONS, labelled_failures
 
-# Delivered CSV files may end their lines in any of the usual ways, so the separator is left to be detected.
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "csv": {option: value for option, value in READ_OPTIONS.items() if option != "lineSep"},
-}
+FORMAT_OPTIONS = {"parquet": {}, "csv": DELIVERED_OPTIONS}
 
 
 def _format_of(spark: SparkSession, folder: str, name: str) -> str:

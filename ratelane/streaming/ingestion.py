@@ -20,7 +20,8 @@ def stream_ingest_load_files(spark: SparkSession, input_dir: str, output_dir: st
     until it comes, which may be never.
     """
     run = StreamRun("ingest_load_files", spark, input_dir, output_dir)
-    headers, waiting, loads, quarantine = map(run.table, ("headers", "awaiting_header", "ingested_loads", "rejected_lines"))
+    headers, waiting = run.table("headers"), run.table("awaiting_header")
+    loads, quarantine = run.table("streamed_loads"), run.table("streamed_rejects")
     accounts = run.table("file_accounts", summed_by("file_id"))
 
     def take(batch: DataFrame, batch_id: int) -> None:
@@ -52,7 +53,7 @@ def stream_ingest_load_files(spark: SparkSession, input_dir: str, output_dir: st
 
 def _tally(new_lines: DataFrame, accepted: DataFrame) -> DataFrame:
     marks = {"n_lines": F.lit(1), "n_headers": flag(ingest.is_right_header()), "n_skipped": flag(ingest.is_blank())}
-    marked = stack([new_lines.withColumns(marks).select("file_id", *marks), accepted.selectExpr("file_id", "1 AS n_accepted")])
+    marked = stack([new_lines.withColumns(marks), accepted.selectExpr("file_id", "1 AS n_accepted")])
     return marked.groupBy("file_id").agg(*(F.count_if(F.col(name) == 1).alias(name) for name in [*marks, "n_accepted"]))
 
 
@@ -60,12 +61,13 @@ def stream_latest_loads(spark: SparkSession, input_dir: str, output_dir: str | N
     """Keep and return the newest valid version of every load in the feed; quarantine invalid messages."""
     run = StreamRun("latest_loads", spark, input_dir, output_dir)
     latest = run.table("latest_loads", _newest_with_total)
-    quarantine = run.table("invalid_updates")
+    quarantine = run.table("streamed_invalid_updates")
 
     def take(batch: DataFrame, batch_id: int) -> None:
         messages = checkpoint(batch)
         winners = _newest_with_total(updates.valid(messages).withColumn("n_versions", F.lit(1)))
-        concurrently(spark, [lambda: latest.add(winners, batch_id), lambda: quarantine.add(updates.invalid(messages), batch_id)])
+        invalid = updates.invalid(messages)
+        concurrently(spark, [lambda: latest.add(winners, batch_id), lambda: quarantine.add(invalid, batch_id)])
 
     run.drain(run.source("load_updates").dropDuplicates(["update_id"]).writeStream.foreachBatch(take))
     return latest.read().select(*LOADS.names, "update_id", "n_versions")

@@ -48,9 +48,11 @@ def stream_quality_monitor(spark: SparkSession, input_dir: str, output_dir: str
         quartiles = column_quartiles(read_table(spark, input_dir, "loads"), LOAD_MEASURES)
         fences = run.outputs.table("fences", with_fences(quartiles).coalesce(1))
 
-    messages = run.source("load_updates").dropDuplicates(["update_id"]).withColumn("received_day", utc_day(F.col("received_at")))
-    cells = join_summary(messages.unpivot("received_day", LOAD_MEASURES, "column_name", "value"), fences, ["column_name"], "left")
-    daily = cells.groupBy("received_day", "column_name").agg(
+    messages = run.source("load_updates").dropDuplicates(["update_id"])
+    dated = messages.withColumn("received_day", utc_day(F.col("received_at")))
+    cells = dated.unpivot("received_day", LOAD_MEASURES, "column_name", "value")
+    fenced = join_summary(cells, fences, ["column_name"], "left")
+    daily = fenced.groupBy("received_day", "column_name").agg(
         F.count("*").alias("n_messages"),
         F.count_if(F.isnull("value")).alias("n_missing"),
         F.count_if(is_outside(F.col("value"), F.col("iqr_lower"), F.col("iqr_upper"))).alias("n_outside"),

@@ -23,7 +23,8 @@ FROM {LOADS} WHERE posted_rate IS NOT NULL AND equipment IS NOT NULL GROUP BY AL
 """
 
 STREAM_QUALITY_MONITOR = f"""
-WITH messages AS (SELECT DISTINCT *, make_timestamp(epoch_us(received_at))::DATE AS received_day FROM {finite("load_updates")})
+WITH messages AS (
+    SELECT DISTINCT *, make_timestamp(epoch_us(received_at))::DATE AS received_day FROM {finite("load_updates")})
 SELECT received_day, column_name, count(*) AS n_messages, count(*) - count(value) AS n_missing,
        count(*) FILTER (value < iqr_lower OR value > iqr_upper) AS n_outside,
        avg(value) AS mean, min(value) AS min, max(value) AS max

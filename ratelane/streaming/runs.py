@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from ratelane.session import task_count
 from ratelane.sources.outputs import Outputs
 from ratelane.sources.tables import stream_table
 from ratelane.streaming.tables import Combine, StreamTable
@@ -36,7 +37,8 @@ class StreamRun:
         """Run the job's stream until it has worked through everything that has arrived."""
         checkpointed = writer.option("checkpointLocation", self.outputs.path(f"checkpoints/{self.job}"))
         # A query copies the session's settings as it starts, so ours need not outlast that.
-        defaults = {key: value for key, value in STATE_SETTINGS.items() if self.spark.conf.get(key, None) is None}
+        wanted = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": task_count(self.spark)}
+        defaults = {key: value for key, value in wanted.items() if self.spark.conf.get(key, None) is None}
         try:
             for key, value in defaults.items():
                 self.spark.conf.set(key, value)

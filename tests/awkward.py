@@ -7,10 +7,15 @@ from math import inf, nan
 from ratelane.schemas import LOADS, RATE_FILE, SCENARIO_FILE, SCORES
 from tests.support import load, write_table
 
-CITIES = ["Ashby", "Ashby", "ashby", " Ashby", "", "nan", 'Brent, "Upper"', "Éze", "Éze", "Ａ", "\U0001d400", None]
+# The same name in two Unicode forms, and two letters that UTF-16 and code points order differently.
+UNICODE_NAMES = ["\u00c9ze", "E\u0301ze", "\uff21", "\U0001d400"]
+CITIES = ["Ashby", "Ashby", "ashby", " Ashby", "", "nan", 'Brent, "Upper"', *UNICODE_NAMES, None]
 EQUIPMENT = ["Dry Van", "Dry Van", "Reefer", "reefer ", "", None]
-NUMBER_TEXTS = ["12", " 1.5e3 ", "+.5", "7.", "0", "-3", "", "NaN", "inf", "1e999", "880d", "$9", "0x1p3", "1_0", "\t4", "4\n", None]
-DAY_TEXTS = ["2025-02-30", "2025-1-5", "2024-02-29", "0000-01-01", "2025-12-01 ", "2025-12-01\n", "2025-12-05", "", None]
+NUMBER_FIELDS = ["12", " 1.5e3 ", "+.5", "7.", "0", "-3", "", "NaN", "inf", "1e999", "880d", "$9", "0x1p3", "1_0"]
+NUMBER_TEXTS = [*NUMBER_FIELDS, "\t4", "4\n", None]
+DAY_FIELDS = ["2025-02-30", "2025-1-5", "2024-02-29", "0000-01-01", "2025-12-01 "]
+DAY_TEXTS = [*DAY_FIELDS, "2025-12-01\n", "2025-12-05", "", None]
+ODD_RATES = [nan, inf, -1.0, -5.0, 0.0, 90_000.0]
 HEADER = ",".join(LOADS.names)
 
 
@@ -20,14 +25,17 @@ def write_all(folder):
     loads = [_load(draw, f"TR-{i:09d}") for i in range(300)]
     loads += [{**loads[i % 3], "load_id": f"copy-{i}"} for i in range(21)]
     numbers = [*range(3, 40), 65_535, 65_536, 65_538, 300_000]
-    open_loads = [_load(draw, f"TE-{i:09d}") for i in numbers] + [_load(draw, name) for name in ("TE-41", "TE-000000041\n")]
+    open_loads = [_load(draw, f"TE-{i:09d}") for i in numbers]
+    open_loads += [_load(draw, name) for name in ("TE-41", "TE-000000041\n")]
     open_loads[0]["pickup"] = "Only here"
     template = [{"load_id": f"TE-{i:09d}", "batch_id": i // 10, "line_no": 10 - i % 10} for i in range(1, 40)]
     tables = {
         "loads": loads,
         "open_loads": open_loads,
         "rate_template": template,
-        "scenarios": [{**_load(draw, None), "scenario_id": i // 2, "date": date(2025, 12, 28 + i % 2)} for i in range(60)],
+        "scenarios": [
+            {**_load(draw, None), "scenario_id": i // 2, "date": date(2025, 12, 28 + i % 2)} for i in range(60)
+        ],
         "load_lines": _lines(draw),
         "load_updates": _with_copies([_update(draw, i) for i in range(200)]),
         "rate_quotes": _with_copies([_quote(draw) for _ in range(400)]),
@@ -64,7 +72,7 @@ def _load(draw, load_id):
         date=date(2024, 12, 1) + timedelta(draw.choice([45, 45, draw.randrange(100)])),
         market_index=_number(draw, 0.8, 1.3),
         quote_signal=_number(draw, 1, 3, 40.0),
-        posted_rate=draw.choice([nan, inf, -1.0, -5.0, 0.0, 90_000.0]) if draw.random() < 0.1 else draw.randrange(300, 4000, 10),
+        posted_rate=draw.choice(ODD_RATES) if draw.random() < 0.1 else draw.randrange(300, 4000, 10),
     )
 
 
@@ -79,8 +87,9 @@ def _update(draw, update_id):
 
 
 def _quote(draw):
+    known = [f"TR-{draw.randrange(300):09d}" for _ in range(4)]
     return {
-        "load_id": draw.choice([None, "tr-000000001", "TR-000000002", *(f"TR-{draw.randrange(300):09d}" for _ in range(4))]),
+        "load_id": draw.choice([None, "tr-000000001", "TR-000000002", *known]),
         "pricer": draw.choice(["desk", "Desk", ""]),
         "quoted_rate": _number(draw, 300, 4000, 0.0, -20.0),
         "quoted_at": _instant(draw),
@@ -102,15 +111,19 @@ def _run(draw, line_no):
 def _lines(draw):
     def line():
         fields = [str(value) for value in load(f"TR-{draw.randrange(50)}").values()]
-        damage = [(1, '"a,""b"""'), (1, 'a"b'), (2, '"open'), (2, '"x"y'), (0, ""), (0, '""'), (7, '"12"'), (13, "NaN"), (8, "a,b")]
-        damage += [(9, draw.choice(NUMBER_TEXTS[:-2])), (9, draw.choice(NUMBER_TEXTS[:-2])), (10, draw.choice(DAY_TEXTS[:5]))]
+        damage = [(1, '"a,""b"""'), (1, 'a"b'), (2, '"open'), (2, '"x"y'), (0, ""), (0, '""'), (7, '"12"')]
+        damage += [(13, "NaN"), (8, "a,b"), (10, draw.choice(DAY_FIELDS))]
+        damage += [(9, draw.choice(NUMBER_FIELDS)), (11, draw.choice(NUMBER_FIELDS)), (12, "\t4")]
         for place, text in draw.sample(damage, draw.randrange(3)):
             fields[place] = text
-        return draw.choice([None, "", "\r", HEADER]) if draw.random() < 0.1 else ",".join(fields) + draw.choice(["", "", "\r", "\r\r"])
+        if draw.random() < 0.1:
+            return draw.choice([None, "", "\r", HEADER])
+        return ",".join(fields) + draw.choice(["", "", "\r", "\r\r"])
 
     headers = [HEADER, HEADER, HEADER + "\r", HEADER.upper(), "", None, 'a,"b', '"x, y",z']
     rows = [{"file_id": file_id, "line_no": 1, "line": header} for file_id, header in enumerate(headers)]
-    rows += [{"file_id": draw.choice([0, 0, 2, draw.randrange(2, 10)]), "line_no": i, "line": line()} for i in range(2, 500)]
+    for line_no in range(2, 500):
+        rows.append({"file_id": draw.choice([0, 0, 2, draw.randrange(2, 10)]), "line_no": line_no, "line": line()})
     rows.append({"file_id": 0, "line_no": 999, "line": '"' + 'very "" long,' * 20_000 + '",' * 2})
     return _with_copies(rows)
 
@@ -123,8 +136,9 @@ def _submissions(draw, template):
         entry = {**key, **lane, "batch_id": draw.randrange(5), "distance": 360.0, "weight": 32_000.0}
         entry |= {"rate_header": RATE_FILE.names, "day_header": SCENARIO_FILE.names}
         rates = [{**key, **line, "predicted_rate": "900"} for line in template if line["batch_id"] == entry["batch_id"]]
+        constant = {**key, **lane, "distance": "360", "weight": "3.2e4"}
         days = [
-            {**key, **lane, "distance": "360", "weight": "3.2e4", "date": f"2025-12-{day:02d}", "predicted_rate": str(day * submission_id * 9 + 1)}
+            {**constant, "date": f"2025-12-{day:02d}", "predicted_rate": str(day * submission_id * 9 + 1)}
             for day in range(1, 32)
         ]
         faults = [

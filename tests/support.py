@@ -51,7 +51,8 @@ def write_table(folder, name, rows, part="part-0"):
 def frame(spark, name, rows):
     """Dicts as a DataFrame with the schema of an input table, cleaned as the readers clean it."""
     schema = TABLES[name]
-    return without_non_finite(small_frame(spark, [[row.get(column) for column in schema.names] for row in rows], schema))
+    values = [[row.get(column) for column in schema.names] for row in rows]
+    return without_non_finite(small_frame(spark, values, schema))
 
 
 def read_pandas(folder, name):
@@ -90,11 +91,13 @@ def _sorted_rows(table):
 def assert_same_rows(found, expected):
     """Two DataFrames or Arrow tables have the same columns, types and rows, in any order of rows."""
     found, expected = (table if isinstance(table, pa.Table) else table.toArrow() for table in (found, expected))
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert found.num_rows == expected.num_rows
     for row, wanted in zip(_sorted_rows(found), _sorted_rows(expected)):
         for name, value, other in zip(found.column_names, row, wanted):
-            close = isinstance(value, float) and other is not None and math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-9)
+            both_numbers = isinstance(value, float) and other is not None
+            close = both_numbers and math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-9)
             assert close or value == other, f"{name}: {row} != {wanted}"
 
 

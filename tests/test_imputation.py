@@ -160,7 +160,8 @@ def test_the_comparison_describes_each_strategys_fills(spark, awkward_dir, tmp_p
             "knn": [column[donors[gap, name].index[:5]].mean() for gap in gaps],
             "iterative": regressed.loc[gaps, name],
         }[strategy]
-        assert described == pytest.approx([len(gaps), np.mean(fills), np.std(fills, ddof=1), min(fills), max(fills)], rel=1e-5, abs=1e-9)
+        expected = [len(gaps), np.mean(fills), np.std(fills, ddof=1), min(fills), max(fills)]
+        assert described == pytest.approx(expected, rel=1e-5, abs=1e-9)
     assert {row.imputed_std for row in rows if row.strategy in imputation.CONSTANTS} == {0}
     written = published_csv(tmp_path, "imputation_comparison")
     assert sorted(written.imputed_mean) == pytest.approx(sorted(round(row.imputed_mean, 4) for row in rows), abs=1e-9)

@@ -19,7 +19,16 @@ from ratelane.sources.outputs import Outputs
 from ratelane.sources.scratch import small_frame
 from ratelane.sources.tables import read_table
 from ratelane.streaming.pricing import stream_score_loads
-from tests.support import Stopped, assert_same_rows, fail_on_call, frame, published_csv, read_pandas, run_sql, write_table
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    fail_on_call,
+    frame,
+    published_csv,
+    read_pandas,
+    run_sql,
+    write_table,
+)
 
 QUICK = Boosting(n_trees=15, max_depth=4, learning_rate=0.25, row_share=0.7, feature_share=0.7)
 

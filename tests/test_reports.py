@@ -61,7 +61,7 @@ def test_a_job_run_from_the_command_line_publishes_its_reports(spark, tmp_path,
     assert "iqr_outliers" in capsys.readouterr().out
     assert {path.name: len(published_csv(path.parent, path.name)) for path in (tmp_path / "out").iterdir()} == {
         "outliers": 9,
-        "box_stats": 8,
+        "box_stats": 9,
         "rate_by_equipment": 1,
         "rate_density": 100,
         "rate_histograms": 160,
