@@ -13,11 +13,12 @@ from ratelane.functions.logic import any_null
 from ratelane.operators.chained import fill_by_chained_regressions
 from ratelane.operators.columns import column_values, columns_of_type, stack_tagged
 from ratelane.operators.distributions import histogram
+from ratelane.operators.joins import broadcast_if_small
 from ratelane.operators.neighbours import nearest_neighbours
 from ratelane.operators.quantiles import column_medians
 from ratelane.operators.ranking import first_rows
 from ratelane.session import concurrently
-from ratelane.sources.scratch import checkpoint, small_frame
+from ratelane.sources.scratch import checkpoint, settle, small_frame
 
 NEIGHBOURS = 5
 STRATEGIES = ["mean", "median", "mode", "knn", "iterative"]
@@ -106,28 +107,32 @@ def neighbour_fills(
 
     gaps = stack_tagged({name: side(df.where(F.isnull(name)), name) for name in columns}, "column_name")
     known = stack_tagged({name: side(donors.where(F.isnotnull(name)), name) for name in columns}, "column_name")
-    found = nearest_neighbours(gaps, known, ["column_name", *within], scales, NEIGHBOURS, reach_share)
-    means = column_values(donors, columns).groupBy("column_name").agg(F.avg("value").alias("overall_mean"))
+    *means, n_donors = donors.agg(*map(F.avg, columns), sum(map(F.count, columns))).first()
+    found = nearest_neighbours(gaps, known, ["column_name", *within], scales, NEIGHBOURS, reach_share, n_donors)
+    overall_means = [F.when(F.col("column_name") == name, mean) for name, mean in zip(columns, means)]
     answered = gaps.select("column_name", "id").join(found, ["column_name", "id"], "left")
     return checkpoint(
-        answered.join(F.broadcast(means), "column_name", "left").selectExpr(
-            "id AS load_id",
+        answered.select(
+            F.col("id").alias("load_id"),
             "column_name",
-            "coalesce(donor_ids, array()) AS donor_ids",
-            "coalesce(donor_mean, overall_mean) AS filled_value",
+            F.coalesce("donor_ids", F.array()).alias("donor_ids"),
+            F.coalesce("donor_mean", *overall_means).alias("filled_value"),
         )
     )
 
 
 def apply_fills(df: DataFrame, fills: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Write the result of ``neighbour_fills`` into the table. Only rows with a gap take part in the join."""
-    per_load = fills.groupBy("load_id").agg(
-        *(F.max(F.when(F.col("column_name") == name, F.col("filled_value"))).alias(f"_{name}") for name in columns)
-    )
-    gappy = any_null(columns)
-    joined = df.where(gappy).join(per_load, "load_id", "left")
-    filled = joined.withColumns({name: F.coalesce(name, f"_{name}") for name in columns})
-    return df.where(~gappy).unionByName(filled.select(*df.columns))
+    """Write the result of ``neighbour_fills`` into the table, without ever shuffling the rows that have no gap."""
+    side_by_side = [F.expr(f"max(if(column_name = '{name}', filled_value, NULL)) AS _{name}") for name in columns]
+    per_load = settle(fills.groupBy("load_id").agg(*side_by_side))
+
+    def filled(rows: DataFrame) -> DataFrame:
+        joined = rows.join(broadcast_if_small(per_load), "load_id", "left")
+        return joined.withColumns({name: F.coalesce(name, f"_{name}") for name in columns}).select(*df.columns)
+
+    if per_load.isLocal():
+        return filled(df)
+    return df.where(~any_null(columns)).unionByName(filled(df.where(any_null(columns))))
 
 
 def impute(df: DataFrame, columns: Sequence[str], strategy: str) -> DataFrame:

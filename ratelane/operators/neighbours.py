@@ -47,19 +47,21 @@ def nearest_neighbours(
     scales: Mapping[str, float],
     count: int,
     reach_share: float = 1.0,
+    n_donors: int | None = None,
 ) -> DataFrame:
     """For each seeker, the ``count`` nearest donors among those that agree with it on the text columns ``within``.
 
     Nearness is the mean squared difference over the columns of ``scales`` that both rows know, each difference
     divided by its scale. Both sides have a text ``id``, and donors a ``value``. The result holds ``within``, ``id``,
     ``donor_ids`` (nearest first, ties to the smaller id) and ``donor_mean``. A seeker that shares no column with
-    any donor has no row.
+    any donor has no row. ``n_donors`` saves counting the donors, and may be a rough figure.
 
     With ``reach_share`` below 1 the search is cheaper and approximate: a donor may be missed, but only if it
     is farther than that share of the distance to the farthest neighbour returned.
     """
     points = _as_points(donors, within, scales, ["value"])
-    regions, crowded = _draw_regions(points, np.array(list(scales.values())), count, reach_share)
+    search = _Search(np.array(list(scales.values())), count, reach_share)
+    regions, crowded = _draw_regions(points, n_donors or points.count(), search)
     if crowded:
         hot = F.broadcast(small_frame(donors.sparkSession, zip(crowded), "print long"))
         first_copies = first_rows(points.join(hot, "print", "left_semi"), ["block", "x"], ["id"], count).drop("place")
@@ -71,7 +73,6 @@ def nearest_neighbours(
         lambda batches: (visit for batch in batches for visit in regions.visits(batch)),
         f"{asking.schema.toDDL()}, reach double, place long",
     )
-    search = regions.search
     visited = bounded_cogroup(checkpoint(visits), housed, ["block", "place"]).applyInArrow(
         lambda visitors, residents: _search_region(visitors, residents, within, search),
         f"{asking.select(*within, 'id').schema.toDDL()}, distance double, donor_id string, value double",
@@ -176,14 +177,14 @@ class _Regions:
                 yield travelling.append_column("place", pa.array(region * self.shards + shard))
 
 
-def _draw_regions(points: DataFrame, scales: np.ndarray, count: int, reach_share: float) -> tuple[_Regions, list[int]]:
+def _draw_regions(points: DataFrame, n_points: int, search: _Search) -> tuple[_Regions, list[int]]:
     """Sample the donors; return the regions, and the prints of the points that have very many copies."""
-    total, cores = max(points.count(), 1), points.sparkSession.sparkContext.defaultParallelism
+    total, cores = max(n_points, 1), points.sparkSession.sparkContext.defaultParallelism
     per_region = np.clip(total / (4 * cores), *REGION_DONORS)
     share = min(np.clip(SAMPLE_ROWS_PER_REGION * total / per_region, *SAMPLE_ROWS) / total, LARGEST_SAMPLE_SHARE)
     sample = points.sample(float(share), seed=0).select("block", "x", "print").toArrow()
     prints, copies = np.unique(sample["print"].to_numpy(), return_counts=True)
-    regions = _Regions(sample, per_region * share, _Search(scales, count, reach_share))
+    regions = _Regions(sample, per_region * share, search)
     return regions, prints[copies >= CROWDED_COPIES].tolist()
 
 

@@ -11,6 +11,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM never compiles a longer method, so Spark had better split such generated code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression makes wide plans slow to build.

@@ -20,6 +20,19 @@ def test_any_table_is_profiled_by_the_types_of_its_columns(spark, tmp_path):
     ]
 
 
+def test_the_profile_of_stored_tables_matches_pandas(spark, sample_dir):
+    rows = profiling.profile_by_type(spark, sample_dir).collect()
+    tables = {name: read_pandas(sample_dir, name).select_dtypes(["number", "object"]) for name, *_ in rows}
+    assert len(rows) == sum(len(table.columns) for table in tables.values())
+    for source, name, kind, n, n_missing, n_distinct, *moments in rows:
+        column = tables[source][name]
+        assert (n, n_missing) == (column.count(), column.isna().sum())
+        if kind == "numeric":
+            assert moments == pytest.approx(list(column.agg(["mean", "std", "min", "max"])))
+        else:
+            assert n_distinct == column.nunique()
+
+
 def test_the_overview_lists_columns_in_order(spark, awkward_dir):
     overview = profiling.table_overview(spark, awkward_dir).toPandas().sort_values("column_no")
     for name, listed in overview.groupby("source"):
