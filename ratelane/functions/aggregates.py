@@ -17,12 +17,6 @@ def sample_std(value: Column) -> Column:
     return F.stddev_samp(value) * varies(value).cast("double")
 
 
-def pearson(x: Column, y: Column) -> Column:
-    """The correlation of two columns without nulls; null, not an error, if either is constant."""
-    r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return F.when(varies(x) & varies(y), F.when(F.abs(r) > 1, F.signum(r)).otherwise(r))
-
-
 def sample_skewness(value: Column) -> Column:
     """Skewness corrected for sample size: null below three values, 0 for a constant."""
     n = F.count(value).cast("double")

@@ -1,6 +1,6 @@
 """Filling gaps in numeric columns, and comparing what the ways of doing so put into them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from ratelane.errors import CheckFailed
 from ratelane.functions.aggregates import sample_std, varies
 from ratelane.functions.logic import any_null
 from ratelane.operators.chained import fill_by_chained_regressions
-from ratelane.operators.columns import column_values, columns_of_type, stack_tagged
+from ratelane.operators.columns import column_values, columns_of_type, stack, stack_tagged
 from ratelane.operators.distributions import histogram
 from ratelane.operators.joins import broadcast_if_small
 from ratelane.operators.neighbours import nearest_neighbours
@@ -21,6 +21,9 @@ from ratelane.session import concurrently
 from ratelane.sources.scratch import checkpoint, settle, small_frame
 
 NEIGHBOURS = 5
+# Rows that lack the same columns are an outage if they outnumber this share of the donors.
+OUTAGE_SHARE = 0.005
+MOST_OUTAGES = 8
 STRATEGIES = ["mean", "median", "mode", "knn", "iterative"]
 # Bins for the histograms of known and of filled values.
 OBSERVED_BINS = 40
@@ -100,15 +103,14 @@ def neighbour_fills(
     """
     donors = df if donors is None else donors
     scales = dict.fromkeys(columns_of_type(df, DoubleType), 1.0) if scales is None else scales
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        axes = [f"double(NULL) AS {axis}" if axis == name else axis for axis in scales]
-        return rows.selectExpr("load_id AS id", f"{name} AS value", *within, *axes)
-
-    gaps = stack_tagged({name: side(df.where(F.isnull(name)), name) for name in columns}, "column_name")
-    known = stack_tagged({name: side(donors.where(F.isnotnull(name)), name) for name in columns}, "column_name")
-    *means, n_donors = donors.agg(*map(F.avg, columns), sum(map(F.count, columns))).first()
-    found = nearest_neighbours(gaps, known, ["column_name", *within], scales, NEIGHBOURS, reach_share, n_donors)
+    totals = donors.agg(*map(F.avg, columns), sum(map(F.count, columns)))
+    patterns = df.where(any_null(columns)).groupBy(_lacking(scales)).count().orderBy(F.desc("count"))
+    (*means, n_donors), commonest = concurrently(df.sparkSession, [totals.first, partial(patterns.take, MOST_OUTAGES)])
+    outages = [lacking for lacking, rows in commonest if len(lacking) > 1 and rows > OUTAGE_SHARE * n_donors]
+
+    gaps, known = (stack(side) for side in zip(*_searches(df, donors, columns, list(scales), within, outages)))
+    keys = ["column_name", "outage", *within]
+    found = nearest_neighbours(gaps, known, keys, scales, NEIGHBOURS, reach_share, n_donors)
     overall_means = [F.when(F.col("column_name") == name, mean) for name, mean in zip(columns, means)]
     answered = gaps.select("column_name", "id").join(found, ["column_name", "id"], "left")
     return checkpoint(
@@ -121,6 +123,39 @@ def neighbour_fills(
     )
 
 
+def _lacking(axes: Iterable[str]) -> Column:
+    names = ", ".join(f"if({axis} IS NULL, '{axis}', NULL)" for axis in axes)
+    return F.expr(f"array_compact(array({names}))")
+
+
+def _searches(
+    df: DataFrame,
+    donors: DataFrame,
+    columns: Sequence[str],
+    axes: Sequence[str],
+    within: Sequence[str],
+    outages: Sequence[list[str]],
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The gaps and the donors of each search, with the axes that all its gaps lack hidden on both sides.
+
+    An index is of little use to a row that lacks the axes along which it is cut. So an outage, in which many
+    rows lack the same several columns, gets searches of its own.
+    """
+
+    def side(rows: DataFrame, name: str, hidden: Sequence[str]) -> DataFrame:
+        shown = [f"double(NULL) AS {axis}" if axis in hidden else axis for axis in axes]
+        labels = [f"'{name}' AS column_name", f"'{' '.join(hidden)}' AS outage"]
+        return rows.selectExpr(*labels, "load_id AS id", f"{name} AS value", *within, *shown)
+
+    for name in columns:
+        gaps, known = df.where(F.isnull(name)), donors.where(F.isnotnull(name))
+        for outage in (lacking for lacking in outages if name in lacking):
+            affected = _lacking(axes) == F.lit(outage)
+            yield side(gaps.where(affected), name, outage), side(known, name, outage)
+            gaps = gaps.where(~affected)
+        yield side(gaps, name, [name]), side(known, name, [name])
+
+
 def apply_fills(df: DataFrame, fills: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Write the result of ``neighbour_fills`` into the table, without ever shuffling the rows that have no gap."""
     side_by_side = [F.expr(f"max(if(column_name = '{name}', filled_value, NULL)) AS _{name}") for name in columns]

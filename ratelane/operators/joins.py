@@ -14,6 +14,8 @@ ROWS_PER_TASK = 1_000_000
 DRAWN_PER_TASK = 200
 # A group that Python code works on takes no more visitors than about this.
 VISITORS_PER_GROUP = 1 << 15
+# Such groups differ much in cost, which several waves of smaller tasks even out.
+WAVES = 3
 
 
 def broadcast_if_small(settled: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def bounded_cogroup(
     def grouped(side: DataFrame) -> GroupedData:
         # Renaming gives the columns new identities, as both sides may stem from one table. Naming the number of
         # partitions stops Spark from merging them by size: their cost lies in computing, not in bytes.
-        partitions = task_count(side.sparkSession)
+        partitions = WAVES * task_count(side.sparkSession)
         return side.toDF(*side.columns).drop("_copies").repartition(partitions, *on, "copy").groupBy(*on, "copy")
 
     return grouped(dealt).cogroup(grouped(copied))

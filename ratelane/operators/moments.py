@@ -19,6 +19,8 @@ from ratelane.operators.columns import quoted
 
 # Partial results are merged on the cluster down to at most this many per group before they are fetched.
 MERGE_LANES = 16
+# This keeps the number of possible patterns of gaps, and with it what is fetched, to 4096.
+MOST_GAPPY_COLUMNS = 12
 PARTIALS = "group long, packed binary"
 
 # The summing code travels with its tasks, so executors do not need this package installed.
@@ -94,6 +96,19 @@ def moments_of(df: DataFrame, columns: Sequence[str]) -> Moments | None:
     return moments_by(df, columns, F.lit(0)).get(0)
 
 
+def gap_pattern(columns: Sequence[str]) -> Column:
+    """A number whose bit i tells whether a row lacks column i."""
+    return F.expr(" + ".join(f"if({quoted(name)} IS NULL, {1 << i}, 0)" for i, name in enumerate(columns)))
+
+
+def moments_by_gaps(df: DataFrame, columns: Sequence[str]) -> dict[int, Moments]:
+    """The moments of the rows with each ``gap_pattern``, a missing value counting as 0."""
+    if len(columns) > MOST_GAPPY_COLUMNS:
+        raise ValueError(f"at most {MOST_GAPPY_COLUMNS} columns can be told apart by their gaps")
+    zero_filled = [F.expr(f"coalesce({quoted(name)}, 0) AS {quoted(name)}") for name in columns]
+    return moments_by(df.select(gap_pattern(columns).alias("_pattern"), *zero_filled), columns, F.col("_pattern"))
+
+
 def merged_by_group(parts: Iterable[tuple[int, Moments]]) -> dict[int, Moments]:
     """Merge the parts that carry the same number."""
     totals = {}

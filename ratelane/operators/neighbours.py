@@ -8,7 +8,7 @@ best finds of a seeker's visits are its neighbours. The sample decides only how
 
 import math
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +31,7 @@ SAMPLE_ROWS_PER_REGION = 1 << 10
 LARGEST_SAMPLE_SHARE = 0.2
 # A point that the sample holds this often has its surplus copies removed before the shuffle.
 CROWDED_COPIES = 16
+# Seekers are handled in slices of this many, which bounds memory however far they must look.
 SEEKERS_AT_ONCE = 1 << 10
 # Donors whose pattern of gaps would fill less than this share of a region all go to one, numbered ``REST``.
 RARE_SHARE = 1 / 8
@@ -110,7 +111,13 @@ def _alike(points: pa.Table | pa.RecordBatch, x: np.ndarray) -> Iterator[tuple[s
         yield block.as_py(), pattern.as_py(), rows.values.to_numpy()
 
 
+def _slices(rows: np.ndarray) -> Iterator[np.ndarray]:
+    return (rows[start : start + SEEKERS_AT_ONCE] for start in range(0, len(rows), SEEKERS_AT_ONCE))
+
+
 class _Search(NamedTuple):
+    """What is being looked for."""
+
     scales: np.ndarray
     count: int
     reach_share: float
@@ -159,22 +166,27 @@ class _Regions:
 
     def visits(self, seekers: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Copy each seeker, with its reach, to every place that may hold one of its neighbours."""
-        scales, count, reach_share = self.search
-        x = _coordinates(seekers, len(scales))
-        for block, _, rows in _alike(seekers, x):
-            cuts, reach = self.cuts.get(block, {}).values(), np.full(len(rows), np.inf)
-            for cut in cuts:
-                reach = shortened_reach(reach, cut.tree.nearest(x[rows], count, reach, reach_share), count)
-            destinations = [(np.arange(len(rows)), np.full(len(rows), REST))]
-            for cut in (cut for cut in cuts if cut.first != REST):
-                who, node = cut.tree.nodes_within(x[rows], reach * reach_share, cut.depth)
-                destinations.append((who, cut.first + node))
-            who, region = map(np.concatenate, zip(*destinations))
-            # A seeker that skips regions can't count on finding enough donors within its reach in the others.
-            limit = np.where((reach_share == 1) | (region == REST), reach[who], np.inf)
-            travelling = seekers.take(rows[who]).append_column("reach", pa.array(limit))
-            for shard in range(self.shards):
-                yield travelling.append_column("place", pa.array(region * self.shards + shard))
+        x = _coordinates(seekers, len(self.search.scales))
+        for block, _, alike in _alike(seekers, x):
+            for rows in _slices(alike):
+                who, region, reach = self._destinations(self.cuts.get(block, {}).values(), x[rows])
+                travelling = seekers.take(rows[who]).append_column("reach", pa.array(reach))
+                for shard in range(self.shards):
+                    yield travelling.append_column("place", pa.array(region * self.shards + shard))
+
+    def _destinations(self, cuts: Collection[_Cut], x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Triples of a seeker, a region that it must visit, and how far it must look there."""
+        _, count, reach_share = self.search
+        reach = np.full(len(x), np.inf)
+        for cut in cuts:
+            reach = shortened_reach(reach, cut.tree.nearest(x, count, reach, reach_share), count)
+        destinations = [(np.arange(len(x)), np.full(len(x), REST))]
+        for cut in (cut for cut in cuts if cut.first != REST):
+            who, node = cut.tree.nodes_within(x, reach * reach_share, cut.depth)
+            destinations.append((who, cut.first + node))
+        who, region = map(np.concatenate, zip(*destinations))
+        # A seeker that skips regions can't count on finding enough donors within its reach in the others.
+        return who, region, np.where((reach_share == 1) | (region == REST), reach[who], np.inf)
 
 
 def _draw_regions(points: DataFrame, n_points: int, search: _Search) -> tuple[_Regions, list[int]]:
@@ -193,12 +205,12 @@ def _search_region(visitors: pa.Table, residents: pa.Table, within: Sequence[str
     residents = residents.sort_by("id")
     trees = list(search.trees(residents))
     x, reaches, found = _coordinates(visitors, len(search.scales)), visitors["reach"].to_numpy(), []
-    for start in range(0, len(x), SEEKERS_AT_ONCE):
-        some, reach = x[start : start + SEEKERS_AT_ONCE], reaches[start : start + SEEKERS_AT_ONCE]
+    for some in _slices(np.arange(len(x))):
+        reach = reaches[some]
         for _, _, rows, tree in trees:
-            finds = tree.nearest(some, search.count, reach, search.reach_share)
+            finds = tree.nearest(x[some], search.count, reach, search.reach_share)
             reach = shortened_reach(reach, finds, search.count)
-            found.append(finds._replace(seeker=start + finds.seeker, point=rows[finds.point]))
+            found.append(finds._replace(seeker=some[finds.seeker], point=rows[finds.point]))
     seeker, point, distance = nearest_finds(found, search.count)
     asking, giving = visitors.select([*within, "id"]).take(seeker), residents.select(["id", "value"]).take(point)
     names = [*asking.column_names, "distance", "donor_id", "value"]

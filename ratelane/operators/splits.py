@@ -12,6 +12,7 @@ from itertools import accumulate, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratelane.errors import InputError
 from ratelane.operators.ranking import number_rows
 from ratelane.sources.scratch import small_frame
 
@@ -31,8 +32,11 @@ class Timeline:
     @classmethod
     def of(cls, loads: DataFrame) -> "Timeline":
         """Count the loads per day."""
-        per_day = sorted(loads.groupBy("date").count().collect())
-        return cls([day for day, _ in per_day], list(accumulate((n for _, n in per_day), initial=0)))
+        per_day = dict(loads.groupBy("date").count().collect())
+        if None in per_day:
+            raise InputError(f"{per_day[None]} loads have no date, so they cannot be placed in time")
+        days = sorted(per_day)
+        return cls(days, list(accumulate(map(per_day.get, days), initial=0)))
 
     @property
     def rows(self) -> int:

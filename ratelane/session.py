@@ -1,16 +1,18 @@
-"""The Spark session of the command line, and running independent Spark actions side by side."""
+"""The Spark session of the command line, and ways of keeping its cores busy."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing and scoring cost much per byte, so even small shuffles are worth spreading over all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM never compiles a longer method, so Spark had better split such generated code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -31,6 +33,12 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a table that is stored in too few pieces to keep the cluster busy, before costly work on each row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]], limit: int = CONCURRENT_ACTIONS) -> list:
     """Submit independent actions together, so that one's small last stages don't leave the cluster idle.
 

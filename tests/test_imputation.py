@@ -47,7 +47,7 @@ def test_the_tree_finds_what_brute_force_finds(size, values, count, seed):
 
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory):
-    """Loads on a coarse grid, so that distances tie; a third are copies of one, and any measure may be missing."""
+    """Loads on a coarse grid, so that distances tie, with scattered gaps, an outage and a third being copies."""
     draw = np.random.default_rng(1)
     rows = []
     for i in range(4000):
@@ -55,6 +55,8 @@ def crowded_dir(tmp_path_factory):
         if i % 3:
             row |= {name: row[name] + 100.0 * draw.integers(-9, 9) for name in ("distance", "weight", "posted_rate")}
             row["market_index"] = draw.random()
+        if i % 20 == 0:
+            row |= dict.fromkeys(["weight", "market_index", "distance"])
         rows.append(row | {name: None for name in LOAD_MEASURES if draw.random() < 0.03})
     rows.append(load("knows nothing", **dict.fromkeys(LOAD_MEASURES)))
     return write_table(tmp_path_factory.mktemp("crowded"), "loads", rows)

@@ -1,11 +1,15 @@
 """The files that jobs publish beside their result, profiles of other tables, and the command line."""
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from ratelane import cli
 from ratelane.errors import InputError
 from ratelane.jobs.comparison import compare_models
 from ratelane.jobs.validation import validate_submissions
+from ratelane.operators import profiles
 from ratelane.plans import audits_sql, profiling
 from tests.support import load, physical_plan, published_csv, published_folder, read_pandas, run_sql, write_table
 
@@ -33,6 +37,14 @@ def test_the_profile_of_stored_tables_matches_pandas(spark, sample_dir):
             assert n_distinct == column.nunique()
 
 
+def test_a_wide_table_is_correlated_pair_by_pair(spark):
+    draw = np.random.default_rng(5)
+    table = pd.DataFrame(draw.normal(size=(200, 14))).add_prefix("m.").mask(draw.random((200, 14)) < 0.2)
+    found = profiles.correlations(spark.createDataFrame(pa.table(table)), list(table)).toPandas()
+    matrix = found.pivot(index="column_a", columns="column_b", values="r")
+    np.testing.assert_allclose(matrix.loc[list(table), list(table)], table.corr())
+
+
 def test_the_overview_lists_columns_in_order(spark, awkward_dir):
     overview = profiling.table_overview(spark, awkward_dir).toPandas().sort_values("column_no")
     for name, listed in overview.groupby("source"):

@@ -1,12 +1,14 @@
 """Every result that SQL can state is compared with that SQL, on realistic and on awkward tables."""
 
+import re
+
 import pytest
 
 from ratelane.cli import commands
 from ratelane.jobs import results_sql as jobs_sql
 from ratelane.plans import audits_sql, evaluation_sql, features_sql, imputation_sql, profiling_sql
 from ratelane.streaming import results_sql as streaming_sql
-from tests.support import assert_same_rows, load, run_sql, write_table
+from tests.support import assert_same_rows, load, physical_plan, run_sql, write_table
 
 COMMANDS = commands()
 RESTATED = {
@@ -23,7 +25,9 @@ def test_result_agrees_with_its_sql(spark, request, name, tables):
     folder = request.getfixturevalue(tables)
     expected = run_sql(folder, RESTATED[name])
     assert expected.num_rows > 0
-    assert_same_rows(COMMANDS[name](spark, folder), expected)
+    result = COMMANDS[name](spark, folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize(
