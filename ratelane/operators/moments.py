@@ -83,7 +83,7 @@ def merged(parts: Iterable[Moments]) -> Moments:
 def moments_by(df: DataFrame, columns: Sequence[str], group: Column) -> dict[int, Moments]:
     """The moments of finite ``columns`` for each value of a whole-number ``group`` that takes few values."""
     rows = df.withColumn("_group", group.cast("long")).selectExpr(
-        "_group", *(f"double({quoted(name)})" for name in columns)
+        "_group", *(f"double({quoted(name)}) AS c{i}" for i, name in enumerate(columns))
     )
     partials = rows.mapInArrow(_summarise_partition, PARTIALS)
     lane = F.pmod(F.xxhash64("packed"), F.lit(MERGE_LANES))
