@@ -28,9 +28,10 @@ def salted_join(
 ) -> DataFrame:
     """Join many rows to a table with few rows per key, splitting each crowded key over several tasks.
 
-    The rows of a crowded key are dealt out by a hash of their content, and its table rows are copied to each
-    share; other keys join as usual. ``how`` must be a join that never emits unmatched table rows. Sizes are
-    estimated on ``keys`` if given, which saves computing ``rows`` twice. They affect balance, not the result.
+    The rows of a crowded key are dealt out by the partition that they come from, which spreads even identical
+    rows and is the same when a task is retried. Its table rows are copied to each share; other keys join as usual.
+    ``how`` must be a join that never emits unmatched table rows. Sizes are estimated on ``keys`` if given, which
+    saves computing ``rows`` twice. They affect balance, not the result.
     """
     fraction = min(1.0, DRAWN_PER_TASK / ROWS_PER_TASK)
     drawn = (rows if keys is None else keys).select(*on).sample(fraction, seed=0)
@@ -45,7 +46,7 @@ def salted_join(
         return side.withColumn("_key", F.xxhash64(*on)).join(broadcast_if_small(crowded), "_key", "left")
 
     shares = F.coalesce("_shares", F.lit(1))
-    dealt = with_shares(rows).select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), shares).alias("_share"))
+    dealt = with_shares(rows).select(*rows.columns, F.pmod(F.spark_partition_id(), shares).alias("_share"))
     copied = with_shares(table).select(*table.columns, F.explode(F.sequence(F.lit(0), shares - 1)).alias("_share"))
     return dealt.join(copied, [*on, "_share"], how).drop("_share")
 

@@ -78,16 +78,17 @@ def rate_violations(submissions: DataFrame, rates: DataFrame, template: DataFram
 
     Missing ids are counted as the form's size less the ids found on it, so no form is ever copied per file.
     """
-    listed = _listed_ids(rates, template)
     sums = ["n", "bad_rate", "rate_not_positive"]
-    per_form = listed.groupBy("submission_id", "listed_in").agg(
+    per_form = _listed_ids(rates, template).groupBy("submission_id", "listed_in").agg(
         F.count("load_id").alias("ids"), *(F.sum(name).alias(name) for name in sums)
     )
+    with_own_batch = join_summary(per_form, submissions.select("submission_id", "batch_id"), ["submission_id"])
+    totals = with_own_batch.groupBy("submission_id").agg(
+        F.expr("sum(if(listed_in = batch_id, ids, 0)) AS matched"),
+        *(F.sum(name).alias(name) for name in ["ids", *sums]),
+    )
     form_sizes = template.groupBy("batch_id").agg(F.count("*").alias("lines"))
-    expected = join_summary(submissions, form_sizes, ["batch_id"], "left")
-    totals = per_form.groupBy("submission_id").agg(*(F.sum(name).alias(name) for name in ["ids", *sums]))
-    own_form = per_form.selectExpr("submission_id", "listed_in AS batch_id", "ids AS matched")
-    files = expected.join(own_form, ["submission_id", "batch_id"], "left").join(totals, "submission_id", "left")
+    files = join_summary(submissions, form_sizes, ["batch_id"], "left").join(totals, "submission_id", "left")
 
     n, ids, lines, matched = map(F.col, ("n", "ids", "lines", "matched"))
     counts = {

@@ -3,13 +3,16 @@
 Every reader turns NaN and infinities into null, so that everything downstream knows one kind of gap.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from ratelane.errors import InputError
 from ratelane.operators.columns import without_non_finite
-from ratelane.schemas import TABLES
+from ratelane.schemas import NUMBER, TABLES, TEXT, schema_of
 from ratelane.sources import files
-from ratelane.sources.csv_files import DELIVERED_OPTIONS, labelled_failures
+from ratelane.sources.csv_files import DELIVERED_OPTIONS, labelled_failures, verify_readable
 
 FORMAT_OPTIONS = {"parquet": {}, "csv": DELIVERED_OPTIONS}
 
@@ -21,11 +24,21 @@ def _format_of(spark: SparkSession, folder: str, name: str) -> str:
     raise InputError(f"{name} is missing: {folder} holds neither {name}.parquet nor {name}.csv")
 
 
+def _load(reader: DataFrameReader | DataStreamReader, path: str, file_format: str, schema: StructType) -> DataFrame:
+    if file_format == "parquet":
+        return without_non_finite(reader.load(path, file_format, schema))
+    # Unlike the CSV reader, a cast knows all the ways in which other tools spell NaN and infinity.
+    numbers = [field.name for field in schema if field.dataType == NUMBER]
+    as_text = schema_of(**{field.name: TEXT if field.name in numbers else field.dataType for field in schema})
+    cast = "nvl2({0}, coalesce(try_cast({0} AS double), raise_error('{0} is not a number: ' || {0})), NULL)"
+    rows = reader.load(path, file_format, as_text, **DELIVERED_OPTIONS)
+    return without_non_finite(rows.withColumns({name: F.expr(cast.format(name)) for name in numbers}))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
     file_format = _format_of(spark, folder, name)
-    path = f"{folder}/{name}.{file_format}"
-    return without_non_finite(spark.read.load(path, file_format, TABLES[name], **FORMAT_OPTIONS[file_format]))
+    return _load(spark.read, f"{folder}/{name}.{file_format}", file_format, TABLES[name])
 
 
 def read_as_stored(spark: SparkSession, folder: str, name: str, *, infer_types: bool = True) -> DataFrame:
@@ -39,26 +52,32 @@ def read_as_stored(spark: SparkSession, folder: str, name: str, *, infer_types:
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """An input table as a stream of its files, those that are added later included."""
     file_format = _format_of(spark, folder, name)
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **FORMAT_OPTIONS[file_format])
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder to be streamed, whereas a pattern may also match a single file.
     pattern = f"{folder}/{{{name}.{file_format}}}"
-    return without_non_finite(reader.load(pattern, file_format, TABLES[name]))
+    return _load(reader, pattern, file_format, TABLES[name])
 
 
 def require_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Read several tables, first failing with the name of each one that is absent, damaged or lacks columns."""
-    problems = []
+    tables, problems = [], []
     for name in names:
         try:
-            stored = read_as_stored(spark, folder, name, infer_types=False).columns
+            tables.append(_checked(spark, folder, name))
         except InputError as problem:
             problems.append(str(problem))
-            continue
-        if lacking := [column for column in TABLES[name].names if column not in stored]:
-            problems.append(f"{name} lacks the columns {', '.join(lacking)}")
     if problems:
         raise InputError("; ".join(problems))
-    return [read_table(spark, folder, name) for name in names]
+    return tables
+
+
+def _checked(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Parquet vouches for its types in its footer, whereas CSV must be parsed once to be trusted."""
+    stored = read_as_stored(spark, folder, name, infer_types=False).columns
+    if lacking := [column for column in TABLES[name].names if column not in stored]:
+        raise InputError(f"{name} lacks the columns {', '.join(lacking)}")
+    table = read_table(spark, folder, name)
+    return verify_readable(table, name) if _format_of(spark, folder, name) == "csv" else table
 
 
 def table_fingerprints(spark: SparkSession, folder: str, *names: str) -> list[str]:

@@ -68,6 +68,16 @@ def test_a_salted_join_equals_a_plain_one(spark, lopsided, as_if_huge, how):
     assert_same_rows(salted, lopsided.join(table, "key", how))
 
 
+def test_identical_rows_of_a_crowded_key_are_joined_by_several_tasks(spark, as_if_huge):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    copies = session.range(0, 800, 1, 16).selectExpr("id DIV 1000 AS key")
+    joined = joins.salted_join(copies, session.range(5).toDF("key"), ["key"])
+    per_task = joined.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert per_task.sum() == 800 and per_task.max() <= 400
+
+
 def test_only_a_summary_that_proved_small_stays_in_memory(spark, as_if_huge):
     assert settle(spark.range(3)).isLocal()
     large = settle(spark.range(4))

@@ -72,3 +72,11 @@ def test_columns_that_are_constant_or_without_values(spark, tmp_path, name):
     rows = [load(f"TR-{i}", weight=None, equipment=None) for i in range(5)]
     folder = write_table(write_table(tmp_path, "loads", rows), "open_loads", [load("TE-1", market_index=None)])
     assert_same_rows(COMMANDS[name](spark, folder), run_sql(folder, RESTATED[name]))
+
+
+@pytest.mark.parametrize(
+    "name, rows",
+    {"correlation_matrix": 81, "engineer_loads": 0, "contiguous_folds": 0, "stream_daily_rates": 0}.items(),
+)
+def test_a_table_without_rows(spark, tmp_path, name, rows):
+    assert COMMANDS[name](spark, write_table(tmp_path, "loads", [])).count() == rows
