@@ -1,0 +1,54 @@
+"""What a window over a whole table would give, computed range by range so that no task sees more than its share."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ratelane.llm.expressions import count_below
+from ratelane.llm.frames import attach, spare_name, store
+from ratelane.session import task_count
+
+
+def with_sum_before(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], amount: Column) -> DataFrame:
+    """Add ``before``: the sum of an amount over the earlier rows of the same group, in which null is a value.
+
+    Rows are sorted into ranges, so a large group spans many. Each range is summed on its own, and then shifted by the
+    totals of the group's earlier ranges. Tied rows follow each other in any order.
+    """
+    part, shift = spare_name(rows, "range"), spare_name(rows, "shift")
+    ranged = rows.repartitionByRange(*by, *order).withColumn(part, F.spark_partition_id())
+    so_far = Window.partitionBy(*by, part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Range boundaries are drawn at random, so the layout must be frozen before it is read twice.
+    summed = store(ranged.withColumn("before", F.sum(amount).over(so_far) - amount))
+
+    totals = summed.groupBy(*by, part).agg(F.sum(amount).alias("_total"))
+    earlier = F.sum("_total").over(Window.partitionBy(*by).orderBy(part)) - F.col("_total")
+    shifted = attach(summed, F.struct(*by, part), totals.select(F.struct(*by, part).alias("key"), earlier.alias(shift)))
+    return shifted.withColumn("before", F.col("before") + F.col(shift)).drop(part, shift)
+
+
+def with_next(rows: DataFrame, order: Column, value: Column) -> DataFrame:
+    """Add ``next``: a value of the following row in ascending order, and for the last row that of the first.
+
+    Rows are shuffled once, into ranges; the first row of each range is also sent to the end of the range before it.
+    ``order`` must not be null, and rows that tie in it should be equal.
+    """
+    n_ranges = task_count(rows.sparkSession)
+    key, place, sent = (spare_name(rows, stem) for stem in ("key", "place", "sent"))
+    keyed = rows.withColumn(key, order)
+    ranges = keyed.select(key).repartitionByRange(n_ranges, key).groupBy(F.spark_partition_id())
+    listed = ranges.agg(F.min(key).alias(key)).agg(F.sort_array(F.collect_set(key)).alias("firsts"))
+    # One key per task is all that leaves the executors; it comes back as a constant.
+    firsts = F.from_json(F.lit(listed.select(F.to_json("firsts")).first()[0]), listed.schema["firsts"].dataType)
+
+    def copy(number: Column, is_guest: bool) -> Column:
+        return F.struct(F.pmod(number, F.size(firsts)).alias("range"), F.lit(is_guest).alias("is_guest"))
+
+    below = F.col(place)
+    as_first, as_other = F.array(copy(below, False), copy(below - 1, True)), F.array(copy(below - 1, False))
+    copies = F.when(F.get(firsts, below) == F.col(key), as_first).otherwise(as_other)
+    dealt = keyed.withColumn(place, count_below(firsts, F.col(key))).withColumn(sent, F.explode(copies))
+    dealt = dealt.withColumn(place, F.col(sent)["range"]).repartitionById(n_ranges, place)
+    following = F.lead(value).over(Window.partitionBy(place).orderBy(F.col(sent)["is_guest"], key))
+    return dealt.withColumn("next", following).where(~F.col(sent)["is_guest"]).drop(key, place, sent)
