@@ -5,6 +5,8 @@ A window's *anchor* is the least hash among its substrings of a fixed, shorter l
 copies of a window meet when rows are grouped by anchor. Hash collisions add candidates but never lose one.
 """
 
+from itertools import pairwise
+
 import numpy as np
 
 MULTIPLIER = 0x9E3779B97F4A7C15
@@ -28,16 +30,27 @@ def window_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
 def anchored_pieces(symbols: np.ndarray, window: int, anchor_length: int) -> tuple[list[int], list[int], list[int]]:
     """The anchors, starts and ends of overlapping pieces, such that each window lies in exactly one piece.
 
-    All windows of a piece have its anchor, and a piece is shorter than two windows.
+    All windows of a piece have its anchor, and a piece is shorter than two windows. If a window occurs twice, so does
+    its anchor, even where the occurrences overlap.
     """
     anchors, starts, ends = [], [], []
     for offset in range(0, len(symbols) - window + 1, STRETCH):
-        least = window_hashes(symbols[offset : offset + STRETCH + window - 1], anchor_length)
+        hashes = least = window_hashes(symbols[offset : offset + STRETCH + window - 1], anchor_length)
         for step in _doubling_steps(window - anchor_length + 1):
             least = np.minimum(least[:-step], least[step:])
-        changes = [0, *(np.flatnonzero(least[1:] != least[:-1]) + 1).tolist(), len(least)]
-        firsts = [first for start, end in zip(changes, changes[1:]) for first in range(start, end, window)]
+        cuts = [0, *_cuts(hashes, least).tolist(), len(least)]
+        firsts = [first for start, end in pairwise(cuts) for first in range(start, end, window)]
         anchors += least[firsts].tolist()
         starts += [offset + first for first in firsts]
         ends += [offset + following + window - 1 for following in (*firsts[1:], len(least))]
     return anchors, starts, ends
+
+
+def _cuts(hashes: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """The windows at which the anchor changes and, once per run, where a second occurrence of it takes over."""
+    same = least[1:] == least[:-1]
+    changes, takeovers = np.flatnonzero(~same), np.flatnonzero(same & (hashes[: len(same)] == least[1:]))
+    if len(takeovers):
+        _, first_of_run = np.unique(np.searchsorted(changes, takeovers), return_index=True)
+        changes = np.union1d(changes, takeovers[first_of_run])
+    return changes + 1
