@@ -81,10 +81,9 @@ def drop_near_copies(
     grouped = _with_first_of_group(docs, max_distance, shingle_words, id_col, text_col)
     key, place = spare_name(docs, "key"), spare_name(docs, "place")
     firsts = grouped.select(F.col("first").alias(key)).distinct()
-    others = [docs[position] for position, name in enumerate(docs.columns) if name != text_col]
-    among_repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct(*others))), text_col)
-    keyed = docs.withColumn(key, document_key(id_col, text_col))
-    once = keyed.withColumn(place, F.row_number().over(among_repeats)).where(F.col(place) == 1)
+    others = F.to_json(F.struct("*").dropFields(text_col))
+    keyed = docs.withColumns({key: document_key(id_col, text_col), place: F.xxhash64(others)})
+    once = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place))).where(F.col(place) == 1)
     return once.join(firsts, key, "left_semi").drop(key, place)
 
 
