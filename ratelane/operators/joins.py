@@ -16,6 +16,8 @@ DRAWN_PER_TASK = 200
 VISITORS_PER_GROUP = 1 << 15
 # Such groups differ much in cost, which several waves of smaller tasks even out.
 WAVES = 3
+# A join of many rows to many is cut into tiles with about this many rows of each side.
+TILE_ROWS = 128
 
 
 def broadcast_if_small(settled: DataFrame) -> DataFrame:
@@ -28,8 +30,8 @@ def salted_join(
 ) -> DataFrame:
     """Join many rows to a table with few rows per key, splitting each crowded key over several tasks.
 
-    The rows of a crowded key are dealt out by the partition that they come from, which spreads even identical
-    rows and is the same when a task is retried. Its table rows are copied to each share; other keys join as usual.
+    The rows of a crowded key are dealt out by a hash of their values and of the partition that they come from, which
+    spreads even identical rows and is the same when a task is retried. Its table rows are copied to each share.
     ``how`` must be a join that never emits unmatched table rows. Sizes are estimated on ``keys`` if given, which
     saves computing ``rows`` twice. They affect balance, not the result.
     """
@@ -46,7 +48,8 @@ def salted_join(
         return side.withColumn("_key", F.xxhash64(*on)).join(broadcast_if_small(crowded), "_key", "left")
 
     shares = F.coalesce("_shares", F.lit(1))
-    dealt = with_shares(rows).select(*rows.columns, F.pmod(F.spark_partition_id(), shares).alias("_share"))
+    share = F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), shares)
+    dealt = with_shares(rows).select(*rows.columns, share.alias("_share"))
     copied = with_shares(table).select(*table.columns, F.explode(F.sequence(F.lit(0), shares - 1)).alias("_share"))
     return dealt.join(copied, [*on, "_share"], how).drop("_share")
 
@@ -59,6 +62,28 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: st
     return salted_join(rows, settled, on, how)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join of distinct rows in which a key may be common on both sides, balanced by the rows it emits.
+
+    Each side's rows of a key are hashed into bands, and each pair of bands is joined as a tile of its own.
+    """
+
+    def bands(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(*on).agg(F.ceil(F.count("*") / TILE_ROWS).alias(name))
+
+    grid = settle(bands(left, "_left").join(bands(right, "_right"), list(on)))
+    tile = [*on, "_left", "_right"]
+
+    def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
+        banded = join_summary(side, grid, on).withColumn(own, F.pmod(F.xxhash64(*side.columns), own))
+        copied = banded.withColumn(other, F.expr(f"explode(sequence(0, {other} - 1))"))
+        # Naming the number of partitions stops Spark from merging them by size: they emit far more than they read.
+        return copied.repartition(task_count(side.sparkSession), *tile)
+
+    joined = tiles(left, "_left", "_right").join(tiles(right, "_right", "_left").hint("shuffle_hash"), tile)
+    return joined.drop("_left", "_right")
+
+
 def bounded_cogroup(
     visitors: DataFrame, residents: DataFrame, on: Sequence[str], unvisited: bool = False
 ) -> PandasCogroupedOps:

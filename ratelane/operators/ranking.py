@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelane.operators import joins
-from ratelane.sources.scratch import checkpoint, settle
+from ratelane.sources.scratch import checkpoint, materialize, settle
 
 Order = Sequence[Column | str]
 
@@ -44,6 +44,24 @@ def number_rows(df: DataFrame, by: Sequence[str], order: Order, largest_group: i
     return shifted.select(*df.columns, (F.col("_id") + F.col("_shift")).alias("position"))
 
 
+def with_sum_before(df: DataFrame, by: Sequence[str], order: Order, amount: Column) -> DataFrame:
+    """Add ``before``: the sum of an amount over the earlier rows of the same group, in which null is a value.
+
+    Rows are sorted into ranges, so a large group spans many. Each range is summed on its own, and then shifted by the
+    totals of the group's earlier ranges. Tied rows follow each other in any order.
+    """
+    ranged = df.repartitionByRange(*by, *order).withColumn("_run", F.spark_partition_id())
+    so_far = Window.partitionBy(*by, "_run").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Range boundaries are drawn at random, so the layout must be frozen before it is read twice.
+    summed = materialize(ranged.withColumn("before", F.sum(amount).over(so_far) - amount))
+
+    run = F.struct(*by, "_run").alias("_group_run")
+    totals = summed.groupBy(*by, "_run").agg(F.sum(amount).alias("_total"))
+    earlier = F.sum("_total").over(Window.partitionBy(*by).orderBy("_run")) - F.col("_total")
+    shifted = summed.select("*", run).join(totals.select(run, earlier.alias("_shift")), "_group_run")
+    return shifted.withColumn("before", F.col("before") + F.col("_shift")).drop("_group_run", "_run", "_shift")
+
+
 def with_places(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """Number all rows of each group from 1 in ``place``."""
     return number_rows(df, by, order).select(*df.columns, (F.col("position") + 1).cast("int").alias("place"))

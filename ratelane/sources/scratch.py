@@ -58,18 +58,25 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def settle(summary: DataFrame) -> DataFrame:
-    """Compute a summary once: into memory if it proves small, else into a scratch table.
+    """Compute a summary once, and fetch it into memory if it proves small.
 
-    ``isLocal()`` on the result tells which, and so whether it is safe to broadcast.
+    ``isLocal()`` on the result tells whether it did, and so whether it is safe to broadcast.
     """
     if summary.isLocal():
         return summary
-    head = summary.limit(SMALL_ROWS + 1).toArrow()
+    computed = summary if _is_surely_short(summary) else checkpoint(summary)
+    head = computed.limit(SMALL_ROWS + 1).toArrow()
     if head.num_rows > SMALL_ROWS or head.nbytes > SMALL_BYTES:
-        return materialize(summary)
+        return computed
     return summary.sparkSession.createDataFrame(head, summary.schema)
 
 
+def _is_surely_short(df: DataFrame) -> bool:
+    """Whether the plan alone proves that there are few rows, as for a limit or a selection from a small table."""
+    most_rows = df._jdf.queryExecution().analyzed().maxRows()
+    return most_rows.isDefined() and most_rows.get() <= SMALL_ROWS
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few rows, such as coefficients, that needs no Python workers to be read."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -78,6 +78,20 @@ def test_identical_rows_of_a_crowded_key_are_joined_by_several_tasks(spark, as_i
     assert per_task.sum() == 800 and per_task.max() <= 400
 
 
+def test_a_key_that_is_common_on_both_sides_is_joined_evenly(spark):
+    left = spark.range(0, 4500, 1, 1).selectExpr("if(id < 1500, 0, id) AS key", "id AS line")
+    right = spark.range(0, 3000, 1, 1).selectExpr("if(id < 1000, 0, id) AS key", "id AS file")
+    per_task = joins.tiled_join(left, right, ["key"]).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert per_task.sum() == 1500 * 1000 + 1500 and len(per_task) == 8 and per_task.max() < 2 * per_task.median()
+
+
+@pytest.mark.parametrize("by", [["key"], []])
+def test_sums_across_partitions_equal_a_window(lopsided, by):
+    before = F.sum("score").over(Window.partitionBy(*by).orderBy("id")) - F.col("score")
+    summed = ranking.with_sum_before(lopsided, by, ["id"], F.col("score"))
+    assert_same_rows(summed, lopsided.withColumn("before", before))
+
+
 def test_only_a_summary_that_proved_small_stays_in_memory(spark, as_if_huge):
     assert settle(spark.range(3)).isLocal()
     large = settle(spark.range(4))
