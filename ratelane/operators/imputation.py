@@ -1,6 +1,6 @@
 """Filling gaps in numeric columns, and comparing what the ways of doing so put into them."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -9,13 +9,13 @@ from pyspark.sql.types import DoubleType
 
 from ratelane.errors import CheckFailed
 from ratelane.functions.aggregates import sample_std, varies
-from ratelane.functions.logic import any_null
+from ratelane.functions.logic import any_null, any_of
 from ratelane.operators.chained import fill_by_chained_regressions
-from ratelane.operators.columns import column_values, columns_of_type, stack, stack_tagged
+from ratelane.operators.columns import column_values, columns_of_type, stack_tagged
 from ratelane.operators.distributions import histogram
 from ratelane.operators.joins import broadcast_if_small
 from ratelane.operators.neighbours import nearest_neighbours
-from ratelane.operators.quantiles import column_medians
+from ratelane.operators.quantiles import MEDIAN, column_medians, exact_quantiles
 from ratelane.operators.ranking import first_rows
 from ratelane.session import concurrently
 from ratelane.sources.scratch import checkpoint, settle, small_frame
@@ -39,19 +39,33 @@ def column_means(df: DataFrame, columns: Sequence[str]) -> Fills:
 
 def column_modes(df: DataFrame, columns: Sequence[str]) -> Fills:
     """The most frequent value of each column, the smallest on ties; None for a column without values."""
-    counts = column_values(df, columns).groupBy("column_name", "value").count()
-    commonest = first_rows(counts, ["column_name"], [F.desc("count"), "value"], 1)
-    found = {row.column_name: row.value for row in commonest.collect()}
-    return {name: found.get(name) for name in columns}
+    return _by_column(_commonest(_value_counts(df, columns)), columns)
 
 
 CONSTANTS = {"mean": column_means, "median": column_medians, "mode": column_modes}
 
 
 def constant_fills(df: DataFrame, columns: Sequence[str]) -> dict[str, Fills]:
-    """The means, medians and modes of the columns."""
-    found = concurrently(df.sparkSession, (partial(statistic, df, columns) for statistic in CONSTANTS.values()))
-    return dict(zip(CONSTANTS, found))
+    """The means, medians and modes of the columns, all from one scan that counts their values."""
+    counts = checkpoint(_value_counts(df, columns))
+    statistics = [
+        lambda: _by_column(counts.groupBy("column_name").agg(F.expr("sum(value * count) / sum(count) value")), columns),
+        lambda: _by_column(exact_quantiles(counts, ["column_name"], {"value": MEDIAN["median"]}, "count"), columns),
+        lambda: _by_column(_commonest(counts), columns),
+    ]
+    return dict(zip(CONSTANTS, concurrently(df.sparkSession, statistics)))
+
+
+def _value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return column_values(df, columns).groupBy("column_name", "value").count()
+
+
+def _commonest(counts: DataFrame) -> DataFrame:
+    return first_rows(counts, ["column_name"], [F.desc("count"), "value"], 1)
+
+
+def _by_column(values: DataFrame, columns: Sequence[str]) -> Fills:
+    return dict.fromkeys(columns) | dict(values.select("column_name", "value").collect())
 
 
 def or_else(name: str, fill: float | None) -> Column:
@@ -104,11 +118,12 @@ def neighbour_fills(
     donors = df if donors is None else donors
     scales = dict.fromkeys(columns_of_type(df, DoubleType), 1.0) if scales is None else scales
     totals = donors.agg(*map(F.avg, columns), sum(map(F.count, columns)))
-    patterns = df.where(any_null(columns)).groupBy(_lacking(scales)).count().orderBy(F.desc("count"))
-    (*means, n_donors), commonest = concurrently(df.sparkSession, [totals.first, partial(patterns.take, MOST_OUTAGES)])
+    gappy = df.where(any_null(columns)).select("load_id", *dict.fromkeys([*columns, *scales, *within]))
+    (*means, n_donors), gappy = concurrently(df.sparkSession, [totals.first, partial(checkpoint, gappy)])
+    commonest = gappy.groupBy(_lacking(scales)).count().orderBy(F.desc("count")).take(MOST_OUTAGES)
     outages = [lacking for lacking, rows in commonest if len(lacking) > 1 and rows > OUTAGE_SHARE * n_donors]
 
-    gaps, known = (stack(side) for side in zip(*_searches(df, donors, columns, list(scales), within, outages)))
+    gaps, known = _searches(gappy, donors, columns, list(scales), within, outages)
     keys = ["column_name", "outage", *within]
     found = nearest_neighbours(gaps, known, keys, scales, NEIGHBOURS, reach_share, n_donors)
     overall_means = [F.when(F.col("column_name") == name, mean) for name, mean in zip(columns, means)]
@@ -135,25 +150,25 @@ def _searches(
     axes: Sequence[str],
     within: Sequence[str],
     outages: Sequence[list[str]],
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The gaps and the donors of each search, with the axes that all its gaps lack hidden on both sides.
+) -> tuple[DataFrame, DataFrame]:
+    """The gaps and the donors of all searches, with the axes that all gaps of a search lack hidden on both sides.
 
     An index is of little use to a row that lacks the axes along which it is cut. So an outage, in which many
     rows lack the same several columns, gets searches of its own.
     """
+    searches = [(name, hidden) for name in columns for hidden in [*outages, [name]] if name in hidden]
+    labels = F.array(*(F.struct(F.lit(name).alias("name"), F.lit(gone).alias("hidden")) for name, gone in searches))
+    value = F.coalesce(*(F.when(F.col("name") == name, F.col(name)) for name in columns))
 
-    def side(rows: DataFrame, name: str, hidden: Sequence[str]) -> DataFrame:
-        shown = [f"double(NULL) AS {axis}" if axis in hidden else axis for axis in axes]
-        labels = [f"'{name}' AS column_name", f"'{' '.join(hidden)}' AS outage"]
-        return rows.selectExpr(*labels, "load_id AS id", f"{name} AS value", *within, *shown)
+    def side(rows: DataFrame, takes_part: Column) -> DataFrame:
+        searching = rows.select("*", F.inline(labels)).withColumn("value", value).where(takes_part)
+        shown = [f"if(array_contains(hidden, '{axis}'), NULL, {axis}) AS {axis}" for axis in axes]
+        keys = ["name AS column_name", "array_join(hidden, ' ') AS outage", *within]
+        return searching.selectExpr(*keys, "load_id AS id", "value", *shown)
 
-    for name in columns:
-        gaps, known = df.where(F.isnull(name)), donors.where(F.isnotnull(name))
-        for outage in (lacking for lacking in outages if name in lacking):
-            affected = _lacking(axes) == F.lit(outage)
-            yield side(gaps.where(affected), name, outage), side(known, name, outage)
-            gaps = gaps.where(~affected)
-        yield side(gaps, name, [name]), side(known, name, [name])
+    in_outage = any_of((_lacking(axes) == F.lit(outage)) & F.col("name").isin(outage) for outage in outages)
+    is_own_search = F.col("hidden") == F.when(in_outage, _lacking(axes)).otherwise(F.array("name"))
+    return side(df, F.isnull("value") & is_own_search), side(donors, F.isnotnull("value"))
 
 
 def apply_fills(df: DataFrame, fills: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -185,7 +200,10 @@ def filled_values(df: DataFrame, columns: Sequence[str], strategy: str) -> DataF
     """What a strategy puts into the gaps: one row per gap, with ``load_id``, ``column_name`` and ``filled_value``."""
     if strategy == "knn":
         return neighbour_fills(df, columns).drop("donor_ids")
-    filled = impute(mark_gaps(df, columns), columns, strategy)
+    return _marked_cells(impute(mark_gaps(df, columns), columns, strategy), columns)
+
+
+def _marked_cells(filled: DataFrame, columns: Sequence[str]) -> DataFrame:
     cells = ", ".join(f"'{name}', {name}, {name}_missing" for name in columns)
     listed = filled.where(" OR ".join(f"{name}_missing" for name in columns)).selectExpr(
         "load_id", f"stack({len(columns)}, {cells}) AS (column_name, filled_value, was_gap)"
@@ -194,9 +212,19 @@ def filled_values(df: DataFrame, columns: Sequence[str], strategy: str) -> DataF
 
 
 def fill_every_way(df: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame]:
-    """``filled_values`` for each strategy."""
-    found = concurrently(df.sparkSession, (partial(filled_values, df, columns, strategy) for strategy in STRATEGIES))
-    return dict(zip(STRATEGIES, found))
+    """``filled_values`` for each strategy. They learn from the whole table, but fill only a stored copy of its gaps."""
+    measures = columns_of_type(df, DoubleType)
+    gappy = checkpoint(mark_gaps(df.where(any_null(measures)).select("load_id", *measures), columns))
+    constants, by_neighbours, by_regressions = concurrently(
+        df.sparkSession,
+        [
+            lambda: constant_fills(df, columns),
+            lambda: neighbour_fills(gappy, columns, donors=df).drop("donor_ids"),
+            lambda: fill_by_chained_regressions(df, measures, columns, only=gappy).rows,
+        ],
+    )
+    by_constants = {strategy: _marked_cells(fill_with(gappy, fills), columns) for strategy, fills in constants.items()}
+    return by_constants | {"knn": by_neighbours, "iterative": _marked_cells(by_regressions, columns)}
 
 
 def compare_fills(fills: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:

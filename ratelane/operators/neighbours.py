@@ -1,14 +1,18 @@
-"""An exact nearest-neighbour join that shuffles the donors once and never compares every row with every other.
+"""An exact nearest-neighbour join that never compares every row with every other.
 
 A bounded sample of the donors divides space into regions of equal count, much as Spark picks the ranges of a sort.
 The same sample tells each seeker how far it must look at most, since its true neighbours are no farther than its
 neighbours in the sample. So a donor goes to its one region, a seeker to the few regions within that reach, and the
 best finds of a seeker's visits are its neighbours. The sample decides only how the work is shared, not the result.
+
+Where there are too many donors for one bounded sample to cut fine enough, each region is divided again in the same
+way, by tasks that get a sample of that region alone.
 """
 
 import math
 import sys
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +27,7 @@ from ratelane.operators.kd_tree import KdTree, nearest_finds, shortened_reach
 from ratelane.operators.ranking import first_rows
 from ratelane.sources.scratch import checkpoint, small_frame
 
-# A region aims at between these many donors. Where the sample is too thin to cut that fine, regions are split by id.
+# A region aims at between these many donors.
 REGION_DONORS = (1 << 11, 1 << 18)
 # The sample aims at between these many rows, at this many per region, and at no more than this share of the donors.
 SAMPLE_ROWS = (1 << 14, 1 << 21)
@@ -36,6 +40,8 @@ SEEKERS_AT_ONCE = 1 << 10
 # Donors whose pattern of gaps would fill less than this share of a region all go to one, numbered ``REST``.
 RARE_SHARE = 1 / 8
 REST = -1
+# A place is the number of a region, or of a region and then, in this many lower bits, of one of its parts.
+PLACE, PART_BITS = ["block", "place"], 24
 
 # This code travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -62,19 +68,19 @@ def nearest_neighbours(
     """
     points = _as_points(donors, within, scales, ["value"])
     search = _Search(np.array(list(scales.values())), count, reach_share)
-    regions, crowded = _draw_regions(points, n_donors or points.count(), search)
+    total, cores = max(n_donors or points.count(), 1), points.sparkSession.sparkContext.defaultParallelism
+    per_region = float(np.clip(total / (4 * cores), *REGION_DONORS))
+    regions, crowded = _draw_regions(points, total, per_region, search)
     if crowded:
         hot = F.broadcast(small_frame(donors.sparkSession, zip(crowded), "print long"))
         first_copies = first_rows(points.join(hot, "print", "left_semi"), ["block", "x"], ["id"], count).drop("place")
         points = points.join(hot, "print", "left_anti").unionByName(first_copies)
 
-    asking = _as_points(seekers, within, scales, within)
-    housed = points.mapInArrow(lambda batches: map(regions.house, batches), f"{points.schema.toDDL()}, place long")
-    visits = asking.mapInArrow(
-        lambda batches: (visit for batch in batches for visit in regions.visits(batch)),
-        f"{asking.schema.toDDL()}, reach double, place long",
-    )
-    visited = bounded_cogroup(checkpoint(visits), housed, ["block", "place"]).applyInArrow(
+    asking = _as_points(seekers, within, scales, within).withColumn("reach", F.lit(math.inf))
+    housed, visits = _placed(points, regions.house), checkpoint(_placed(asking, regions.visits))
+    if regions.too_coarse:
+        housed, visits = _subdivided(housed, visits, per_region, search)
+    visited = bounded_cogroup(visits, housed, PLACE).applyInArrow(
         lambda visitors, residents: _search_region(visitors, residents, within, search),
         f"{asking.select(*within, 'id').schema.toDDL()}, distance double, donor_id string, value double",
     )
@@ -95,7 +101,8 @@ def _as_points(df: DataFrame, within: Sequence[str], axes: Sequence[str], carrie
     x = ", ".join(f"coalesce(double({name}), double('NaN'))" for name in axes)
     comparable = df.dropna(subset=list(within)).dropna("all", subset=list(axes))
     points = comparable.selectExpr("id", *carried, f"concat({block}) AS block", f"array({x})::array<double> AS x")
-    return points.selectExpr("xxhash64(block, x) AS print", "*", "shiftrightunsigned(xxhash64(id), 1) AS lot")
+    lot = "shiftrightunsigned(xxhash64(id), 1) AS lot"
+    return points.selectExpr("xxhash64(block, x) AS print", "*", lot, "0L AS place")
 
 
 def _coordinates(points: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
@@ -143,41 +150,39 @@ class _Cut(NamedTuple):
 
 
 class _Regions:
-    """The division of space that a sample gives. A ``place`` is one of the ``shards`` of a region."""
+    """The division of space that a sample gives. It is ``too_coarse`` if its regions hold more than was asked for."""
 
     def __init__(self, sample: pa.Table, sampled_per_region: float, search: _Search):
-        self.search, self.shards, regions = search, 1, 0
+        self.search, self.too_coarse, regions = search, False, 0
         self.cuts: dict[str, dict[int, _Cut]] = {}
         for block, pattern, rows, tree in search.trees(sample):
             depth = min(tree.depth, math.ceil(math.log2(max(len(rows) / sampled_per_region, 1))))
             is_rare = len(rows) < RARE_SHARE * sampled_per_region
             self.cuts.setdefault(block, {})[pattern] = _Cut(tree, depth, REST if is_rare else regions)
-            self.shards = max(self.shards, math.ceil((len(rows) >> depth) / sampled_per_region))
+            self.too_coarse |= len(rows) >> depth > sampled_per_region
             regions += 1 << depth
 
-    def house(self, donors: pa.RecordBatch) -> pa.RecordBatch:
-        """Add to each donor the one place that it goes to."""
+    def house(self, donors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Give each donor the one place that it goes to."""
         x, lots = _coordinates(donors, len(self.search.scales)), donors["lot"].to_numpy()
         region = np.full(len(x), REST)
         for block, pattern, rows in _alike(donors, x):
             if cut := self.cuts.get(block, {}).get(pattern):
                 region[rows] = cut.first + cut.tree.node_of(x[rows], cut.depth, (lots[rows] >> 10) / 2**53)
-        return donors.append_column("place", pa.array(region * self.shards + lots % self.shards))
+        yield _moved(donors, region)
 
     def visits(self, seekers: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Copy each seeker, with its reach, to every place that may hold one of its neighbours."""
         x = _coordinates(seekers, len(self.search.scales))
         for block, _, alike in _alike(seekers, x):
             for rows in _slices(alike):
-                who, region, reach = self._destinations(self.cuts.get(block, {}).values(), x[rows])
-                travelling = seekers.take(rows[who]).append_column("reach", pa.array(reach))
-                for shard in range(self.shards):
-                    yield travelling.append_column("place", pa.array(region * self.shards + shard))
+                cuts, known_reach = self.cuts.get(block, {}).values(), seekers["reach"].to_numpy()[rows]
+                who, region, reach = self._destinations(cuts, x[rows], known_reach)
+                yield _moved(_replaced(seekers.take(rows[who]), "reach", reach), region)
 
-    def _destinations(self, cuts: Collection[_Cut], x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _destinations(self, cuts: Collection[_Cut], x: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, ...]:
         """Triples of a seeker, a region that it must visit, and how far it must look there."""
         _, count, reach_share = self.search
-        reach = np.full(len(x), np.inf)
         for cut in cuts:
             reach = shortened_reach(reach, cut.tree.nearest(x, count, reach, reach_share), count)
         destinations = [(np.arange(len(x)), np.full(len(x), REST))]
@@ -189,10 +194,41 @@ class _Regions:
         return who, region, np.where((reach_share == 1) | (region == REST), reach[who], np.inf)
 
 
-def _draw_regions(points: DataFrame, n_points: int, search: _Search) -> tuple[_Regions, list[int]]:
+def _replaced(rows: pa.RecordBatch, name: str, values: np.ndarray) -> pa.RecordBatch:
+    return rows.set_column(rows.schema.get_field_index(name), rows.schema.field(name), pa.array(values))
+
+
+def _moved(rows: pa.RecordBatch, region: np.ndarray) -> pa.RecordBatch:
+    return _replaced(rows, "place", (rows["place"].to_numpy() << PART_BITS) + region)
+
+
+def _placed(rows: DataFrame, route: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]) -> DataFrame:
+    return rows.mapInArrow(lambda batches: chain.from_iterable(map(route, batches)), rows.schema)
+
+
+def _subdivided(housed: DataFrame, visits: DataFrame, per_region: float, search: _Search) -> tuple[DataFrame, ...]:
+    """Move donors and visits on to the parts into which each region's own sample divides it."""
+    share = min(SAMPLE_ROWS_PER_REGION / per_region, 1.0)
+    # The old lots have settled ties between regions, so they are no longer spread evenly within one.
+    housed = checkpoint(housed.withColumn("lot", F.shiftrightunsigned(F.xxhash64("lot"), 1)))
+    sample = checkpoint(housed.sample(share, seed=1).select(*PLACE, "x", "print", "id"))
+
+    def refined(rows: DataFrame, route: Callable) -> DataFrame:
+        def within_region(group: pa.Table, drawn: pa.Table) -> pa.Table:
+            # Every task must divide a region alike, in whatever order its sample arrives.
+            parts = _Regions(drawn.sort_by("id"), per_region * share, search)
+            group = group.select(columns).combine_chunks()
+            moved = chain.from_iterable(route(parts, batch) for batch in group.to_batches())
+            return pa.Table.from_batches(moved, group.schema)
+
+        columns = rows.columns
+        return bounded_cogroup(rows, sample, PLACE).applyInArrow(within_region, rows.schema)
+
+    return refined(housed, _Regions.house), checkpoint(refined(visits, _Regions.visits))
+
+
+def _draw_regions(points: DataFrame, total: int, per_region: float, search: _Search) -> tuple[_Regions, list[int]]:
     """Sample the donors; return the regions, and the prints of the points that have very many copies."""
-    total, cores = max(n_points, 1), points.sparkSession.sparkContext.defaultParallelism
-    per_region = np.clip(total / (4 * cores), *REGION_DONORS)
     share = min(np.clip(SAMPLE_ROWS_PER_REGION * total / per_region, *SAMPLE_ROWS) / total, LARGEST_SAMPLE_SHARE)
     sample = points.sample(float(share), seed=0).select("block", "x", "print").toArrow()
     prints, copies = np.unique(sample["print"].to_numpy(), return_counts=True)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelane.functions.aggregates import varies
@@ -23,14 +23,17 @@ def with_fences(quartiles: DataFrame) -> DataFrame:
     return quartiles.withColumns({"iqr_lower": q1 - margin, "iqr_upper": q3 + margin})
 
 
-def _judged_cells(values: DataFrame, quartiles: DataFrame) -> DataFrame:
+def spread_aggregates() -> list[Column]:
+    """The mean and deviation of ``value``, named as ``with_verdicts`` expects them."""
+    value = F.col("value")
+    return [F.avg(value).alias("_mean"), F.when(varies(value), F.stddev_pop(value)).alias("_std")]
+
+
+def with_verdicts(values: DataFrame) -> DataFrame:
+    """Judge by both rules values that have been joined to their fences and ``spread_aggregates``."""
     value = F.col("value")
-    spread = values.groupBy("column_name").agg(
-        F.avg(value).alias("_mean"), F.when(varies(value), F.stddev_pop(value)).alias("_std")
-    )
-    limits = spread.join(F.broadcast(with_fences(quartiles)), "column_name")
     abs_z = F.try_divide(F.abs(value - F.col("_mean")), "_std")
-    return join_summary(values, limits, ["column_name"]).withColumns(
+    return values.withColumns(
         {
             "abs_z": abs_z,
             "iqr_outlier": is_outside(value, F.col("iqr_lower"), F.col("iqr_upper")),
@@ -39,6 +42,22 @@ def _judged_cells(values: DataFrame, quartiles: DataFrame) -> DataFrame:
     )
 
 
+def outlier_counts(by_fences: Column, by_deviation: Column) -> list[Column]:
+    """The number of outliers by each rule, and their percentage of ``n``."""
+    return [
+        by_fences.alias("iqr_outliers"),
+        percent(by_fences, F.col("n")).alias("iqr_pct"),
+        by_deviation.alias("z_outliers"),
+        percent(by_deviation, F.col("n")).alias("z_pct"),
+    ]
+
+
+def _judged_cells(values: DataFrame, quartiles: DataFrame) -> DataFrame:
+    spread = values.groupBy("column_name").agg(*spread_aggregates())
+    limits = spread.join(F.broadcast(with_fences(quartiles)), "column_name")
+    return with_verdicts(join_summary(values, limits, ["column_name"]))
+
+
 def outlier_cells(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     """Every value that is an outlier by either rule, with the key of its row."""
     judged = _judged_cells(column_values(df, columns, [key]), column_quartiles(df, columns))
@@ -49,13 +68,8 @@ def outlier_cells(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
 def outlier_summary(df: DataFrame, columns: Sequence[str], quartiles: DataFrame | None = None) -> DataFrame:
     """Per column: its fences, and how many of its known values each rule takes for outliers."""
     judged = _judged_cells(column_values(df, columns), quartiles or column_quartiles(df, columns))
-    by_fences, by_deviation = F.count_if("iqr_outlier"), F.count_if("z_outlier")
-    summary = judged.groupBy("column_name", "n", "iqr_lower", "iqr_upper").agg(
-        by_fences.alias("iqr_outliers"),
-        percent(by_fences, F.col("n")).alias("iqr_pct"),
-        by_deviation.alias("z_outliers"),
-        percent(by_deviation, F.col("n")).alias("z_pct"),
-    )
+    counts = outlier_counts(F.count_if("iqr_outlier"), F.count_if("z_outlier"))
+    summary = judged.groupBy("column_name", "n", "iqr_lower", "iqr_upper").agg(*counts)
     return for_every_column(summary, columns, counts=["n", "iqr_outliers", "z_outliers"])
 
 

@@ -12,7 +12,7 @@ from ratelane.plans.estimates import approx_impute_neighbours
 from ratelane.plans.imputation import impute_chained, strategy_densities
 from ratelane.schemas import GAPPY_MEASURES, LOAD_MEASURES
 from ratelane.sources.tables import read_table
-from tests.support import frame, load, published_csv, read_pandas, write_table
+from tests.support import fail_on_call, frame, load, published_csv, read_pandas, write_table
 
 
 def distances(points, seeker, scales=1):
@@ -62,7 +62,7 @@ def crowded_dir(tmp_path_factory):
     return write_table(tmp_path_factory.mktemp("crowded"), "loads", rows)
 
 
-@pytest.mark.parametrize("region_donors", [400, 60], ids=["whole regions", "regions split by id"])
+@pytest.mark.parametrize("region_donors", [400, 60], ids=["whole regions", "regions divided again"])
 def test_the_join_over_many_regions_is_exact(spark, crowded_dir, as_if_huge, monkeypatch, region_donors):
     monkeypatch.setattr(neighbours, "REGION_DONORS", (region_donors, region_donors))
     fills = imputation.neighbour_fills(read_table(spark, crowded_dir, "loads"), GAPPY_MEASURES).collect()
@@ -70,6 +70,24 @@ def test_the_join_over_many_regions_is_exact(spark, crowded_dir, as_if_huge, mon
     assert {(row.load_id, row.column_name): row.donor_ids for row in fills} == expected
 
 
+def test_a_seeker_visits_few_places_however_many_donors_outgrow_the_sample(spark, monkeypatch):
+    limits = {"REGION_DONORS": (256, 256), "SAMPLE_ROWS": (160, 160), "SAMPLE_ROWS_PER_REGION": 128}
+    for name, limit in limits.items():
+        monkeypatch.setattr(neighbours, name, limit)
+    meetings = []
+    fail_on_call(monkeypatch, neighbours, "bounded_cogroup", when=lambda *sides: meetings.append(sides))
+
+    def visits_and_largest_place(n_donors):
+        points = spark.range(n_donors).selectExpr("string(id)", "hash(id) AS x", "hash(-id, 1) AS y", "1D AS value")
+        found = neighbours.nearest_neighbours(points.where("id < 300"), points, [], {"x": 1.0, "y": 1.0}, 5)
+        assert found.where("donor_ids[0] = id").count() == 300
+        visits, housed, place = meetings[-1]
+        return visits.count() / 300, housed.groupBy(place).count().groupBy().max("count").first()[0]
+
+    (few, _), (many, largest) = map(visits_and_largest_place, [3000, 30_000])
+    assert many < 1.3 * few and largest < 2 * 256
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "crowded_dir"])
 def test_the_approximate_search_finds_nearly_all_true_neighbours(spark, request, monkeypatch, tables):
     monkeypatch.setattr(neighbours, "REGION_DONORS", (300, 300))

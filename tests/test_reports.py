@@ -8,9 +8,10 @@ import pytest
 from ratelane import cli
 from ratelane.errors import InputError
 from ratelane.jobs.comparison import compare_models
+from ratelane.jobs.profiling import explore_loads
 from ratelane.jobs.validation import validate_submissions
 from ratelane.operators import profiles
-from ratelane.plans import audits_sql, profiling
+from ratelane.plans import audits_sql, profiling, profiling_sql
 from tests.support import load, physical_plan, published_csv, published_folder, read_pandas, run_sql, write_table
 
 
@@ -96,6 +97,19 @@ def test_a_job_run_from_the_command_line_publishes_its_reports(spark, tmp_path,
     }
 
 
+def test_charts_drawn_together_equal_those_drawn_alone(spark, awkward_dir, tmp_path):
+    explore_loads(spark, awkward_dir, str(tmp_path))
+    alone = {
+        "box_stats": profiling_sql.NUMERIC_BOX_STATS,
+        "histograms": profiling_sql.NUMERIC_HISTOGRAMS,
+        "rate_histograms": profiling_sql.RATE_HISTOGRAMS,
+    }
+    for report, sql in alone.items():
+        tables = published_csv(tmp_path, report), run_sql(awkward_dir, sql).to_pandas()
+        in_order = (table.sort_values(list(table)[:2], ignore_index=True) for table in tables)
+        pd.testing.assert_frame_equal(*in_order, check_dtype=False)
+
+
 def test_an_analysis_run_from_the_command_line_is_stored_as_a_table(spark, awkward_dir, tmp_path):
     assert cli.main(["profile_by_type", "--input", awkward_dir, "--output", str(tmp_path), "--tables", "loads"]) == 0
     assert spark.read.parquet(str(published_folder(tmp_path, "profile_by_type"))).count() == 13
