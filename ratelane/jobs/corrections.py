@@ -18,18 +18,21 @@ def merge_load_updates(spark: SparkSession, input_dir: str, output_dir: str | No
     """Upsert the feed into the stored table of priced loads, which starts out as ``loads``, and return that table.
 
     ``action`` tells whether a row was ``kept``, ``updated`` or ``inserted`` since the start. Invalid messages
-    are quarantined with a reason.
+    are quarantined with a reason. The table is stored by month, and a later run rewrites only the months it changes.
     """
     loads, feed = require_tables(spark, input_dir, "loads", "load_updates")
     outputs = Outputs(spark, output_dir)
-    stored = outputs.stored_table("merged_loads")
-    if stored is None:
-        stored = updates.as_unversioned(loads).withColumn("action", F.lit("kept"))
+    table = PartitionedTable(spark, outputs.path("merged_loads"), "load_month")
 
     def merge() -> DataFrame:
+        initial = _with_month(updates.as_unversioned(loads).withColumn("action", F.lit("kept")))
+        changes = updates.changes(table.read() if table.exists else initial, feed, ["action", "load_month"])
         action = F.when(F.col("old_action").isin("kept", "updated"), "updated").otherwise("inserted")
-        changed = checkpoint(updates.changes(stored, feed, ["action"]).withColumn("action", action))
-        return outputs.table("merged_loads", updates.replace_rows(stored, changed))
+        changed = checkpoint(_with_month(changes).withColumn("action", action))
+        months = _touched_months(changed) if table.exists else []
+        rows = updates.replace_rows(table.read(months) if table.exists else initial, changed)
+        table.replace(months, rows.hint("rebalance", "load_month"), progress=None)
+        return table.read()
 
     merged, _ = concurrently(spark, [merge, lambda: outputs.table("invalid_updates", updates.invalid(feed))])
     return merged.select(*LOADS.names, "action", "update_id")
@@ -63,13 +66,21 @@ def refresh_monthly_features(spark: SparkSession, input_dir: str, output_dir: st
     )
 
 
+def _with_month(loads: DataFrame) -> DataFrame:
+    return loads.withColumn("load_month", year_month(F.col("date")))
+
+
 def _monthly_rows(loads: DataFrame) -> DataFrame:
     """Loads with their features and month, laid out so that a small month is one file and a large one many."""
-    return with_row_features(loads.withColumn("load_month", year_month(F.col("date"))).hint("rebalance", "load_month"))
+    return with_row_features(_with_month(loads).hint("rebalance", "load_month"))
+
+
+def _touched_months(changed: DataFrame) -> list[str]:
+    touched = changed.select(F.explode(F.array("load_month", "old_load_month"))).dropna().distinct()
+    return [month for (month,) in touched.collect()]
 
 
 def _apply_messages(table: PartitionedTable, messages: DataFrame, progress: dict[str, int]) -> None:
     changed = checkpoint(_monthly_rows(updates.changes(table.read(), messages, ["load_month"])))
-    touched = changed.select(F.explode(F.array("load_month", "old_load_month"))).dropna().distinct()
-    months = [month for (month,) in touched.collect()]
+    months = _touched_months(changed)
     table.replace(months, updates.replace_rows(table.read(months), changed), progress)

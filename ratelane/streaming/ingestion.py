@@ -10,32 +10,38 @@ from ratelane.schemas import LOADS
 from ratelane.session import concurrently
 from ratelane.sources.scratch import checkpoint
 from ratelane.streaming.runs import StreamRun
-from ratelane.streaming.tables import summed_by
+from ratelane.streaming.tables import StreamTable, part_of, parts_in, summed_by
+
+REJECTS, WAITING = "streamed_rejects", "awaiting_header"
+# Files whose ids differ only in this many low bits are stored together.
+NEARBY_FILE_BITS = 8
 
 
 def stream_ingest_load_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse CSV lines into the typed table or the quarantine as they arrive; return the account of every file.
 
-    Lines that come before the first line of their file wait in ``awaiting_header`` and count as rejected
-    until it comes, which may be never.
+    Lines that come before the first line of their file count as rejected until it comes, which may be never;
+    ``read_quarantine`` lists them with the others. They are read again only when a header arrives in their part.
     """
     run = StreamRun("ingest_load_files", spark, input_dir, output_dir)
-    headers, waiting = run.table("headers"), run.table("awaiting_header")
-    loads, quarantine = run.table("streamed_loads"), run.table("streamed_rejects")
+    part = part_of(F.shiftright("file_id", NEARBY_FILE_BITS))
+    headers, waiting = run.table("headers", part=part), run.table(WAITING, part=part)
+    loads, quarantine = run.table("streamed_loads"), run.table(REJECTS)
     accounts = run.table("file_accounts", summed_by("file_id"))
 
     def take(batch: DataFrame, batch_id: int) -> None:
         lines = checkpoint(batch)
         headers.add(ingest.header_verdicts(lines), batch_id)
-        undecided = stack([ingest.data_lines(lines), *waiting.read_before(batch_id)]).drop("reason")
-        judged = checkpoint(ingest.judge_by_headers(undecided, headers.read()))
+        headed = parts_in(lines.where("line_no = 1"), part)
+        undecided = stack([ingest.data_lines(lines), *waiting.read_before(batch_id, headed)]).drop("reason")
+        judged = checkpoint(ingest.judge_by_headers(undecided, headers.read(parts_in(lines, part))))
         decided, accepted = F.isnotnull("header_ok"), ingest.accepted(judged)
         concurrently(
             spark,
             [
                 lambda: loads.add(accepted, batch_id),
                 lambda: quarantine.add(ingest.rejected(judged.where(decided)), batch_id),
-                lambda: waiting.replace(ingest.rejected(judged.where(~decided)), batch_id),
+                lambda: waiting.replace(ingest.rejected(judged.where(~decided)), batch_id, headed),
                 lambda: accounts.add(_tally(lines, accepted), batch_id),
             ],
         )
@@ -51,6 +57,11 @@ def stream_ingest_load_files(spark: SparkSession, input_dir: str, output_dir: st
     )
 
 
+def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Every line that ``stream_ingest_load_files`` counts as rejected at present, with the reason."""
+    return stack(StreamTable(spark, f"{output_dir}/{name}").read() for name in (REJECTS, WAITING))
+
+
 def _tally(new_lines: DataFrame, accepted: DataFrame) -> DataFrame:
     marks = {"n_lines": F.lit(1), "n_headers": flag(ingest.is_right_header()), "n_skipped": flag(ingest.is_blank())}
     marked = stack([new_lines.withColumns(marks), accepted.selectExpr("file_id", "1 AS n_accepted")])

@@ -19,7 +19,10 @@ from ratelane.session import concurrently
 from ratelane.sources.scratch import checkpoint
 from ratelane.sources.tables import read_table
 from ratelane.streaming.runs import StreamRun
-from ratelane.streaming.tables import latest_by, summed_by
+from ratelane.streaming.tables import latest_by, part_of, parts_in, summed_by
+
+# Ids are given out in booking order, so loads whose ids differ only in this many last digits are stored together.
+NEARBY_ID_DIGITS = 5
 
 
 def stream_daily_rates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -92,23 +95,28 @@ def stream_quote_errors(spark: SparkSession, input_dir: str, output_dir: str | N
 
     Either side may come first by any delay. A join of the streams would hold both in its state for ever, and all
     quotes of one load in one task. So rates go to a table, and only the quotes that still lack one are kept.
+    A batch reads only the stored rates near its quotes' ids, and only the waiting quotes near its loads' ids.
     """
     run = StreamRun("quote_errors", spark, input_dir, output_dir)
-    rates, waiting = run.table("posted_rates"), run.table("awaiting_load")
+    part = part_of(F.left("load_id", F.length("load_id") - NEARBY_ID_DIGITS))
+    rates, waiting = run.table("posted_rates", part=part), run.table("awaiting_load", part=part)
     sums = run.table("quote_error_sums", summed_by("pricer", "date"))
     errors = run.table("quote_errors")
 
     def take(batch: DataFrame, batch_id: int) -> None:
         arrived = checkpoint(batch)
-        rates.add(arrived.where("side = 'load'").select("load_id", "date", "posted_rate"), batch_id)
+        new_rates = arrived.where("side = 'load'").select("load_id", "date", "posted_rate")
         new_quotes = arrived.where("side = 'quote'").select("load_id", "pricer", "quoted_rate")
-        quotes = stack([new_quotes, *waiting.read_before(batch_id)])
-        quoted_loads = rates.read().join(quotes.select("load_id").distinct(), "load_id")
+        rates.add(new_rates, batch_id)
+        supplied = parts_in(new_rates, part)
+        quotes = stack([new_quotes, *waiting.read_before(batch_id, supplied)])
+        quoted_loads = rates.read(parts_in(quotes, part)).join(quotes.select("load_id").distinct(), "load_id")
         matched = checkpoint(salted_join(quotes, quoted_loads, ["load_id"], "left"))
+        unmatched = matched.where("posted_rate IS NULL").select(*quotes.columns)
         concurrently(
             spark,
             [
-                lambda: waiting.replace(matched.where("posted_rate IS NULL").select(*quotes.columns), batch_id),
+                lambda: waiting.replace(unmatched, batch_id, supplied),
                 lambda: sums.add(_error_sums(matched.where("posted_rate IS NOT NULL")), batch_id),
             ],
         )

@@ -1,6 +1,6 @@
 """What every streaming job sets up: its sources, its stored tables and its checkpoints."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from ratelane.session import task_count
@@ -29,9 +29,9 @@ class StreamRun:
         """An input table as a stream, read with its declared schema."""
         return stream_table(self.spark, self.input_dir, name, FILES_PER_BATCH)
 
-    def table(self, name: str, combine: Combine | None = None) -> StreamTable:
+    def table(self, name: str, combine: Combine | None = None, part: Column | None = None) -> StreamTable:
         """A table among the job's outputs."""
-        return StreamTable(self.spark, self.outputs.path(name), combine)
+        return StreamTable(self.spark, self.outputs.path(name), combine, part)
 
     def drain(self, writer: DataStreamWriter) -> None:
         """Run the job's stream until it has worked through everything that has arrived."""

@@ -25,6 +25,15 @@ def test_merging_in_parts_and_again_equals_merging_once(spark, awkward_dir, tmp_
     assert_same_rows(merged, run_sql(awkward_dir, MERGE_LOAD_UPDATES))
 
 
+def test_a_later_merge_rewrites_only_the_months_that_it_changes(spark, tmp_path):
+    folder = write_table(tmp_path / "in", "loads", [load("stays"), load("changes", date=date(2025, 2, 1))])
+    for number in 1, 2:
+        write_table(folder, "load_updates", [message(number, 3, "changes", date=date(2025, 2, 2))], f"feed-{number}")
+        corrections.merge_load_updates(spark, folder, str(tmp_path))
+    folders = PartitionedTable(spark, str(tmp_path / "merged_loads"), "load_month").folders
+    assert {month: int(name[1:10]) for month, name in folders.items()} == {"2025-01": 1, "2025-02": 2}
+
+
 def test_invalid_messages_are_quarantined_once_with_a_reason(spark, tmp_path):
     feed = [message(1, 1, None), message(2, 1, "a", date=None), message(3, 1, "a", posted_rate=float("nan"))]
     folder = write_table(write_table(tmp_path / "in", "loads", [load("a")]), "load_updates", feed * 2)
