@@ -16,9 +16,13 @@ from ratelane.sources.outputs import Outputs
 # Parameters that some commands have beyond their input and output folders.
 OPTIONS = {
     "model_dir": {"help": "the output folder of fit_final_model; without it a model is fitted first"},
-    "exhaustive": {"action": "store_true", "help": "score every grid point instead of climbing the grid"},
-    "rate_file": {"required": True, "help": "the CSV file with a rate for every line of the forms"},
+    "rate_file": {"required": True, "help": "the CSV file with a rate for every line of the form"},
     "curve_file": {"required": True, "help": "the CSV file with a rate for each December day of the scenario"},
+    "batch_id": {"required": True, "type": int, "help": "the form that the rate file must cover"},
+    "scenario_id": {"required": True, "type": int, "help": "the scenario that the curve must show"},
+    "deliveries": {"help": "a CSV file of priced loads, or a folder of them"},
+    "forms": {"help": "a blank form as a CSV file, or a folder of them"},
+    "what_if": {"help": "a CSV file of what-if rows, or a folder of them"},
     "tables": {"nargs": "+", "required": True, "help": "the names of the tables to profile"},
 }
 

@@ -1,64 +1,89 @@
-"""Working with single CSV files, as a pricing desk exchanges them."""
+"""Working with plain CSV files, as a pricing desk exchanges them: whole in a table, or at paths."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelane.errors import CheckFailed, InputError
-from ratelane.operators import submissions
-from ratelane.schemas import RATE_FILE, SCENARIO_FILE
-from ratelane.sources import files, plain_files
-from ratelane.sources.csv_files import DELIVERED_OPTIONS, labelled_failures, locate_csv, verify_readable
-from ratelane.sources.scratch import settle, small_frame
-from ratelane.sources.tables import read_table, require_tables
+from ratelane.errors import CheckFailed
+from ratelane.jobs.validation import publish_verdicts
+from ratelane.operators.columns import stack_tagged
+from ratelane.operators.plain_files import DELIVERY, FORM, IMPORTED, SIDES, WHAT_IF, judge_incoming, judge_pairs
+from ratelane.schemas import TABLES
+from ratelane.session import concurrently, over_all_cores
+from ratelane.sources.outputs import Outputs
+from ratelane.sources.plain_files import read_lines, split_into_lines
+from ratelane.sources.scratch import checkpoint, small_frame
+from ratelane.sources.tables import require_tables
 
-# The folder of plain files behind each table, and how it is read.
-IMPORTS = {
-    "load_lines": ("deliveries", plain_files.read_lines),
-    "rate_template": ("forms", plain_files.read_forms),
-    "scenarios": ("what_if", plain_files.read_scenarios),
-}
+# The input table that each kind of file becomes.
+TARGETS = {DELIVERY: "load_lines", FORM: "rate_template", WHAT_IF: "scenarios"}
 
 
-def import_plain_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Turn the CSV files in ``deliveries``, ``forms`` and ``what_if`` into input tables; return their sizes.
+def import_plain_files(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    deliveries: str | None = None,
+    forms: str | None = None,
+    what_if: str | None = None,
+) -> DataFrame:
+    """Turn deliveries, blank forms and what-if files into input tables; return every line with what became of it.
 
-    A table that the output folder already holds is never replaced.
+    The files are those at the given paths, or else the rows of ``plain_files``. Each form becomes a batch and each
+    what-if file a scenario. Lines that can't be imported go to ``unimported_lines`` with a reason. All four tables are
+    replaced whole, so running again adds no row twice.
     """
-    imported = []
-    for table, (folder, read) in IMPORTS.items():
-        if not files.exists(spark, f"{input_dir}/{folder}"):
-            continue
-        if files.exists(spark, f"{output_dir}/{table}.parquet"):
-            raise InputError(f"{output_dir} already holds {table}")
-        with labelled_failures(folder):
-            read(spark, f"{input_dir}/{folder}").write.parquet(f"{output_dir}/{table}.parquet")
-        imported.append((table, read_table(spark, output_dir, table).count()))
-    return small_frame(spark, imported, "table string, row_count long")
+    paths = {kind: path for kind, path in zip(TARGETS, (deliveries, forms, what_if)) if path}
+    if paths:
+        by_kind = {kind: read_lines(spark, path, f"the {kind} input") for kind, path in paths.items()}
+        lines = stack_tagged(by_kind, "kind")
+    else:
+        lines = split_into_lines(over_all_cores(*require_tables(spark, input_dir, "plain_files")), "content")
+    judged = checkpoint(judge_incoming(lines.select("file_id", "kind", "line_no", "line")))
 
+    keys = {"batch_id": F.col("file_id"), "scenario_id": F.col("file_id"), "predicted_rate": F.lit(None).cast("double")}
+    imported = judged.where(F.col("status") == IMPORTED).withColumns(keys)
+    tables = {name: imported.where(F.col("kind") == kind).select(TABLES[name].names) for kind, name in TARGETS.items()}
+    tables["unimported_lines"] = judged.where("reason IS NOT NULL").select("file_id", "line_no", "line", "reason")
+    outputs = Outputs(spark, output_dir)
+    concurrently(spark, (partial(outputs.table, name, rows) for name, rows in tables.items()))
+    return judged.drop("reason")
 
-def validate_files(spark: SparkSession, input_dir: str, rate_file: str, curve_file: str) -> DataFrame:
-    """Check one pair of prediction files against all forms and the first scenario; fail at the first fault."""
-    template, scenarios = require_tables(spark, input_dir, "rate_template", "scenarios")
-    rate_header, rates = _as_handed_in(spark, rate_file, RATE_FILE.names, "the rate file")
-    day_header, days = _as_handed_in(spark, curve_file, SCENARIO_FILE.names, "the price curve")
-    described = {"submission_id": 0, "batch_id": 0, "rate_header": rate_header, "day_header": day_header}
-    lane = scenarios.orderBy("scenario_id").limit(1).drop("date", "predicted_rate")
-    submission = lane.withColumns({name: F.lit(value) for name, value in described.items()})
 
-    judged = settle(submissions.verdicts(submission, rates, days, template.withColumn("batch_id", F.lit(0))))
-    if judged.isEmpty():
-        raise InputError("scenarios is empty, so there is nothing to check the price curve against")
+def validate_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Return the verdict on each pair of ``prediction_files``: the first check that fails, or ``accepted``.
+
+    A message per refusal and the price curves of the accepted pairs are published.
+    """
+    files, template, scenarios = require_tables(spark, input_dir, "prediction_files", "rate_template", "scenarios")
+    files = files.withColumnRenamed("pair_id", "submission_id")
+    present = (F.isnotnull(f"{side}_text").alias(f"has_{side}") for side in SIDES)
+    pairs = files.select("submission_id", "batch_id", "scenario_id", *present)
+    texts = files.unpivot("submission_id", [F.col(f"{side}_text").alias(side) for side in SIDES], "side", "text")
+    lines = split_into_lines(over_all_cores(texts), "text")
+    judged = publish_verdicts(Outputs(spark, output_dir), *judge_pairs(pairs, lines, template, scenarios), "pair_id")
+    return judged.drop("message")
+
+
+def validate_file_pair(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    rate_file: str,
+    curve_file: str,
+    batch_id: int,
+    scenario_id: int,
+) -> DataFrame:
+    """Check two CSV files as ``validate_files`` does, against one form and one scenario; fail if they are refused."""
+    template, scenarios = require_tables(spark, input_dir, "rate_template", "scenarios")
+    sides = {"rates": read_lines(spark, rate_file, "the rate file"), "days": read_lines(spark, curve_file, "the curve")}
+    lines = stack_tagged(sides, "side").withColumn("submission_id", F.lit(0).cast("long"))
+    schema = "submission_id long, batch_id long, scenario_id long, has_rates boolean, has_days boolean"
+    pair = small_frame(spark, [(0, batch_id, scenario_id, True, True)], schema)
+    wanted = template.where(F.col("batch_id") == batch_id), scenarios.where(F.col("scenario_id") == scenario_id)
+    judged = publish_verdicts(Outputs(spark, output_dir), *judge_pairs(pair, lines, *wanted), "pair_id")
     if message := judged.first().message:
         raise CheckFailed(message)
     return judged.select("verdict", "rate_rows", "day_rows")
-
-
-def _as_handed_in(spark: SparkSession, path: str, expected: list[str], label: str) -> tuple[list[str], DataFrame]:
-    """A file's header, and its rows as unparsed text in the expected columns."""
-    location = locate_csv(spark, path)
-    if location is None:
-        raise InputError(f"{label} is missing: nothing at {path}")
-    with labelled_failures(label):
-        rows = verify_readable(spark.read.options(**DELIVERED_OPTIONS).csv(location), label)
-    columns = [name if name in rows.columns else f"string(NULL) AS {name}" for name in expected]
-    return rows.columns, rows.selectExpr("0 AS submission_id", *columns)

@@ -16,17 +16,23 @@ def validate_submissions(spark: SparkSession, input_dir: str, output_dir: str |
     handed_in, rates, days, template = require_tables(
         spark, input_dir, "submissions", "submission_rates", "submission_days", "rate_template"
     )
-    judged = checkpoint(submissions.verdicts(handed_in, rates, days, template))
-    is_accepted = F.col("verdict") == submissions.ACCEPTED
-    outputs = Outputs(spark, output_dir)
+    verdicts = submissions.verdicts(handed_in, rates, days, template)
+    judged = publish_verdicts(Outputs(spark, output_dir), verdicts, days, "submission_id")
+    return judged.select("submission_id", "verdict")
+
+
+def publish_verdicts(outputs: Outputs, verdicts: DataFrame, days: DataFrame, id_name: str) -> DataFrame:
+    """Publish the refusals, the accepted price curves and the totals; return the verdicts, their id renamed."""
+    verdicts = checkpoint(verdicts)
+    judged, is_accepted = verdicts.withColumnRenamed("submission_id", id_name), F.col("verdict") == submissions.ACCEPTED
 
     def publish_refusals() -> None:
-        outputs.report("refusals", judged.where(~is_accepted).select("submission_id", "verdict", "message"))
+        outputs.report("refusals", judged.where(~is_accepted).select(id_name, "verdict", "message"))
 
     def publish_curves() -> None:
-        curves = submissions.accepted_curves(judged, days).select("submission_id", *SCENARIO_FILE.names)
-        in_order = curves.repartition("submission_id").sortWithinPartitions("submission_id", "date")
-        outputs.csv("accepted_curves", in_order)
+        curves = submissions.accepted_curves(verdicts, days).withColumnRenamed("submission_id", id_name)
+        in_order = curves.repartition(id_name).sortWithinPartitions(id_name, "date")
+        outputs.csv("accepted_curves", in_order.select(id_name, *SCENARIO_FILE.names))
 
     def publish_totals() -> None:
         totals = judged.agg(
@@ -37,5 +43,5 @@ def validate_submissions(spark: SparkSession, input_dir: str, output_dir: str |
         )
         outputs.note("validated", **totals.first().asDict())
 
-    concurrently(spark, [publish_refusals, publish_curves, publish_totals])
-    return judged.select("submission_id", "verdict")
+    concurrently(outputs.spark, [publish_refusals, publish_curves, publish_totals])
+    return judged

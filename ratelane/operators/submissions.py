@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ratelane.functions.logic import first_that_applies, flag
 from ratelane.functions.numbers import is_close
 from ratelane.functions.text import parse_day, parse_number
-from ratelane.operators.joins import join_summary, salted_join
+from ratelane.operators.joins import join_summary, salted_join, tiled_join
 from ratelane.schemas import RATE_FILE, SCENARIO_FILE
 from ratelane.sources.scratch import settle
 
@@ -52,6 +52,9 @@ DAY_CHECKS = {
     "day_rate_not_positive": "the price curve has rates of zero or less",
 }
 ACCEPTED = "accepted"
+# The columns of a price curve that must show given values.
+GIVEN_TEXTS, GIVEN_NUMBERS = ["pickup", "delivery", "equipment"], ["distance", "weight"]
+AS_REQUIRED = [f"{name} AS required_{name}" for name in GIVEN_TEXTS + GIVEN_NUMBERS]
 
 
 def _header_checks(file: str, header: str, expected: list[str]) -> dict[str, Column]:
@@ -107,15 +110,17 @@ def rate_violations(submissions: DataFrame, rates: DataFrame, template: DataFram
 
 def day_violations(submissions: DataFrame, days: DataFrame) -> DataFrame:
     """Per submission: a count for each of ``DAY_CHECKS``, and ``day_rows``."""
-    texts, numbers = ["pickup", "delivery", "equipment"], ["distance", "weight"]
-    typed = days.withColumns({name: parse_number(F.col(name)) for name in [*numbers, "predicted_rate"]})
-    required = submissions.selectExpr("submission_id", *(f"{name} AS required_{name}" for name in texts + numbers))
-    compared = join_summary(typed, required, ["submission_id"])
+    required = submissions.selectExpr("submission_id", *AS_REQUIRED)
+    return compare_days(submissions, join_summary(days, required, ["submission_id"]))
 
+
+def compare_days(submissions: DataFrame, days: DataFrame) -> DataFrame:
+    """``day_violations`` for rows that carry the columns of ``AS_REQUIRED``. A null there matches nothing."""
+    compared = days.withColumns({name: parse_number(F.col(name)) for name in [*GIVEN_NUMBERS, "predicted_rate"]})
     faults = {"bad_day_rate": F.isnull("predicted_rate"), "day_rate_not_positive": F.col("predicted_rate") <= 0}
-    for name in texts:
-        faults[f"wrong_{name}"] = ~F.col(name).eqNullSafe(F.col(f"required_{name}"))
-    for name in numbers:
+    for name in GIVEN_TEXTS:
+        faults[f"wrong_{name}"] = F.expr(f"({name} = required_{name}) IS NOT TRUE")
+    for name in GIVEN_NUMBERS:
         faults[f"bad_{name}"] = F.isnull(name)
         faults[f"wrong_{name}"] = F.isnotnull(name) & ~is_close(F.col(name), F.col(f"required_{name}"))
     per_day = compared.groupBy("submission_id", parse_day(F.col("date")).alias("day")).agg(
@@ -147,15 +152,20 @@ def check_list(violations: DataFrame, checks: dict[str, str]) -> DataFrame:
 
 
 def verdicts(submissions: DataFrame, rates: DataFrame, days: DataFrame, template: DataFrame) -> DataFrame:
-    """Per submission: the first check that fails or ``accepted``, a ``message`` if refused, and its row counts."""
-    checks = RATE_CHECKS | DAY_CHECKS
+    """``first_failures`` of both files of each submission."""
     violations = rate_violations(submissions, rates, template).join(day_violations(submissions, days), "submission_id")
+    return first_failures(violations, RATE_CHECKS | DAY_CHECKS)
+
+
+def first_failures(violations: DataFrame, checks: dict[str, str]) -> DataFrame:
+    """Per submission: the first check that fails or ``accepted``, a ``message`` if refused, and its counts."""
     verdict = F.coalesce(first_that_applies({name: F.col(name) > 0 for name in checks}), F.lit(ACCEPTED))
     explanation = F.map_from_arrays(F.lit(list(checks)), F.lit(list(checks.values())))[F.col("verdict")]
     id_counts = F.format_string(": %d missing, %d extra", "missing_ids", "extra_ids")
-    message = F.concat(explanation, F.when(F.col("verdict") == "id_mismatch", id_counts).otherwise(""))
-    judged = violations.withColumn("verdict", verdict)
-    return judged.select("submission_id", "verdict", message.alias("message"), "rate_rows", "day_rows")
+    ids_differ = F.col("verdict") == "id_mismatch"
+    message = F.concat(explanation, F.when(ids_differ, id_counts).otherwise("")).alias("message")
+    counts = ["rate_rows", "day_rows", *(F.when(ids_differ, F.col(n)).alias(n) for n in ("missing_ids", "extra_ids"))]
+    return violations.withColumn("verdict", verdict).select("submission_id", "verdict", message, *counts)
 
 
 def accepted_curves(judged: DataFrame, days: DataFrame) -> DataFrame:
@@ -197,7 +207,7 @@ def id_differences(submissions: DataFrame, rates: DataFrame, template: DataFrame
     handed_in = settle(submissions.where("rate_header IS NOT NULL").select("submission_id", "batch_id"))
     counted = rates.where("load_id IS NOT NULL").groupBy("submission_id", "load_id").agg(F.count("*").alias("n"))
     found = join_summary(counted, handed_in, ["submission_id"], "left_semi")
-    return _differences(join_summary(template, handed_in, ["batch_id"]), found, "load_id")
+    return _differences(tiled_join(template.select("batch_id", "load_id"), handed_in, ["batch_id"]), found, "load_id")
 
 
 def calendar_differences(submissions: DataFrame, days: DataFrame) -> DataFrame:

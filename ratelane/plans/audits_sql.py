@@ -5,11 +5,17 @@ from ratelane.operators.submissions import DAY_CHECKS, RATE_CHECKS
 from ratelane.plans.shared_sql import cells, day, finite, number
 
 _FIELD = '("([^"]|"")*"|[^",]*)'
+
+
+def csv_fields(text: str) -> str:
+    """The unquoted fields of a line, or null if it is ill-formed."""
+    return f"""CASE WHEN regexp_full_match({text}, '{_FIELD}(,{_FIELD})*') THEN [
+        if(field[1] = '"', replace(field[2:-2], '""', '"'), field)
+        FOR field IN regexp_extract_all({text} || ',', '{_FIELD},', 1)] END"""
+
+
 SPLIT_LINES = f"""(
-    SELECT *, if(ends_with(line, chr(13)), line[:-2], line) AS text,
-           CASE WHEN regexp_full_match(text, '{_FIELD}(,{_FIELD})*') THEN [
-               if(field[1] = '"', replace(field[2:-2], '""', '"'), field)
-               FOR field IN regexp_extract_all(text || ',', '{_FIELD},', 1)] END AS fields,
+    SELECT *, if(ends_with(line, chr(13)), line[:-2], line) AS text, {csv_fields("text")} AS fields,
            coalesce(line_no = 1 AND text = '{",".join(schemas.LOADS.names)}', false) AS is_header
     FROM (SELECT DISTINCT * FROM load_lines))"""
 

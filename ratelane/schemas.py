@@ -70,6 +70,8 @@ TABLES = {
     ),
     "submission_rates": schema_of(submission_id=WHOLE, **dict.fromkeys(RATE_FILE.names, TEXT)),
     "submission_days": schema_of(submission_id=WHOLE, **dict.fromkeys(SCENARIO_FILE.names, TEXT)),
+    "plain_files": schema_of(file_id=WHOLE, kind=TEXT, content=TEXT),
+    "prediction_files": schema_of(pair_id=WHOLE, batch_id=WHOLE, scenario_id=WHOLE, rates_text=TEXT, days_text=TEXT),
 }
 
 # Every column that a score file may hold, in any order.

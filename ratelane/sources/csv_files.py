@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 # RFC 4180 quoting. Naming the line separator stops the parser from rewriting line breaks inside text.
 DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 WRITE_OPTIONS = {**DIALECT, "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-READ_OPTIONS = {**DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
+READ_OPTIONS = {**DIALECT, "mode": "FAILFAST", "enforceSchema": False}
 # Files from others may end their lines in any of the usual ways, so there the separator is left to be detected.
 DELIVERED_OPTIONS = {option: value for option, value in READ_OPTIONS.items() if option != "lineSep"}
 
@@ -48,12 +48,15 @@ def locate_csv(spark: SparkSession, path: str) -> str | None:
     return path if files.exists(spark, path) else None
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, label: str) -> DataFrame:
-    """Read files whose header must match the schema. A bad header or line fails the action that meets it."""
+def read_csv(spark: SparkSession, path: str, schema: StructType, label: str, multi_line: bool = False) -> DataFrame:
+    """Read files whose header must match the schema. A bad header or line fails the action that meets it.
+
+    ``multi_line`` allows line breaks within quoted text, at the price that one task must read a whole file.
+    """
     location = locate_csv(spark, path)
     if location is None:
         raise InputError(f"{label} is missing: nothing at {path}")
-    return without_non_finite(spark.read.schema(schema).options(**READ_OPTIONS).csv(location))
+    return without_non_finite(spark.read.schema(schema).options(**READ_OPTIONS).csv(location, multiLine=multi_line))
 
 
 def verify_readable(df: DataFrame, label: str) -> DataFrame:

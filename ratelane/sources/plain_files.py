@@ -1,39 +1,42 @@
-"""Ordinary files as the tables that jobs read, numbered by their file and their place in it."""
+"""Ordinary text files as numbered lines, whether they lie at a path or whole in a column of a table.
 
-from pyspark.sql import DataFrame, SparkSession
+One leading byte-order mark is dropped. Lines end at line feeds only, so they keep any carriage return.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratelane.errors import InputError
 from ratelane.operators.ranking import number_rows
-from ratelane.schemas import RATE_FILE, SCENARIO_FILE
-from ratelane.sources.csv_files import DELIVERED_OPTIONS
+from ratelane.sources.csv_files import labelled_failures, locate_csv
 from ratelane.sources.scratch import checkpoint
 
 
-def _numbered(rows: DataFrame, file_key: str) -> DataFrame:
-    """Add a hash of each row's file name and its ``line_no`` there, even if many tasks read one file."""
-    located = rows.select(
-        "*",
-        F.xxhash64("_metadata.file_name").alias(file_key),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_read"),
-    )
-    in_file_order = number_rows(checkpoint(located), [file_key], ["_block", "_read"])
-    return in_file_order.select(*rows.columns, file_key, (F.col("position") + 1).alias("line_no"))
-
+def read_lines(spark: SparkSession, path: str, label: str) -> DataFrame:
+    """The files at a path as ``file_id``, a hash of label and name, ``line_no`` and ``line``.
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Delivered files as ``load_lines``."""
-    lines = spark.read.text(path, lineSep="\n")
-    return _numbered(lines, "file_id").selectExpr("file_id", "line_no", "value AS line")
+    Many tasks may read one file.
+    """
+    location = locate_csv(spark, path)
+    if location is None:
+        raise InputError(f"{label} is missing: nothing at {path}")
+    with labelled_failures(label):
+        located = spark.read.text(location, lineSep="\n").select(
+            F.xxhash64(F.lit(label), "_metadata.file_name").alias("file_id"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("read"),
+            "value",
+        )
+        in_file_order = number_rows(checkpoint(located), ["file_id"], ["block", "read"])
+    return in_file_order.selectExpr("file_id", "position + 1 AS line_no", "value AS line")
 
 
-def read_forms(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files of ``load_id, predicted_rate`` as ``rate_template``, each file being one form."""
-    return _numbered(spark.read.schema(RATE_FILE).options(**DELIVERED_OPTIONS).csv(path), "batch_id")
+def split_into_lines(files: DataFrame, content: str) -> DataFrame:
+    """Replace a column of whole texts by ``line_no``, from 1, and ``line``. A null or empty text has no lines."""
+    numbered = files.select("*", F.posexplode(_pieces(F.col(content))).alias("line_no", "line")).drop(content)
+    return numbered.withColumn("line_no", F.col("line_no").cast("long") + 1)
 
 
-def read_scenarios(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files of what-if rows as ``scenarios``; rows that differ only in their date are one scenario."""
-    rows = spark.read.schema(SCENARIO_FILE).options(**DELIVERED_OPTIONS).csv(path)
-    offered = F.to_json(F.struct(*rows.drop("date", "predicted_rate").columns))
-    return rows.select(F.xxhash64(offered).alias("scenario_id"), "*").dropDuplicates(["scenario_id", "date"])
+def _pieces(content: Column) -> Column:
+    text = F.regexp_replace(content, "\\A\N{BYTE ORDER MARK}|\n\\z", "")
+    return F.when(~content.isin("", "\N{BYTE ORDER MARK}"), F.split(text, "\n"))

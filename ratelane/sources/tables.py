@@ -1,8 +1,13 @@
 """The input tables: ``<folder>/<name>.parquet`` or ``<folder>/<name>.csv``, each a file or a folder of files.
 
+A table that a job has published as ``<folder>/<name>`` serves as well. CSV files are split among tasks, so their text
+may not hold line breaks unless the session sets ``spark.ratelane.csv.multiLine`` to true.
+
 Every reader turns NaN and infinities into null, so that everything downstream knows one kind of gap.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -11,51 +16,60 @@ from pyspark.sql.types import StructType
 from ratelane.errors import InputError
 from ratelane.operators.columns import without_non_finite
 from ratelane.schemas import NUMBER, TABLES, TEXT, schema_of
-from ratelane.sources import files
+from ratelane.sources import files, versions
 from ratelane.sources.csv_files import DELIVERED_OPTIONS, labelled_failures, verify_readable
 
-FORMAT_OPTIONS = {"parquet": {}, "csv": DELIVERED_OPTIONS}
+MULTI_LINE = "spark.ratelane.csv.multiLine"
+
+
+class _Stored(NamedTuple):
+    """Where a table is, and how to read it."""
+
+    path: str
+    file_format: str
+    options: dict
 
 
-def _format_of(spark: SparkSession, folder: str, name: str) -> str:
-    for file_format in FORMAT_OPTIONS:
-        if files.exists(spark, f"{folder}/{name}.{file_format}"):
-            return file_format
+def _find(spark: SparkSession, folder: str, name: str) -> _Stored:
+    csv_options = {**DELIVERED_OPTIONS, "multiLine": spark.conf.get(MULTI_LINE, "false")}
+    for file_format, options in ("parquet", {}), ("csv", csv_options):
+        if files.exists(spark, path := f"{folder}/{name}.{file_format}"):
+            return _Stored(path, file_format, options)
+    if published := versions.current(spark, f"{folder}/{name}"):
+        return _Stored(published.folder, "parquet", {})
     raise InputError(f"{name} is missing: {folder} holds neither {name}.parquet nor {name}.csv")
 
 
-def _load(reader: DataFrameReader | DataStreamReader, path: str, file_format: str, schema: StructType) -> DataFrame:
+def _load(reader: DataFrameReader | DataStreamReader, stored: _Stored, schema: StructType) -> DataFrame:
+    path, file_format, options = stored
     if file_format == "parquet":
         return without_non_finite(reader.load(path, file_format, schema))
     # Unlike the CSV reader, a cast knows all the ways in which other tools spell NaN and infinity.
     numbers = [field.name for field in schema if field.dataType == NUMBER]
     as_text = schema_of(**{field.name: TEXT if field.name in numbers else field.dataType for field in schema})
     cast = "nvl2({0}, coalesce(try_cast({0} AS double), raise_error('{0} is not a number: ' || {0})), NULL)"
-    rows = reader.load(path, file_format, as_text, **DELIVERED_OPTIONS)
+    rows = reader.load(path, file_format, as_text, **options)
     return without_non_finite(rows.withColumns({name: F.expr(cast.format(name)) for name in numbers}))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
-    file_format = _format_of(spark, folder, name)
-    return _load(spark.read, f"{folder}/{name}.{file_format}", file_format, TABLES[name])
+    return _load(spark.read, _find(spark, folder, name), TABLES[name])
 
 
 def read_as_stored(spark: SparkSession, folder: str, name: str, *, infer_types: bool = True) -> DataFrame:
     """Any table, with the columns found in its files. Inferring the types of CSV columns costs a scan."""
-    file_format = _format_of(spark, folder, name)
-    reader = spark.read.format(file_format).options(inferSchema=infer_types, **FORMAT_OPTIONS[file_format])
+    path, file_format, options = _find(spark, folder, name)
     with labelled_failures(name):
-        return without_non_finite(reader.load(f"{folder}/{name}.{file_format}"))
+        return without_non_finite(spark.read.load(path, file_format, inferSchema=infer_types, **options))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """An input table as a stream of its files, those that are added later included."""
-    file_format = _format_of(spark, folder, name)
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    stored, reader = _find(spark, folder, name), spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder to be streamed, whereas a pattern may also match a single file.
-    pattern = f"{folder}/{{{name}.{file_format}}}"
-    return _load(reader, pattern, file_format, TABLES[name])
+    parent, _, last = stored.path.rpartition("/")
+    return _load(reader, stored._replace(path=f"{parent}/{{{last}}}"), TABLES[name])
 
 
 def require_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -77,9 +91,9 @@ def _checked(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if lacking := [column for column in TABLES[name].names if column not in stored]:
         raise InputError(f"{name} lacks the columns {', '.join(lacking)}")
     table = read_table(spark, folder, name)
-    return verify_readable(table, name) if _format_of(spark, folder, name) == "csv" else table
+    return verify_readable(table, name) if _find(spark, folder, name).file_format == "csv" else table
 
 
 def table_fingerprints(spark: SparkSession, folder: str, *names: str) -> list[str]:
     """What identifies the present content of some tables, for telling a restart from a run on new data."""
-    return [files.fingerprint(spark, f"{folder}/{name}.{_format_of(spark, folder, name)}") for name in names]
+    return [files.fingerprint(spark, _find(spark, folder, name).path) for name in names]

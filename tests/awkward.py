@@ -42,6 +42,12 @@ def write_all(folder):
         "past_runs": [_run(draw, i) for i in range(120)],
         **_submissions(draw, template),
     }
+    tables["scenarios"] += [
+        load(None, scenario_id=100 + i, date=date(2025, 12, day), distance=360.0, weight=weight)
+        for i, weight in enumerate([32_000.0, nan])
+        for day in range(1, 32)
+    ]
+    tables |= {"plain_files": _plain_files(random.Random(8)), "prediction_files": _pairs(random.Random(9), tables)}
     for name, rows in tables.items():
         draw.shuffle(rows)
         write_table(folder, name, rows[::2], "even")
@@ -159,3 +165,48 @@ def _submissions(draw, template):
         all_rates += rates if submission_id % 50 else []
         all_days += days if submission_id % 40 else []
     return {"submissions": handed_in, "submission_rates": all_rates, "submission_days": all_days}
+
+
+def _file_text(draw, lines):
+    """Lines of fields as one text, in any of the usual dialects, and now and then damaged."""
+    quote, ending = draw.choice(["", "", '"']), draw.choice(["\n", "\r\n"])
+    written = [",".join(f"{quote}{field or ''}{quote}" for field in fields) for fields in lines]
+    if draw.random() < 0.25:
+        written.insert(draw.randrange(len(written) + 1), draw.choice(["", "", "", '"open', "a,b,c,d,e,f,g,h", "short"]))
+    text = draw.choice(["", "\N{BYTE ORDER MARK}"]) + ending.join(written) + draw.choice(["", ending])
+    return draw.choice([None, "", "\n", "\N{BYTE ORDER MARK}"]) if draw.random() < 0.05 else text
+
+
+def _plain_files(draw):
+    def line(header):
+        odd = {"distance": NUMBER_FIELDS, "weight": NUMBER_FIELDS, "date": [*DAY_FIELDS, ""], "load_id": ["", " a"]}
+        values = load("TE-1") | {name: draw.choice(texts) for name, texts in odd.items() if draw.random() < 0.3}
+        return [str(values.get(name, "ignored")) for name in header]
+
+    files = []
+    for file_id in range(120):
+        kind = draw.choice(["delivery", "form", "form", "what_if", "what_if", "Form"])
+        names = {"delivery": LOADS, "what_if": SCENARIO_FILE}.get(kind, RATE_FILE).names
+        header = draw.choice([names, names, names[::-1], names[1:], names + names[:1], ["", "load_id", "date", *names]])
+        lines = [header, *(line(header) for _ in range(draw.randrange(8)))]
+        files.append({"file_id": file_id, "kind": kind, "content": _file_text(draw, lines)})
+    return files
+
+
+def _pairs(draw, tables):
+    """The submissions, written out as files."""
+
+    def text(entry, header, table, columns):
+        rows = (row for row in tables[table] if row["submission_id"] == entry["submission_id"])
+        return entry[header] and _file_text(draw, [entry[header], *([row[name] for name in columns] for row in rows)])
+
+    return [
+        {
+            "pair_id": entry["submission_id"],
+            "batch_id": entry["batch_id"],
+            "scenario_id": draw.choice([100] * 9 + [101, 0, 999]),
+            "rates_text": text(entry, "rate_header", "submission_rates", RATE_FILE.names) or draw.choice([None, ""]),
+            "days_text": text(entry, "day_header", "submission_days", SCENARIO_FILE.names),
+        }
+        for entry in tables["submissions"]
+    ]

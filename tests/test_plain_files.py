@@ -3,10 +3,13 @@
 import pytest
 
 from ratelane.errors import CheckFailed, InputError
-from ratelane.jobs.plain_files import import_plain_files, validate_files
+from ratelane.jobs.plain_files import import_plain_files, validate_file_pair
 from ratelane.schemas import SCENARIO_FILE
-from ratelane.sources.plain_files import read_lines
-from tests.support import read_pandas
+from ratelane.sources.outputs import Outputs
+from ratelane.sources.plain_files import read_lines, split_into_lines
+from ratelane.sources.scratch import small_frame
+from ratelane.sources.tables import read_table
+from tests.support import published_csv
 
 
 def rate_file(rate):
@@ -21,19 +24,25 @@ def curve_file(rate):
 @pytest.fixture(scope="module")
 def imported_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("desk")
-    for name, content in {"forms": rate_file(""), "what_if": curve_file("")}.items():
-        (folder / name).mkdir()
-        (folder / name / "blank.csv").write_bytes(content.encode())
-    sizes = import_plain_files(spark, str(folder), str(folder))
-    assert dict(sizes.collect()) == {"rate_template": 3, "scenarios": 31}
+    contents = {"forms": rate_file("") + "cut off", "what_if": curve_file("")}
+    for name, content in contents.items():
+        (folder / f"{name}.csv").write_bytes(content.encode())
+    for _ in range(2):
+        import_plain_files(spark, str(folder), str(folder), **{name: f"{folder}/{name}.csv" for name in contents})
     return str(folder)
 
 
-def test_forms_keep_their_order_and_are_never_replaced(spark, imported_dir):
-    assert list(read_pandas(imported_dir, "rate_template").sort_values("line_no").load_id) == ["TE-3", "TE-1", "TE-2"]
-    assert read_pandas(imported_dir, "scenarios").scenario_id.nunique() == 1
-    with pytest.raises(InputError, match="already holds rate_template"):
-        import_plain_files(spark, imported_dir, imported_dir)
+def test_imported_tables_keep_their_order_and_hold_no_row_twice(spark, imported_dir):
+    form = read_table(spark, imported_dir, "rate_template").orderBy("line_no").collect()
+    assert [(row.load_id, row.predicted_rate) for row in form] == [("TE-3", None), ("TE-1", None), ("TE-2", None)]
+    assert read_table(spark, imported_dir, "scenarios").groupBy("scenario_id").count().first()["count"] == 31
+    [unimported] = Outputs(spark, imported_dir).stored_table("unimported_lines").collect()
+    assert unimported[1:] == (5, "cut off", "field_count")
+
+
+def test_a_missing_path_is_named(spark, tmp_path):
+    with pytest.raises(InputError, match="the delivery input is missing"):
+        import_plain_files(spark, str(tmp_path), deliveries=str(tmp_path / "nothing.csv"))
 
 
 def test_lines_are_numbered_even_when_many_tasks_read_one_file(spark, tmp_path):
@@ -41,11 +50,20 @@ def test_lines_are_numbered_even_when_many_tasks_read_one_file(spark, tmp_path):
         (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, 3001)))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
-    lines = read_lines(session, str(tmp_path)).collect()
+    lines = read_lines(session, str(tmp_path), "the lines").collect()
     assert len({(row.file_id, row.line_no) for row in lines}) == 6000
     assert all(row.line == str(row.line_no) for row in lines)
 
 
+def test_a_file_has_the_same_lines_at_a_path_and_in_a_table(spark, tmp_path):
+    content = "\N{BYTE ORDER MARK}\N{BYTE ORDER MARK}a\r\n\nb\rc\n\n"
+    (tmp_path / "file").write_bytes(content.encode())
+    in_table = split_into_lines(small_frame(spark, [(content,), ("",), (None,)], "content string"), "content")
+    expected = list(enumerate(["\N{BYTE ORDER MARK}a\r", "", "b\rc", ""], start=1))
+    at_path = read_lines(spark, str(tmp_path), "the file").drop("file_id")
+    assert sorted(in_table.collect()) == sorted(at_path.collect()) == expected
+
+
 @pytest.mark.parametrize(
     "rates, curve, complaint",
     [
@@ -53,14 +71,21 @@ def test_lines_are_numbered_even_when_many_tasks_read_one_file(spark, tmp_path):
         (rate_file(900).replace("load_id", "id"), curve_file(800), "columns are not exactly load_id"),
         (rate_file(900).replace("TE-2", "TE-9"), curve_file(800), "1 missing, 1 extra"),
         (rate_file(900), curve_file(0), "price curve has rates of zero or less"),
+        (rate_file(900), "", "price curve is empty"),
     ],
 )
 def test_a_pair_of_files_is_accepted_or_refused(spark, imported_dir, tmp_path, rates, curve, complaint):
     (tmp_path / "rates.csv").write_bytes(rates.encode())
     (tmp_path / "curve.csv").write_bytes(curve.encode())
-    paths = str(tmp_path / "rates.csv"), str(tmp_path / "curve.csv")
+    pair = {
+        "rate_file": str(tmp_path / "rates.csv"),
+        "curve_file": str(tmp_path / "curve.csv"),
+        "batch_id": read_table(spark, imported_dir, "rate_template").first().batch_id,
+        "scenario_id": read_table(spark, imported_dir, "scenarios").first().scenario_id,
+    }
     if complaint:
         with pytest.raises(CheckFailed, match=complaint):
-            validate_files(spark, imported_dir, *paths)
+            validate_file_pair(spark, imported_dir, **pair)
     else:
-        assert validate_files(spark, imported_dir, *paths).first() == ("accepted", 3, 31)
+        assert validate_file_pair(spark, imported_dir, str(tmp_path), **pair).first() == ("accepted", 3, 31)
+        assert published_csv(tmp_path, "accepted_curves").date.is_monotonic_increasing
