@@ -1,12 +1,15 @@
 """Derived columns, lookups and splits in time: each step between a raw load and a model's input, on its own."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ratelane.functions.dates import year_month
 from ratelane.models.preparation import Preparation
 from ratelane.operators import features, market, outliers, splits
 from ratelane.operators.columns import stack_tagged
+from ratelane.operators.drift import drift
 from ratelane.operators.encoding import code_book
-from ratelane.schemas import CATEGORIES
+from ratelane.schemas import CATEGORIES, OPEN_LOAD_MEASURES
 from ratelane.sources.tables import read_table
 
 
@@ -35,6 +38,13 @@ def features_beyond_training(spark: SparkSession, input_dir: str) -> DataFrame:
     return outliers.beyond_range(new, priced, features.UNCODED_FEATURES)
 
 
+def open_load_drift(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How far each month's open loads have drifted from the priced ones in each column: 0 if not at all, at most 1."""
+    monthly = read_table(spark, input_dir, "open_loads").withColumn("month", year_month(F.col("date")))
+    distances = drift(read_table(spark, input_dir, "loads"), monthly, "month", OPEN_LOAD_MEASURES, CATEGORIES)
+    return distances.selectExpr("month", "column_name", "n_seen AS n_priced", "n_new AS n_open", "drift")
+
+
 def city_coordinates(spark: SparkSession, input_dir: str) -> DataFrame:
     """The lookup from city to coordinates, showing the cities whose loads disagree about them."""
     return market.city_coordinates([read_table(spark, input_dir, name) for name in ("loads", "open_loads")])

@@ -6,7 +6,7 @@ from ratelane.operators.features import FLAGS, MODEL_FEATURES, UNCODED_FEATURES
 from ratelane.operators.features import ROW_FEATURES as ROW_FEATURE_NAMES
 from ratelane.plans.imputation_sql import FILLED_LOADS, FILLED_OPEN_LOADS
 from ratelane.plans.shared_sql import ALL_LOADS, LOADS, OPEN_LOADS, cells, finite, with_features
-from ratelane.schemas import CATEGORIES
+from ratelane.schemas import CATEGORIES, OPEN_LOAD_MEASURES
 
 
 def with_flags(rows: str) -> str:
@@ -117,3 +117,28 @@ SELECT scenario_id, date,
        {", ".join(MODEL_FEATURES)}
 FROM {with_codes(with_features("located"), ALL_LOADS)}
 """
+
+
+def _drift(columns: Sequence[str], as_type: str, distance: str) -> str:
+    """Each month's open loads beside all priced ones, and a distance between the shares of their values."""
+    return f"""(
+        WITH months AS (SELECT DISTINCT strftime(date, '%Y-%m') AS month FROM open_loads),
+        counts AS (
+            SELECT month, column_name, value, count(value) FILTER (source = 'loads') AS priced,
+                   count(value) FILTER (source != 'loads') AS unpriced
+            FROM months JOIN {cells(ALL_LOADS, columns, "source, date,", as_type)}
+                ON source = 'loads' OR month = strftime(date, '%Y-%m')
+            GROUP BY ALL),
+        shares AS (
+            SELECT *, unpriced / sum(unpriced) OVER side - priced / sum(priced) OVER side AS excess
+            FROM counts WINDOW side AS (PARTITION BY month, column_name))
+        SELECT month, column_name, sum(priced)::BIGINT AS n_priced, sum(unpriced)::BIGINT AS n_open,
+               if(n_priced * n_open > 0, {distance}, NULL) AS drift
+        FROM (SELECT *, sum(excess) OVER (PARTITION BY month, column_name ORDER BY value) AS so_far FROM shares)
+        GROUP BY month, column_name)"""
+
+
+OPEN_LOAD_DRIFT = f"""
+{_drift(OPEN_LOAD_MEASURES, "DOUBLE", "max(abs(so_far))")}
+UNION ALL {_drift(CATEGORIES, "VARCHAR", "sum(abs(excess)) / 2")}
+"""

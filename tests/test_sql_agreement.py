@@ -5,15 +5,17 @@ import re
 import pytest
 
 from ratelane.cli import commands
+from ratelane.jobs import plain_files_sql
 from ratelane.jobs import results_sql as jobs_sql
 from ratelane.plans import audits_sql, evaluation_sql, features_sql, imputation_sql, profiling_sql
 from ratelane.streaming import results_sql as streaming_sql
 from tests.support import assert_same_rows, load, physical_plan, run_sql, write_table
 
 COMMANDS = commands()
+PLANS_SQL = audits_sql, evaluation_sql, features_sql, imputation_sql, profiling_sql
 RESTATED = {
     name: getattr(module, name.upper())
-    for module in (audits_sql, evaluation_sql, features_sql, imputation_sql, profiling_sql, jobs_sql, streaming_sql)
+    for module in (*PLANS_SQL, jobs_sql, plain_files_sql, streaming_sql)
     for name in COMMANDS
     if hasattr(module, name.upper())
 }
@@ -36,13 +38,16 @@ def test_result_agrees_with_its_sql(spark, request, name, tables):
         "category_codes",
         "compare_models",
         "contiguous_folds",
+        "import_plain_files",
         "impute_neighbours",
         "lane_rate_summary",
+        "open_load_drift",
         "quote_metrics_by_segment",
         "rate_box_by_group",
         "rejected_load_lines",
         "scenario_features",
         "submission_id_differences",
+        "validate_files",
         "validate_submissions",
     ],
 )
