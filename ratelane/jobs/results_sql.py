@@ -85,6 +85,12 @@ FROM newest
 UNION ALL SELECT {LOAD_COLUMNS}, 'kept', NULL FROM {LOADS} ANTI JOIN newest USING (load_id)
 """
 
+GROWN_LOADS = f"""
+SELECT {LOAD_COLUMNS}
+FROM (FROM {LOADS} UNION ALL BY NAME ({INGEST_LOAD_FILES}) UNION ALL BY NAME ({NEWEST_UPDATES}))
+QUALIFY row_number() OVER (PARTITION BY load_id ORDER BY update_id DESC, file_id DESC, line_no DESC) = 1
+"""
+
 REFRESH_MONTHLY_FEATURES = f"""
 SELECT strftime(date, '%Y-%m') AS load_month, count(*) AS n_loads, count(update_id) AS n_changed,
        avg(posted_rate) AS mean_rate, avg(haversine_miles) AS mean_haversine_miles,

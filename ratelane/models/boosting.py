@@ -1,37 +1,21 @@
-"""Gradient-boosted trees on squared error, grown by Spark ML.
-
-Spark ML's ``GBTRegressor`` scans the data once per level of every single tree, and gives its first tree full weight,
-from which a small learning rate never recovers. Here the model starts from the mean, and each step lets
-``RandomForestRegressor`` grow several trees on the current residuals in the same scans, each on its own sample of
-rows and features and each added at the learning rate. That takes a tenth of the scans and predicts better.
-"""
+"""Gradient-boosted trees on squared error, by Spark ML: each tree is fitted to the residuals of all earlier ones."""
 
 import math
 import re
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import partial
-from itertools import pairwise
+from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame
 
 from ratelane.errors import InputError
-from ratelane.session import concurrently
 from ratelane.sources.scratch import checkpoint
 
 SEED = 42
-# The trees of one step together correct about this share of the residuals.
-LONGEST_STEP = 0.75
-# Steps try between this many and twice as many thresholds per feature; varying the number varies the thresholds.
-LEAST_BINS = 48
-LEAST_LEAF_ROWS = 20
-STEPS_PER_CHECKPOINT = 4
 # Partitions get at least the first number of rows while cores are idle, and never more than the second.
-PARTITION_ROWS = (4_000, 500_000)
+PARTITION_ROWS = (20_000, 500_000)
 
 
 @dataclass(frozen=True)
@@ -41,65 +25,60 @@ class Boosting:
     n_trees: int
     max_depth: int
     learning_rate: float
+    """The share of its fit to the residuals that a tree adds. The first tree is the starting point and counts whole."""
     row_share: float = 1.0
+    """The share of the rows that is drawn, without replacement, for each tree."""
     feature_share: float = 1.0
+    """The share of the features that is drawn for each split."""
     max_leaves: int | None = None
-
-    def effective(self) -> "Boosting":
-        """The same model with ``max_leaves`` turned into a depth, as Spark ML grows trees level by level."""
-        depth = self.max_depth if self.max_leaves is None else min(self.max_depth, int(math.log2(self.max_leaves)))
-        return replace(self, max_depth=depth, max_leaves=None)
-
-    def step_sizes(self) -> list[int]:
-        """The number of trees that each step grows."""
-        steps = min(self.n_trees, math.ceil(self.n_trees * self.learning_rate / LONGEST_STEP))
-        ends = [step * self.n_trees // steps for step in range(steps + 1)]
-        return [end - start for start, end in pairwise(ends)]
+    """Kept by making no leaf with less than 1 / max_leaves of a tree's rows; branches may still reach any depth."""
+    max_bins: int = 64
+    """Each feature is split only between this many of its quantiles."""
+    min_leaf_rows: int = 20
+    """No leaf holds fewer rows, so that a single mistyped rate can't get one of its own."""
 
 
 # The settings that price loads in production.
-CHOSEN = Boosting(n_trees=300, max_depth=4, learning_rate=0.03, row_share=0.7, feature_share=0.7, max_leaves=31)
+CHOSEN = Boosting(n_trees=300, max_depth=4, learning_rate=0.03, row_share=0.7, feature_share=0.7)
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A fitted model: ``start`` plus the learning rate times the output of each tree of each step."""
+    """A fitted model. It reads a ``features`` vector."""
 
-    start: float
-    learning_rate: float
-    step_sizes: list[int]
-    steps: list[RandomForestRegressionModel]
+    model: GBTRegressionModel
 
     @property
     def n_trees(self) -> int:
-        """The number of trees in all steps."""
-        return sum(self.step_sizes)
+        """The number of trees, and so of boosting rounds."""
+        return self.model.getNumTrees
 
     def with_output(self, rows: DataFrame) -> DataFrame:
-        """Add the predicted log rate as ``output`` to rows with a ``features`` vector, in a batch or a stream."""
-        rows = rows.withColumn("output", F.lit(self.start))
-        for size, step in zip(self.step_sizes, self.steps):
-            moved = F.expr(f"output + {size * self.learning_rate!r}D * prediction")
-            rows = step.transform(rows).withColumn("output", moved).drop("prediction")
-        return rows
+        """Add the predicted log rate as ``output``, in a batch or a stream."""
+        return self.model.transform(rows)
+
+    def rmse_by_round(self, rows: DataFrame) -> list[float]:
+        """The error on the rows' ``target`` after the first tree, the first two, and so on, from one scan."""
+        return [math.sqrt(error) for error in self.model.evaluateEachIteration(rows, "squared")]
 
     def split_counts(self, features: Sequence[str]) -> dict[str, int]:
         """How often the trees split on each feature."""
-        described = "".join(step.toDebugString for step in self.steps)
-        counts = Counter(map(int, re.findall(r"If \(feature (\d+)", described)))
+        counts = Counter(map(int, re.findall(r"If \(feature (\d+)", self.model.toDebugString)))
         return {name: counts[index] for index, name in enumerate(features)}
 
-    def save(self, spark: SparkSession, folder: str) -> dict:
-        """Write the trees to a new folder, and return the remaining fields for ``load``."""
-        concurrently(spark, (partial(step.save, f"{folder}/step-{i}") for i, step in enumerate(self.steps)))
-        return {"start": self.start, "learning_rate": self.learning_rate, "step_sizes": self.step_sizes}
+    def largest_shape(self) -> tuple[int, int]:
+        """The most leaves of any tree, and the greatest depth."""
+        trees = self.model.trees
+        return max(tree.numNodes // 2 + 1 for tree in trees), max(tree.depth for tree in trees)
+
+    def save(self, folder: str) -> None:
+        """Write the trees to a new folder."""
+        self.model.save(folder)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, fields: dict) -> "BoostedTrees":
-        """Read what ``save`` wrote and returned."""
-        paths = [f"{folder}/step-{i}" for i in range(len(fields["step_sizes"]))]
-        steps = concurrently(spark, (partial(RandomForestRegressionModel.load, path) for path in paths))
-        return cls(**fields, steps=steps)
+    def load(cls, folder: str) -> "BoostedTrees":
+        """Read what ``save`` wrote."""
+        return cls(GBTRegressionModel.load(folder))
 
 
 def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -119,31 +98,27 @@ def training_vectors(rows: DataFrame, features: Sequence[str], n_rows: int, fits
     return checkpoint(with_vector(laid_out, features).drop(*features))
 
 
+def require_rows(vectors: DataFrame) -> DataFrame:
+    """The rows to train on, unless there are none."""
+    if vectors.isEmpty():
+        raise InputError("there are no loads to train on")
+    return vectors
+
+
 def fit(vectors: DataFrame, settings: Boosting) -> BoostedTrees:
     """Boost on rows with a ``features`` vector and a ``target``."""
-    start = vectors.agg(F.avg("target")).first()[0]
-    if start is None:
-        raise InputError("there are no loads to train on")
-    sizes, steps = settings.step_sizes(), []
-    residuals = vectors.selectExpr("features", f"target - {start!r}D AS label")
-    for number, size in enumerate(sizes):
-        if number and number % STEPS_PER_CHECKPOINT == 0:
-            residuals = checkpoint(residuals)
-        steps.append(_tree_grower(settings.effective(), size, number).fit(residuals))
-        left = f"label - {size * settings.learning_rate!r}D * prediction AS label"
-        residuals = steps[-1].transform(residuals).selectExpr("features", left)
-    return BoostedTrees(start, settings.learning_rate, sizes, steps)
-
-
-def _tree_grower(settings: Boosting, n_trees: int, step: int) -> RandomForestRegressor:
-    return RandomForestRegressor(
-        numTrees=n_trees,
+    learner = GBTRegressor(
+        labelCol="target",
+        predictionCol="output",
+        maxIter=settings.n_trees,
         maxDepth=settings.max_depth,
-        maxBins=LEAST_BINS + step % LEAST_BINS,
-        minInstancesPerNode=LEAST_LEAF_ROWS,
+        # Spark fits its trees to the gradient of the squared error, which is twice the residual.
+        stepSize=settings.learning_rate / 2,
         subsamplingRate=settings.row_share,
-        # Without any sampling the trees of a step would all be the same tree.
-        bootstrap=settings.row_share == 1 and n_trees > 1,
         featureSubsetStrategy=str(float(settings.feature_share)),
-        seed=SEED + step * 100_003,
+        minWeightFractionPerNode=settings.row_share / settings.max_leaves if settings.max_leaves else 0.0,
+        maxBins=settings.max_bins,
+        minInstancesPerNode=settings.min_leaf_rows,
+        seed=SEED,
     )
+    return BoostedTrees(learner.fit(require_rows(vectors)))

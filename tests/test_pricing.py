@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratelane.errors import CheckFailed, InputError
-from ratelane.jobs import end_to_end, pricing
+from ratelane.jobs import end_to_end, pricing, retraining
 from ratelane.jobs.forms import fill_stored_forms, store_forms
+from ratelane.jobs.results_sql import GROWN_LOADS
 from ratelane.models.boosting import BoostedTrees, Boosting
 from ratelane.models.rate_model import RateModel
+from ratelane.operators import imputation
 from ratelane.plans.features_sql import SCENARIO_FEATURES, SCORING_MATRIX
 from ratelane.schemas import RATE_FILE, SCENARIO_FILE
 from ratelane.sources import versions
@@ -44,6 +46,7 @@ def chain(spark, sample_dir, tmp_path_factory):
         RateModel.load(spark, f"{folder}/model")
     with pytest.MonkeyPatch.context() as patch:
         fail_on_call(patch, end_to_end, "engineer_loads")
+        fail_on_call(patch, imputation, "nearest_neighbours")
         stages = end_to_end.rates_end_to_end(spark, sample_dir, folder, QUICK).orderBy("position").collect()
     return folder, {row.stage: row.row_count for row in stages}
 
@@ -90,6 +93,22 @@ def test_forms_get_the_models_price_for_the_scoring_features(spark, awkward_dir,
     assert_same_rows(pricing.score_open_loads(spark, awkward_dir, model_dir=awkward_model_dir), expected)
 
 
+def test_retraining_grows_the_table_keeps_the_old_model_and_resumes(
+    spark, awkward_dir, awkward_model_dir, tmp_path, monkeypatch
+):
+    moves = retraining.retrain_and_reprice(spark, awkward_dir, str(tmp_path), QUICK)
+    grown = run_sql(awkward_dir, GROWN_LOADS)
+    assert_same_rows(Outputs(spark, str(tmp_path)).stored_table(retraining.GROWN), grown)
+    assert moves.first().new_train_rows == (grown.to_pandas().posted_rate > -1).sum() > moves.first().old_train_rows
+    for age, folder in ("old", awkward_model_dir), ("new", tmp_path):
+        prices = RateModel.load(spark, f"{folder}/model").price(read_table(spark, awkward_dir, "open_loads"))
+        assert dict(moves.select("load_id", f"{age}_rate").collect()) == dict(prices.select(*RATE_FILE.names).collect())
+    assert list(published_csv(tmp_path, "rates")) == RATE_FILE.names
+    for step in "ingest_load_files", "fit_and_publish":
+        fail_on_call(monkeypatch, retraining, step)
+    assert_same_rows(retraining.retrain_and_reprice(spark, awkward_dir, str(tmp_path), QUICK), moves)
+
+
 def test_scenarios_keep_their_inputs_and_unknown_ones_get_no_price(spark, awkward_dir, awkward_model_dir):
     scored = pricing.score_scenarios(spark, awkward_dir, model_dir=awkward_model_dir)
     given = read_table(spark, awkward_dir, "scenarios").drop("predicted_rate")

@@ -1,19 +1,22 @@
 """Trees against a plain recursive one, and forests and boosting by their accuracy on rows held out."""
 
 import json
-from functools import partial
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratelane.jobs import baselines, tuning
+from ratelane.jobs import baselines, engineering, head_to_head, tuning
 from ratelane.jobs.results_sql import TRAINING_MATRIX
-from ratelane.models import boosting, forest, search
+from ratelane.models import boosting, forest, search, shallow_trees, subtrees
 from ratelane.models.boosting import Boosting
 from ratelane.models.forest import Binned, Forest
-from ratelane.models.scores import grid
+from ratelane.models.matrix import from_engineered
+from ratelane.models.scores import best_first, grid
 from ratelane.plans import tree_models
+from ratelane.sources.outputs import Outputs
+from ratelane.sources.progress import Progress
 from ratelane.sources.scratch import small_frame
 from tests.support import assert_same_rows, dollar_errors, fail_on_call, published_csv, run_sql
 
@@ -34,20 +37,20 @@ def recursive_tree(bins, targets, settings, depth=0):
 
 
 @pytest.mark.parametrize("min_leaf_rows", [1, 7])
-def test_a_distributed_tree_equals_a_recursive_one(spark, as_if_huge, min_leaf_rows):
+def test_a_distributed_tree_equals_a_recursive_one(spark, as_if_huge, monkeypatch, min_leaf_rows):
+    monkeypatch.setattr(subtrees, "NODE_ROWS", 90)
     draw = np.random.default_rng(3)
-    bins = draw.integers(0, 20, (300, 3))
+    bins = draw.integers(0, subtrees.BINS, (300, 3))
     bins[:120] = bins[0]
-    targets = np.sin(bins[:, 0] / 3) + bins[:, 1] / 10 + draw.normal(0, 0.2, 300)
+    targets = np.sin(bins[:, 0] / 40) + bins[:, 1] / 130 + draw.normal(0, 0.2, 300)
     rows = [(0, f"{known}-{i}", known, targets[i], bins[i].tolist()) for known in (True, False) for i in range(300)]
     cuts = [(1, 2), (4, 2), (None, 25), (None, 200), (None, 2)]
     variants = [Forest(1, depth, least, min_leaf_rows) for depth, least in cuts]
 
-    grown = forest.grow(small_frame(spark, rows, CASES), [20] * 3, variants)
+    grown = forest.grow(small_frame(spark, rows, CASES), 3, variants)
     outputs = dict(grown.predictions.select("load_id", "outputs").collect())
     expected = np.column_stack([recursive_tree(bins, targets, variant) for variant in variants])
     np.testing.assert_allclose([outputs[f"False-{i}"] for i in range(300)], expected, atol=1e-9)
-    assert grown.splits.agg(F.sum("n")).first()[0] == len(np.unique(expected[:, -1])) - 1
     assert grown.gains.agg(F.sum("gain")).first()[0] == pytest.approx(300 * expected[:, -1].var())
 
 
@@ -74,38 +77,71 @@ def test_a_forest_beats_a_single_tree_and_does_not_depend_on_the_layout(curved):
     assert grown.gains.select("tree").distinct().count() == 25
     shares = grown.importances(features)
     assert shares["a"] + shares["b"] > 0.9 and shares["constant"] == 0
-    shuffled = Binned(binned.rows.repartition(3), binned.bin_counts)
+    shuffled = Binned(binned.rows.repartition(3), binned.n_features)
     assert_same_rows(forest.fit_and_predict(shuffled, is_train, settings)[1], predicted)
 
 
-def test_boosting_comes_close_to_the_noise(curved):
-    features = curved.columns[3:]
-    vectors = boosting.training_vectors(curved, features, 2500)
-    model = boosting.fit(vectors.where("train"), Boosting(n_trees=40, max_depth=8, learning_rate=0.1, max_leaves=31))
+def test_a_forest_has_the_same_different_trees_whether_or_not_its_nodes_are_crowded(curved, monkeypatch):
+    is_train = F.col("train")
+    binned, settings = Binned.of(curved, curved.columns[3:], is_train), Forest(30, max_depth=3, min_leaf_rows=20)
+    _, in_tasks = forest.fit_and_predict(binned, is_train, settings)
+    monkeypatch.setattr(subtrees, "NODE_ROWS", 300)
+    grown, by_sums = forest.fit_and_predict(binned, is_train, settings)
+    assert_same_rows(by_sums, in_tasks)
+    assert len({round(gain, 6) for _, gain in grown.gains.groupBy("tree").sum("gain").collect()}) == 30
+
+
+@pytest.fixture(scope="module")
+def vectors(curved):
+    return boosting.training_vectors(curved, curved.columns[3:], 2500)
+
+
+def test_the_groves_of_a_shallow_forest_hold_different_trees(vectors):
+    fitted = shallow_trees.fit_forest(vectors.where("train"), n_trees=25, max_depth=6)
+    shapes = {tree.toDebugString.partition("\n")[2] for grove in fitted.groves for tree in grove.trees}
+    assert len(shapes) == 25 and rmse(fitted.with_output(vectors.where("NOT train"))) < 0.45
+
+
+def test_boosting_comes_close_to_the_noise_with_deep_trees_of_few_leaves(curved, vectors):
+    settings = Boosting(n_trees=25, max_depth=6, learning_rate=0.2, max_leaves=31, max_bins=256)
+    model = boosting.fit(vectors.where("train"), settings)
     assert rmse(model.with_output(vectors.where("NOT train"))) < 0.35
-    trees = [tree for step in model.steps for tree in step.trees]
-    assert len(trees) == model.n_trees == 40
-    assert max(tree.numNodes for tree in trees) <= 2 * 31 - 1
-    counts = model.split_counts(features)
-    assert sum(counts.values()) == sum(tree.numNodes // 2 for tree in trees) and counts["constant"] == 0
+    errors = model.rmse_by_round(vectors.where("train"))
+    assert len(errors) == model.n_trees == 25 and (np.diff(errors) < 0).all()
+    most_leaves, greatest_depth = model.largest_shape()
+    assert 17 <= most_leaves <= 31 and greatest_depth == 6
+    counts = model.split_counts(curved.columns[3:])
+    assert sum(counts.values()) == sum(tree.numNodes // 2 for tree in model.model.trees) and counts["constant"] == 0
+
 
+def test_a_tree_adds_the_learning_rate_times_the_mean_residual_of_all_earlier_trees(vectors):
+    settings = Boosting(n_trees=4, max_depth=2, learning_rate=0.3)
+    fewer, more = (boosting.fit(vectors, replace(settings, n_trees=n)).with_output(vectors) for n in (3, 4))
+    before = fewer.selectExpr("load_id", "output AS before")
+    leaves = more.join(before, "load_id").groupBy(F.expr("round(output - before, 9)"))
+    steps, residuals = np.array(leaves.agg(F.expr("avg(target - before)")).collect()).T
+    np.testing.assert_allclose(steps, 0.3 * residuals, atol=1e-8)
 
-@pytest.mark.parametrize("n_trees, rate", [(300, 0.03), (500, 0.05), (400, 0.1), (7, 0.01), (3, 1.0)])
-def test_steps_hold_all_trees_and_never_overshoot(n_trees, rate):
-    sizes = Boosting(n_trees, 4, rate).step_sizes()
-    assert sum(sizes) == n_trees and min(sizes) >= 1 and max(sizes) * rate <= 1
 
+def test_the_boosted_winner_has_the_lowest_mean_error_over_all_folds(spark, vectors, tmp_path):
+    fold, points = F.col("load_id").cast("int") % 5, grid(n_trees=[2, 4], max_depth=[1, 2], learning_rate=[0.5])
+    scored = search.validate_boosting(vectors, fold, points, Progress(spark, str(tmp_path), []))
 
-def test_a_climb_finds_the_bottom_of_a_bowl_with_few_fits():
-    tried = set()
+    def error(params, held_out):
+        model = boosting.fit(vectors.where(fold != held_out), Boosting(**params))
+        return rmse(model.with_output(vectors.where(fold == held_out)))
 
-    def error(settings):
-        tried.add(settings)
-        return 1 + abs(settings.max_depth - 6) + settings.row_share - settings.learning_rate + settings.n_trees / 1e3
+    one_by_one = np.array([[error(params, held_out) for held_out in range(5)] for params in points])
+    np.testing.assert_allclose([[score.rmse for score in point.folds] for point in scored], one_by_one)
+    assert best_first(scored)[0].params == points[one_by_one.mean(axis=1).argmin()]
 
-    best = search.climb(search.BOOSTING_GRIDS["sampled_boosting"], error)
-    assert best == {"n_trees": 300, "max_depth": 6, "learning_rate": 0.05, "row_share": 0.7, "feature_share": 0.7}
-    assert len(tried) == 7
+
+def test_every_boosting_round_is_scored_on_every_fold(spark, sample_dir):
+    scores = tree_models.boosting_round_scores(spark, sample_dir, QUICK).toPandas()
+    means = scores.groupby("n_trees").rmse.mean()
+    assert len(scores) == 5 * QUICK.n_trees and scores.is_best.equals(scores.n_trees == means.idxmin())
+    np.testing.assert_allclose(scores.mean_rmse, means[scores.n_trees])
+    assert (scores.groupby("fold").fit_rmse.last() < scores.groupby("fold").fit_rmse.first()).all()
 
 
 def test_depth_curve(spark, sample_dir):
@@ -149,15 +185,39 @@ def test_the_best_baselines_scores_follow_from_its_file(spark, sample_dir, tmp_p
     assert published_csv(tmp_path, "best_residuals").n.agg(["size", "sum"]).tolist() == [60, len(written)]
 
 
+@pytest.fixture(scope="module")
+def engineered_dir(spark, sample_dir, tmp_path_factory):
+    return engineering.locate_engineered(sample_dir, Outputs(spark, str(tmp_path_factory.mktemp("engineered")))).folder
+
+
+def test_features_that_the_table_lacks_are_skipped_with_a_warning(spark, engineered_dir, tmp_path, caplog):
+    table = Outputs(spark, engineered_dir).stored_table("engineered").drop("quote_signal", "quarter")
+    Outputs(spark, str(tmp_path)).table("engineered", table)
+    relied_on = baselines.baseline_feature_reliance(spark, str(tmp_path), settings=QUICK).toPandas()
+    assert "lacks: quote_signal, quarter" in caplog.text
+    assert sorted(relied_on.feature) == sorted(from_engineered(table).features) and len(relied_on) == 22
+    assert (relied_on.mae_without == relied_on.mae)[relied_on.n_splits == 0].all()
+    assert relied_on.feature[relied_on.mae_without.idxmax()] in ("distance", "haversine_miles")
+    assert relied_on.mae_without.max() > 2 * relied_on.mae[0] and set(relied_on.greatest_depth) == {4}
+
+
+def test_paired_comparisons_follow_from_the_published_predictions(spark, engineered_dir, tmp_path):
+    pairs = head_to_head.models_head_to_head(spark, engineered_dir, str(tmp_path), {"quick": QUICK}).collect()
+    written = Outputs(spark, str(tmp_path)).stored_table("tuned_holdout_predictions").toPandas()
+    written["error"] = (written.posted_rate - written.predicted_rate).abs()
+    errors = written.pivot(index="load_id", columns="model", values="error")
+    assert len(pairs) == 6 * 5 and len(published_csv(tmp_path, "tuned_leaderboard")) == 6
+    for model, rival, n, mae, _, place, *compared in pairs:
+        difference = errors[model] - errors[rival]
+        assert compared == pytest.approx([difference.mean(), difference.sem(), (difference < 0).sum()])
+        assert [n, mae, place] == pytest.approx([len(errors), errors[model].mean(), (errors**2).sum().rank()[model]])
+
+
 def test_all_families_are_tuned_ranked_and_not_tuned_again(spark, sample_dir, tmp_path, monkeypatch):
     trees = {"decision_tree": grid(max_depth=[1, 5]), "random_forest": grid(n_trees=[10], max_depth=[1, None])}
     boosted = {"leafwise_boosting": grid(n_trees=[1, 6], max_depth=[4], learning_rate=[0.35], max_leaves=[31])}
-    tuners = {
-        "Linear": tuning.tune_linear_models,
-        "Tree": partial(tuning.tune_tree_models, grids=trees),
-        "Boosting": partial(tuning.tune_boosted_models, grids=boosted, exhaustive=True),
-    }
-    board = tuning.tune_and_rank_all_models(spark, sample_dir, str(tmp_path), tuners)
+    grids = tuning.ALL_GRIDS | {"Tree": trees, "Boosting": boosted}
+    board = tuning.tune_and_rank_all_models(spark, sample_dir, str(tmp_path), grids)
     rows = board.orderBy(F.desc("r2")).collect()
     assert [(row.place, row.is_best) for row in rows] == [(place, place == 1) for place in range(1, 13)]
     assert all(row.mae <= row.rmse and 0.7 < row.cv_r2_mean <= 1 for row in rows)
@@ -169,9 +229,9 @@ def test_all_families_are_tuned_ranked_and_not_tuned_again(spark, sample_dir, tm
 
     fits = []
     fail_on_call(monkeypatch, boosting, "fit", when=lambda _, settings: fits.append(settings))
-    climbed = tuning.tune_boosted_models(spark, sample_dir, str(tmp_path), boosted)
+    again = tuning.tune_boosted_models(spark, sample_dir, str(tmp_path), boosted)
     assert len(fits) == 2, "only the winners are fitted again"
-    assert_same_rows(climbed, board.where("family = 'Boosting'").select(*climbed.columns))
+    assert_same_rows(again, board.where("family = 'Boosting'").select(*again.columns))
 
     fail_on_call(monkeypatch, tuning, "from_engineered")
-    assert_same_rows(tuning.tune_and_rank_all_models(spark, sample_dir, str(tmp_path), tuners), board)
+    assert_same_rows(tuning.tune_and_rank_all_models(spark, sample_dir, str(tmp_path), grids), board)
