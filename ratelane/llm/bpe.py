@@ -1,18 +1,16 @@
 """Turning texts into the token ids of a byte-level BPE tokenizer, and ids back into texts.
 
-The tokenizer is a JSON file of the ``tokenizers`` library. That library only normalises and splits stretches of text
-that a task has not met before, so that every Unicode rule is the file's own; ``prefix_encoder`` finds the ids.
-Nothing is shuffled, and only the vocabulary is broadcast.
+The tokenizer is a JSON file of the ``tokenizers`` library, whose results are matched exactly: ``word_splitter`` cuts
+a text into words, and ``prefix_encoder`` finds their ids. Nothing is shuffled, and only that file is broadcast.
 """
 
 import json
 import re
 import struct
 from collections.abc import Callable, Iterable, Sequence
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
-import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +19,32 @@ from ratelane.llm.batches import per_slice
 from ratelane.llm.expressions import utf8
 from ratelane.llm.frames import with_fields
 from ratelane.llm.prefix_encoder import Merges, PrefixEncoder
+from ratelane.llm.word_splitter import WordSplitter
 from ratelane.sources import files
 
 PACKED_ID = np.dtype("<i4")
-# A worker remembers the ids of this many stretches of text, of up to this many bytes each.
-REMEMBERED_STRETCHES, REMEMBERED_BYTES = 1 << 18, 64
-# Where white space is kept, it belongs to the word after it. Printable ASCII before a space surely ends a word.
-BEFORE_SPACE = re.compile(rb"(?<=[!-~])(?= )")
+# A worker remembers the ids of this many words, of up to this many characters each.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 600_000, 32
+
+# A byte-level vocabulary writes visible Latin-1 bytes as themselves, and numbers the other bytes from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+BYTE_CHARACTERS = [0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)]
+
+
+class _PackedWords(dict):
+    """The packed ids of each word, found when it is first asked for."""
+
+    def __init__(self, encoder: PrefixEncoder):
+        self._encoder = encoder
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._encoder.encode(word.encode().decode("latin-1").translate(BYTE_CHARACTERS))
+        packed = struct.pack(f"<{len(ids)}i", *ids)
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        if len(word) <= REMEMBERED_LENGTH:
+            self[word] = packed
+        return packed
 
 
 class Codec:
@@ -35,47 +52,33 @@ class Codec:
 
     def __init__(self, description: str):
         spec = json.loads(description)
-        model = spec["model"]
-        without_vocabulary = spec | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
-        rules = tokenizers.Tokenizer.from_str(json.dumps(without_vocabulary))
-        self._normalise = rules.normalizer.normalize_str if rules.normalizer else str
-        self._split = rules.pre_tokenizer.pre_tokenize_str
-        self._join = rules.decoder.decode if rules.decoder else " ".join
-        self._stretches = BEFORE_SPACE.split if self._split(self._normalise(" \t\n\v\f\r")) else bytes.split
+        model, self._splitter = spec["model"], WordSplitter(spec)
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        self._packed = _PackedWords(PrefixEncoder(Merges.of(model["vocab"], pairs, model["end_of_word_suffix"] or "")))
 
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self._tokens = {number: token for token, number in (model["vocab"] | self._added).items()}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
 
-        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self._encode_word = PrefixEncoder(Merges.of(model["vocab"], pairs, model["end_of_word_suffix"] or "")).encode
-        self._recall_word = lru_cache(REMEMBERED_STRETCHES // 2)(self._packed_word)
-        self._recall = lru_cache(REMEMBERED_STRETCHES)(self._encode_stretch)
+        ids, decoder = model["vocab"] | self._added, self._splitter.library.decoder
+        self._tokens = np.full(max(ids.values()) + 1, None)
+        self._tokens[list(ids.values())] = list(ids)
+        self._join = decoder.decode if decoder else " ".join
 
     def encode(self, data: bytes) -> np.ndarray:
         """The ids of a UTF-8 text."""
-        recall, compute = self._recall, self._encode_stretch
-        parts = [recall(part) if len(part) <= REMEMBERED_BYTES else compute(part) for part in self._stretches(data)]
-        return np.frombuffer(b"".join(parts), PACKED_ID)
-
-    def decode(self, ids: Sequence[int | None]) -> str:
-        """The text of some ids, special tokens included and unknown ids left out."""
-        return self._join(list(filter(None, map(self._tokens.get, ids))))
-
-    def _encode_stretch(self, stretch: bytes) -> bytes:
         packed = []
-        for part in self._around_added(stretch.decode(errors="replace")):
+        for part in self._around_added(data.decode(errors="replace")):
             if part in self._added:
-                packed.append(struct.pack("<I", self._added[part]))
-                continue
-            for word, _ in self._split(self._normalise(part)):
-                packed.append(self._recall_word(word) if len(word) <= REMEMBERED_BYTES else self._packed_word(word))
-        return b"".join(packed)
+                packed.append(struct.pack("<i", self._added[part]))
+            else:
+                packed += map(self._packed.__getitem__, self._splitter.words(part))
+        return np.frombuffer(b"".join(packed), PACKED_ID)
 
-    def _packed_word(self, word: str) -> bytes:
-        ids = self._encode_word(word)
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def decode(self, ids: Sequence[int]) -> str:
+        """The text of some ids, special tokens included and unknown ids left out."""
+        ids = np.asarray(ids, int)
+        return self._join(list(filter(None, self._tokens[ids[(ids >= 0) & (ids < len(self._tokens))]].tolist())))
 
 
 def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
@@ -94,7 +97,7 @@ def decode(rows: DataFrame, tokenizer_path: str, ids_col: str = "token_ids") ->
 
     Special tokens are kept. Null and unknown ids are left out, and a null array gives the empty text.
     """
-    ids = F.coalesce(ids_col, F.array())
+    ids = F.array_compact(F.coalesce(ids_col, F.array()))
     return rows.withColumn("decoded", _with_codec(rows.sparkSession, tokenizer_path, Codec.decode, "string", ids))
 
 
@@ -106,7 +109,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, text_col: str = "tex
 
     def both(codec: Codec, data: bytes) -> tuple:
         ids = codec.encode(data)
-        return ids.tobytes() if packed else ids, codec.decode(ids.tolist())
+        return ids.tobytes() if packed else ids, codec.decode(ids)
 
     returns = f"struct<token_ids: {'binary' if packed else 'array<int>'}, decoded: string>"
     return with_fields(docs, _with_codec(docs.sparkSession, tokenizer_path, both, returns, utf8(text_col)))

@@ -1,33 +1,13 @@
-"""What a window over a whole table would give, computed range by range so that no task sees more than its share."""
-
-from collections.abc import Sequence
+"""Looking one row ahead in the order of a whole table, range by range, so that no task sees more than its share."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelane.llm.expressions import count_below
-from ratelane.llm.frames import attach, spare_name, store
+from ratelane.llm.frames import spare_name
 from ratelane.session import task_count
 
 
-def with_sum_before(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], amount: Column) -> DataFrame:
-    """Add ``before``: the sum of an amount over the earlier rows of the same group, in which null is a value.
-
-    Rows are sorted into ranges, so a large group spans many. Each range is summed on its own, and then shifted by the
-    totals of the group's earlier ranges. Tied rows follow each other in any order.
-    """
-    part, shift = spare_name(rows, "range"), spare_name(rows, "shift")
-    ranged = rows.repartitionByRange(*by, *order).withColumn(part, F.spark_partition_id())
-    so_far = Window.partitionBy(*by, part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Range boundaries are drawn at random, so the layout must be frozen before it is read twice.
-    summed = store(ranged.withColumn("before", F.sum(amount).over(so_far) - amount))
-
-    totals = summed.groupBy(*by, part).agg(F.sum(amount).alias("_total"))
-    earlier = F.sum("_total").over(Window.partitionBy(*by).orderBy(part)) - F.col("_total")
-    shifted = attach(summed, F.struct(*by, part), totals.select(F.struct(*by, part).alias("key"), earlier.alias(shift)))
-    return shifted.withColumn("before", F.col("before") + F.col(shift)).drop(part, shift)
-
-
 def with_next(rows: DataFrame, order: Column, value: Column) -> DataFrame:
     """Add ``next``: a value of the following row in ascending order, and for the last row that of the first.
 
