@@ -1,0 +1,16 @@
+"""Range-by-range results against sorting all rows in one place."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from ratelane.llm.ordered import with_next
+from tests.llm.corpora import assert_extras_kept, documents
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 500])
+def test_each_row_gets_its_successor_and_the_last_gets_the_first(spark, n_rows):
+    ids = [(number - 100) ** 7 for number in range(n_rows)]
+    paired = with_next(documents(spark, [(one, str(one)) for one in ids]), F.struct("doc_id"), F.col("text"))
+    rows = paired.collect()
+    assert [row.next for row in sorted(rows)] == list(map(str, ids[1:] + ids[:1]))
+    assert_extras_kept(rows)
