@@ -18,8 +18,12 @@ from ratelane.llm.html_lines import CONTAINERS, HEADINGS, Element, Line, read_li
 SMOOTHING_DEVIATION, SMOOTHING_RADIUS = 1.0, 3
 # A region with less than this share of the best region's dense text is not content.
 LEAST_REGION_SHARE = 0.5
+# What the page presents as its subject is believed unless it has less than this share of the best region's dense text.
+LEAST_SUBJECT_SHARE = 0.3
 # A line that is not a paragraph or heading is navigation if more than this share of it is links.
 MOST_LINK_SHARE = 0.6
+# A headline belongs to the content that starts at most this many lines after it.
+BYLINES = 2
 
 
 def with_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
@@ -36,7 +40,7 @@ def with_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "te
 
 def main_text(html: str) -> str:
     """The article of one page."""
-    lines, elements = read_lines(html)
+    title, lines, elements = read_lines(html)
     furniture, region_of = _furniture(elements), _regions(elements)
     eligible = [line.block not in furniture and not _is_navigation(line) for line in lines]
     if not any(eligible):
@@ -49,9 +53,12 @@ def main_text(html: str) -> str:
     dense_chars = Counter()
     for number in np.flatnonzero(levels >= cluster_threshold(levels)):
         dense_chars[region_of[lines[number].block]] += own_chars[number]
-    content = _content_regions(dense_chars, elements)
+    headline = _headline(title, lines, eligible)
+    content = _content_regions(dense_chars, elements, None if headline is None else region_of[lines[headline].block])
     kept = [number for number, line in enumerate(lines) if eligible[number] and region_of[line.block] in content]
-    return "\n".join(lines[number].text for number in [*_headline_above(lines, eligible, kept), *kept])
+    if headline is not None and kept[0] - BYLINES <= headline + 1 <= kept[0]:
+        kept.insert(0, headline)
+    return "\n".join(lines[number].text for number in kept)
 
 
 def smoothed(values: np.ndarray) -> np.ndarray:
@@ -104,22 +111,43 @@ def _regions(elements: list[Element]) -> dict[Element, Element]:
     return region_of
 
 
-def _content_regions(dense_chars: Counter, elements: list[Element]) -> set[Element]:
+def _headline(title: str, lines: list[Line], eligible: list[bool]) -> int | None:
+    """The first heading that makes up most of the page's title, or else the first of the top level."""
+    headings = [(number, line) for number, line in enumerate(lines) if line.block.tag in HEADINGS]
+    titled = [number for number, line in headings if 2 * len(line.text) > len(title) and line.text in title]
+    top_level = [number for number, line in headings if line.block.tag == "h1"]
+    return next((number for number in titled + top_level if eligible[number]), titled[0] if titled else None)
+
+
+def _content_regions(dense_chars: Counter, elements: list[Element], headed: Element | None) -> set[Element]:
     """The regions with the most dense text, and their siblings of the same kind, which are further sections.
 
-    Dense regions that are marked as articles, or failing those the ones under the headline, come before all others.
+    Only those within what the page presents as its subject are considered.
     """
-    articles = {region for region in dense_chars if region.tag == "article"}
-    headed = {region for region in dense_chars if region.holds_headline and region.parent}
-    contenders = articles or dense_chars
-    least = LEAST_REGION_SHARE * max(dense_chars[region] for region in contenders)
-    chosen = {region for region in contenders if dense_chars[region] >= least or region in headed}
-    kinds = {(one.parent, one.tag, one.classes) for one in chosen if one.classes or one.tag == "section"}
-    return chosen | {element for element in elements if (element.parent, element.tag, element.classes) in kinds}
-
-
-def _headline_above(lines: list[Line], eligible: list[bool], kept: list[int]) -> list[int]:
-    """The heading right before the content, if that has no headline of its own."""
-    before = [number for number in range(kept[0]) if eligible[number]][-1:]
-    has_headline = any(lines[number].block.tag == "h1" for number in kept)
-    return [number for number in before if lines[number].block.tag == "h1" and not has_headline]
+    totals = Counter(dense_chars)
+    for element in reversed(elements):
+        totals[element.parent] += totals[element]
+    subject = _subject(totals, max(dense_chars.values()), elements, headed)
+    inside = {subject}
+    for element in elements:
+        if element.parent in inside:
+            inside.add(element)
+
+    contenders = [region for region in dense_chars if region in inside]
+    least = LEAST_REGION_SHARE * max((dense_chars[region] for region in contenders), default=0)
+    chosen = {region for region in contenders if dense_chars[region] >= least}
+    # Unnamed boxes are known to be sections only within a subject that is less than the whole page.
+    parts = [one for one in chosen - {subject} if subject.parent or one.classes or one.tag == "section"]
+    kinds = {(one.parent, one.tag, one.classes) for one in parts}
+    sections = {element for element in elements if (element.parent, element.tag, element.classes) in kinds}
+    return chosen | sections | ({subject} if subject.parent else set())
+
+
+def _subject(totals: Counter, best: int, elements: list[Element], headed: Element | None) -> Element:
+    """The region of the headline, the fullest article, the main element or, failing those, the whole page."""
+    if headed and headed.tag == "article":
+        return headed
+    marked = [element for element in elements if element.tag in ("article", "main")]
+    marked.sort(key=lambda element: (element.tag == "main", -totals[element]))
+    claimants = [headed, *marked] if headed and headed.parent else marked
+    return next((element for element in claimants if totals[element] >= LEAST_SUBJECT_SHARE * best), elements[0])

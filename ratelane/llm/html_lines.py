@@ -44,6 +44,8 @@ FURNITURE_WORDS = frozenset(
 # Classes like "has-sidebar" or "tag-social" say something about the content, not what the element is.
 DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:\S*[-_])?(?:has|with|without|no|tag|category)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A box that opens with such a heading holds what readers wrote.
+COMMENTS_HEADING = re.compile(r"[\d\W]*(?:reader'?s?'? |user )?(?:comments?|replies|responses)[\d\W]*", re.IGNORECASE)
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -79,7 +81,7 @@ class _LineReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.current = self.root = Element("body", None)
         self.root.block = self.root
-        self.elements, self.lines = [self.root], []
+        self.elements, self.lines, self.title = [self.root], [], ""
         self._open, self._parts, self._link_chars, self._n_tags = Counter(), [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -109,7 +111,9 @@ class _LineReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self.current
-        if not element.unseen and not (element.declared_furniture and element is not element.block):
+        if element.tag == "title" and not element.parent.unseen:
+            self.title += data
+        elif not element.unseen and not (element.declared_furniture and element is not element.block):
             self._parts.append(data)
             self._link_chars += len(data.strip()) if element.in_link else 0
 
@@ -143,6 +147,8 @@ class _LineReader(HTMLParser):
             return
         if text := " ".join("".join(self._parts).split()):
             block = self.current.block
+            if block.tag in HEADINGS and not block.parent.n_lines and COMMENTS_HEADING.fullmatch(text):
+                block.parent.declared_furniture = True
             self.lines.append(Line(text, min(self._link_chars, len(text)), self._n_tags, block))
             block.n_lines += 1
             block.n_chars += len(text)
@@ -163,9 +169,9 @@ def _declares_furniture(tag: str, attributes: dict[str, str]) -> bool:
     return attributes.get("role") in FURNITURE_ROLES or not FURNITURE_WORDS.isdisjoint(named)
 
 
-def read_lines(html: str) -> tuple[list[Line], list[Element]]:
-    """The visible lines of a page, and its elements with each parent before its children."""
+def read_lines(html: str) -> tuple[str, list[Line], list[Element]]:
+    """The title and the visible lines of a page, and its elements with each parent before its children."""
     reader = _LineReader()
     reader.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     reader.close()
-    return reader.lines, reader.elements
+    return " ".join(reader.title.split()), reader.lines, reader.elements

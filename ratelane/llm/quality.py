@@ -1,6 +1,5 @@
 """Scoring documents for quality with an additive model over measures of their text."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

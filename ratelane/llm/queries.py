@@ -126,7 +126,7 @@ def simhash_groups(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, beside the size and target of its source."""
-    docs = read_corpus_table(spark, input_dir, "documents")
+    docs = spark.read.parquet(f"{input_dir}/documents.parquet")
     sized = store(docs.select("doc_id", "source", mixing.word_count("text").alias("size")))
     targets = mix_targets(mixing.source_sizes(sized, F.col("size")))
     allotted = mixing.with_taken(sized, targets, F.col("size"))

@@ -28,6 +28,8 @@ LAYOUTS = {
         <form><p>{NOTE}</p><input><button>Send</button></form><div role="contentinfo">{NOTE}</div>""",
     "unnamed": f"""<div>{LINKS}</div><div><div>{HEADLINE}{PARAGRAPHS}</div><div><h3>More</h3>{LINKS}<p>{NOTE}</p></div>
         <div><h3>Remarks</h3>{REMARKS}</div></div><div>{NOTE}</div>""",
+    "many remarks": f"<div>{HEADLINE}{PARAGRAPHS}</div><div>{f'<p>{line(8, 60)}</p>' * 9}</div>",
+    "remarks within": f"<article>{HEADLINE}{PARAGRAPHS}<div><h2>6 Comments</h2>{REMARKS}</div></article>",
     "table": f"<table><tr><td>{LINKS}<td>{HEADLINE}{PARAGRAPHS}<td>{NOTE}{LINKS}<tr><td>{NOTE}</table>",
     "bare": f"{LINKS}{HEADLINE}{PARAGRAPHS}{LINKS}",
     "headline apart": f"<div>{LINKS}</div><div>{HEADLINE}<div>{PARAGRAPHS}</div></div><div>{NOTE}</div>",
