@@ -40,8 +40,8 @@ SEEKERS_AT_ONCE = 1 << 10
 # Donors whose pattern of gaps would fill less than this share of a region all go to one, numbered ``REST``.
 RARE_SHARE = 1 / 8
 REST = -1
-# A place is the number of a region, or of a region and then, in this many lower bits, of one of its parts.
-PLACE, PART_BITS = ["block", "place"], 24
+# Donors and seekers meet by these columns. Dividing a region adds this many lower bits to its number.
+PLACE, PART_BITS = ["block", "region"], 24
 
 # This code travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -102,7 +102,7 @@ def _as_points(df: DataFrame, within: Sequence[str], axes: Sequence[str], carrie
     comparable = df.dropna(subset=list(within)).dropna("all", subset=list(axes))
     points = comparable.selectExpr("id", *carried, f"concat({block}) AS block", f"array({x})::array<double> AS x")
     lot = "shiftrightunsigned(xxhash64(id), 1) AS lot"
-    return points.selectExpr("xxhash64(block, x) AS print", "*", lot, "0L AS place")
+    return points.selectExpr("xxhash64(block, x) AS print", "*", lot, "0L AS region")
 
 
 def _coordinates(points: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
@@ -199,7 +199,7 @@ def _replaced(rows: pa.RecordBatch, name: str, values: np.ndarray) -> pa.RecordB
 
 
 def _moved(rows: pa.RecordBatch, region: np.ndarray) -> pa.RecordBatch:
-    return _replaced(rows, "place", (rows["place"].to_numpy() << PART_BITS) + region)
+    return _replaced(rows, "region", (rows["region"].to_numpy() << PART_BITS) + region)
 
 
 def _placed(rows: DataFrame, route: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]) -> DataFrame:

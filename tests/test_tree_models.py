@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from ratelane.jobs import baselines, engineering, head_to_head, tuning
@@ -96,10 +97,12 @@ def vectors(curved):
     return boosting.training_vectors(curved, curved.columns[3:], 2500)
 
 
-def test_the_groves_of_a_shallow_forest_hold_different_trees(vectors):
-    fitted = shallow_trees.fit_forest(vectors.where("train"), n_trees=25, max_depth=6)
-    shapes = {tree.toDebugString.partition("\n")[2] for grove in fitted.groves for tree in grove.trees}
-    assert len(shapes) == 25 and rmse(fitted.with_output(vectors.where("NOT train"))) < 0.45
+def test_the_groves_of_a_shallow_forest_hold_different_trees(vectors, monkeypatch):
+    trees = []
+    fail_on_call(monkeypatch, RandomForestRegressionModel, "transform", when=lambda grove, _: trees.extend(grove.trees))
+    fitted = shallow_trees.fit_forest(vectors.where("train"), vectors.where("NOT train"), n_trees=25, max_depth=6)
+    assert len({tree.toDebugString.partition("\n")[2] for tree in trees}) == 25
+    assert rmse(fitted.predicted) < 0.45 and fitted.shares.sum() == pytest.approx(1)
 
 
 def test_boosting_comes_close_to_the_noise_with_deep_trees_of_few_leaves(curved, vectors):
