@@ -54,8 +54,10 @@ def main_text(html: str) -> str:
     for number in np.flatnonzero(levels >= cluster_threshold(levels)):
         dense_chars[region_of[lines[number].block]] += own_chars[number]
     headline = _headline(title, lines, eligible)
-    content = _content_regions(dense_chars, elements, None if headline is None else region_of[lines[headline].block])
-    kept = [number for number, line in enumerate(lines) if eligible[number] and region_of[line.block] in content]
+    regions = {number: region_of[line.block] for number, line in enumerate(lines) if eligible[number]}
+    headed = None if headline is None else region_of[lines[headline].block]
+    content = _content_regions(dense_chars, elements, headed if headed in regions.values() else None)
+    kept = [number for number, region in regions.items() if region in content]
     if headline is not None and kept[0] - BYLINES <= headline + 1 <= kept[0]:
         kept.insert(0, headline)
     return "\n".join(lines[number].text for number in kept)

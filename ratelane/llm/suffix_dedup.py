@@ -61,7 +61,7 @@ def with_repeated_spans(
 
 def text_outside(text: Column, byte_spans: Column) -> Column:
     """A text without the characters that lie wholly within spans of bytes; null stays null."""
-    return per_row(_without_spans, "string", text.cast("binary"), byte_spans)
+    return per_row(_without_spans, "binary", text.cast("binary"), byte_spans).cast("string")
 
 
 def _without_spans(data: bytes | None, byte_spans: list[dict[str, int]]) -> bytes | None:

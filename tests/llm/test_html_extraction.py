@@ -53,6 +53,7 @@ def test_the_article_is_found_whole_and_alone(layout):
     [
         ("<p> a&amp;b &lt;i&gt;\n\t caf&eacute; &#x1F600; un<b>bro</b>ken <a href=x>link</a></p>", None),
         ("a&b &lt;i> café<!-- x --> 😀<svg><title>icon</title></svg> un<![odd]>broken link<a hre", None),
+        ("<title>Only</title><article><header><h1>Only</h1></header></article><p>elsewhere", "Only\nelsewhere"),
         ("<nav>only a menu</nav><script>unclosed", ""),
     ],
 )
