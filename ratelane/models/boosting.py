@@ -93,7 +93,7 @@ def training_vectors(rows: DataFrame, features: Sequence[str], n_rows: int, fits
     """
     least, most = PARTITION_ROWS
     cores = rows.sparkSession.sparkContext.defaultParallelism // fits_at_once
-    partitions = max(2, min(cores, n_rows // least), math.ceil(n_rows / most))
+    partitions = max(1, min(cores, n_rows // least), math.ceil(n_rows / most))
     laid_out = rows.repartition(partitions, "load_id").sortWithinPartitions("load_id")
     return checkpoint(with_vector(laid_out, features).drop(*features))
 

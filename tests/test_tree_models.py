@@ -171,8 +171,11 @@ def errors_of_the_median(sample_dir):
     return (rates[~train] - rates[train].median()).abs()
 
 
-def test_the_chosen_model_predicts_later_loads(spark, sample_dir, tmp_path, errors_of_the_median):
+def test_the_chosen_model_predicts_later_loads(spark, sample_dir, tmp_path, errors_of_the_median, monkeypatch):
+    models = []
+    fail_on_call(monkeypatch, boosting.BoostedTrees, "with_output", when=lambda model, _: models.append(model))
     predicted = baselines.holdout_predictions(spark, sample_dir, str(tmp_path)).toPandas()
+    assert [model.n_trees for model in models] == [300]
     assert len(predicted) == len(errors_of_the_median) == len(published_csv(tmp_path, "holdout_predictions"))
     assert predicted.residual.abs().median() < errors_of_the_median.median() / 4
 
