@@ -147,9 +147,10 @@ def _content_regions(dense_chars: Counter, elements: list[Element], headed: Elem
 
 def _subject(totals: Counter, best: int, elements: list[Element], headed: Element | None) -> Element:
     """The region of the headline, the fullest article, the main element or, failing those, the whole page."""
-    if headed and headed.tag == "article":
-        return headed
     marked = [element for element in elements if element.tag in ("article", "main")]
     marked.sort(key=lambda element: (element.tag == "main", -totals[element]))
-    claimants = [headed, *marked] if headed and headed.parent else marked
-    return next((element for element in claimants if totals[element] >= LEAST_SUBJECT_SHARE * best), elements[0])
+    for element in [headed, *marked] if headed and headed.parent else marked:
+        is_credible = totals[element] >= LEAST_SUBJECT_SHARE * best or (element is headed and element.tag == "article")
+        if is_credible and not (element.holds_headline and element.n_lines == 1):
+            return element
+    return elements[0]
