@@ -32,7 +32,8 @@ def spaced_words(text: Column | str) -> Column:
 
 def document_key(id_col: str, text_col: str) -> Column:
     """A join key that is never null and tells documents apart even where their ids are null or repeated."""
-    return F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(or_empty(text_col)).alias("text_hash"))
+    # This is the type that the key has once stored. With any other, Spark would shuffle again to join the two.
+    return F.struct(id_col, F.xxhash64(or_empty(text_col))).cast("struct<id: long, text_hash: long>")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

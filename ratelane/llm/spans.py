@@ -16,7 +16,8 @@ def with_merged_spans(docs: DataFrame, key: Column, ranges: DataFrame, spans_col
     gathered = ranges.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
     starts, ends = (F.sort_array(F.col("ranges")[side]) for side in ("start", "end"))
     merged = let(starts, lambda opening: let(ends, lambda closing: _union(opening, closing)))
-    found = attach(docs, key, store(gathered.select("key", merged.alias(spans_col))))
+    # The spans grow with the corpus, so they are never broadcast; joining by hash spares sorting the texts.
+    found = attach(docs, key, store(gathered.select("key", merged.alias(spans_col))).hint("shuffle_hash"))
     return found.withColumn(spans_col, F.coalesce(spans_col, F.array().cast(SPANS)))
 
 

@@ -5,14 +5,13 @@ a walk. A node is a *junction* if the walks through it do not all arrive and lea
 junctions and joins them back onto the walks; cut there, the walks fall into maximal nonbranching paths (as in Minkin,
 Pham and Medvedev, 2017). Every occurrence of an edge lies in an occurrence of the same whole path, so a passage of any
 length is judged as one row. An occurrence counts as a repeat only if the words at its coordinates have the same
-SHA-256 as those at the path's place in an earlier document.
+128-bit digest as those at the path's place in an earlier document.
 
-Only edges whose anchor (see ``winnowing``) occurs in two documents enter the graph, as no other edge can repeat.
+Only edges whose anchor (see ``winnowing``) occurs in two documents enter the graph, as no other edge can repeat, and
+equal walks enter it once.
 """
 
-import hashlib
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import xxhash
@@ -46,13 +45,16 @@ def with_repeated_spans(
     if min_words < 2:
         raise ValueError("min_words must be at least 2")
     key = document_key(id_col, text_col)
-    walks = store(_candidate_walks(docs.select(key.alias("key"), utf8(text_col).alias("data")), min_words))
-    paths = store(_nonbranching_paths(walks, min_words))
+    stretches = store(_candidate_stretches(docs.select(key.alias("key"), utf8(text_col).alias("data")), min_words))
+    paths = store(_nonbranching_paths(stretches, min_words))
 
-    sources = paths.groupBy("first_edge", "digest").agg(F.min("key.id").alias("source_id"), F.count("*").alias("n"))
-    verified = paths.join(store(sources.where("n > 1 AND source_id IS NOT NULL")), ["first_edge", "digest"])
-    later = verified.where(~F.col("key.id").eqNullSafe(F.col("source_id")))
-    return spans.with_merged_spans(docs, key, later.select("key", "start", "end"), spans_col)
+    path = ["first_edge", "digest"]
+    sources = paths.groupBy(path).agg(F.min("first_id").alias("source_id"), F.sum("copies").alias("n"))
+    verified = paths.join(_lookup(sources.where("n > 1 AND source_id IS NOT NULL")), path)
+    located = stretches.join(_lookup(verified.select("content", "start", "end", "source_id")), "content")
+    later = located.where(~F.col("key.id").eqNullSafe(F.col("source_id")))
+    ranges = later.selectExpr("key", "offset + start AS start", "offset + end AS end")
+    return spans.with_merged_spans(docs, key, ranges, spans_col)
 
 
 def text_outside(text: Column, word_spans: Column) -> Column:
@@ -61,33 +63,44 @@ def text_outside(text: Column, word_spans: Column) -> Column:
     return F.when(F.size(word_spans) > 0, kept).otherwise(text)
 
 
-def _candidate_walks(texts: DataFrame, k: int) -> DataFrame:
-    """The stretches of documents whose edges may repeat, as (key, offset, data, walk)."""
+def _lookup(summary: DataFrame) -> DataFrame:
+    """A stored summary that grows with the corpus: joined by hash, so the far longer other side is never sorted."""
+    return store(summary).hint("shuffle_hash")
+
+
+def _candidate_stretches(texts: DataFrame, k: int) -> DataFrame:
+    """The stretches of documents whose edges may repeat, as (key, offset, data) with a digest of their ``content``."""
     cut = rows_from(partial(_anchor, k=k), {"anchor": "long", "start": "int", "end": "int"}, F.col("data"))
     pieces = store(texts.select("key", cut))
     holder = F.xxhash64("key.id")
     shared = pieces.groupBy("anchor").agg((F.min(holder) != F.max(holder)).alias("shared")).where("shared")
-    wanted = pieces.join(store(shared.select("anchor")), "anchor", "left_semi").groupBy("key")
+    wanted = pieces.join(_lookup(shared.select("anchor")), "anchor", "left_semi").groupBy("key")
     wanted = wanted.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("pieces"))
 
-    bounds = F.col("pieces.start"), F.col("pieces.end")
-    stretches = rows_from(partial(_stretches, k=k), {"offset": "int", "data": "binary"}, F.col("data"), *bounds)
-    holders = texts.dropDuplicates(["key"]).join(wanted, "key")
-    return holders.select("key", stretches).withColumn("walk", F.monotonically_increasing_id())
+    fields, bounds = {"offset": "int", "data": "binary", "content": "binary"}, ("pieces.start", "pieces.end")
+    stretches = rows_from(partial(_stretches, k=k), fields, F.col("data"), *map(F.col, bounds))
+    return texts.dropDuplicates(["key"]).join(wanted, "key").select("key", stretches)
+
 
+def _nonbranching_paths(stretches: DataFrame, k: int) -> DataFrame:
+    """The paths of the compacted graph along each different stretch, as (content, start, end, first_edge, digest).
+
+    ``copies`` counts the stretches with that content, and ``first_id`` is the least id among their documents.
+    """
+    holders = F.min("key.id").alias("first_id"), F.count("*").alias("copies")
+    distinct = stretches.groupBy("content").agg(F.first("data").alias("data"), *holders)
+    walks = store(distinct.withColumn("walk", F.monotonically_increasing_id()))
 
-def _nonbranching_paths(walks: DataFrame, k: int) -> DataFrame:
-    """Every occurrence of a path of the compacted graph, as (key, start, end, first_edge, digest)."""
     steps = rows_from(partial(_visits, k=k), {"node": "long", "turn": "long", "step": "int"}, F.col("data"))
     # Every word becomes a row, so the walks are spread over more tasks than their bytes would get.
     visits = walks.select("walk", "data").repartition(task_count(walks.sparkSession), "walk").select("walk", steps)
     junctions = visits.groupBy("node").agg((F.min("turn") != F.max("turn")).alias("branches")).where("branches")
-    at_junctions = visits.join(store(junctions.select("node")), "node", "left_semi")
+    at_junctions = visits.join(_lookup(junctions.select("node")), "node", "left_semi")
     cuts = at_junctions.groupBy("walk").agg(F.collect_list("step").alias("cuts"))
 
     fields = {"start": "int", "end": "int", "first_edge": "long", "digest": "binary"}
-    paths = rows_from(partial(_paths, k=k), fields, F.col("data"), F.col("offset"), F.col("cuts"))
-    return walks.join(cuts, "walk", "left").select("key", paths)
+    paths = rows_from(partial(_paths, k=k), fields, F.col("data"), F.col("cuts"))
+    return walks.join(cuts, "walk", "left").select("content", "first_id", "copies", paths)
 
 
 def _tokens(words: list[bytes]) -> np.ndarray:
@@ -98,14 +111,15 @@ def _anchor(data: bytes, k: int) -> tuple[list[int], ...]:
     return anchored_pieces(_tokens(data.split()), k, max(1, k // 3))
 
 
-def _stretches(data: bytes, starts: list[int], ends: list[int], k: int) -> tuple[list[int], list[bytes]]:
+def _stretches(data: bytes, starts: list[int], ends: list[int], k: int) -> tuple[list, ...]:
     """Join each piece to the one before it if it goes on from that one's last node."""
     words, stretches = data.split(), []
     for start, end in zip(starts, ends):
         if stretches and start == stretches[-1][1] - (k - 1):
             start = stretches.pop()[0]
         stretches.append((start, end))
-    return [start for start, _ in stretches], [b" ".join(words[start:end]) for start, end in stretches]
+    texts = [b" ".join(words[start:end]) for start, end in stretches]
+    return [start for start, _ in stretches], texts, list(map(xxhash.xxh3_128_digest, texts))
 
 
 def _visits(data: bytes, k: int) -> tuple[np.ndarray, ...]:
@@ -116,13 +130,10 @@ def _visits(data: bytes, k: int) -> tuple[np.ndarray, ...]:
     return nodes, window_hashes(edges, 2), np.arange(len(nodes), dtype=np.int32)
 
 
-def _paths(data: bytes, offset: int, cuts: list[int] | None, k: int) -> tuple[list, ...]:
+def _paths(data: bytes, cuts: list[int] | None, k: int) -> tuple:
     words = data.split()
     edges = window_hashes(_tokens(words), k)
-    bounds = [(first, last + k - 1) for first, last in pairwise(sorted({0, len(edges), *(cuts or ())}))]
-    return (
-        [offset + start for start, _ in bounds],
-        [offset + end for _, end in bounds],
-        edges[[start for start, _ in bounds]],
-        [hashlib.sha256(b" ".join(words[start:end])).digest() for start, end in bounds],
-    )
+    junctions = sorted({0, len(edges), *(cuts or ())})
+    starts, ends = junctions[:-1], [node + k - 1 for node in junctions[1:]]
+    digests = [xxhash.xxh3_128_digest(b" ".join(words[start:end])) for start, end in zip(starts, ends)]
+    return starts, ends, edges[starts], digests
