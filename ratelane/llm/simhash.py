@@ -84,7 +84,7 @@ def drop_near_copies(
     others = F.to_json(F.struct("*").dropFields(text_col))
     keyed = docs.withColumns({key: document_key(id_col, text_col), place: F.xxhash64(others)})
     once = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place))).where(F.col(place) == 1)
-    return once.join(firsts, key, "left_semi").drop(key, place)
+    return once.join(firsts.hint("shuffle_hash"), key).drop(key, place)
 
 
 def _with_first_of_group(docs: DataFrame, distance: int, shingle_words: int, id_col: str, text_col: str) -> DataFrame:

@@ -13,6 +13,7 @@ from ratelane.llm import golay, simhash
 from ratelane.llm.components import connected_components
 from ratelane.sources.scratch import small_frame
 from tests.llm.corpora import ODD_TEXTS, assert_extras_kept, documents, prose
+from tests.support import physical_plan
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -86,5 +87,12 @@ def test_components_of_a_long_path_a_star_and_a_pair(spark):
     assert all(label in group[node] for node, label in labels.items())
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    kept = simhash.drop_near_copies(docs)
+    above_the_texts = physical_plan(kept).partition("FileScan")[0]
+    assert above_the_texts.count("Exchange") == 1 and kept.columns == docs.columns
+
+
 def test_an_empty_table_stays_empty(spark):
     assert simhash.near_copy_groups(documents(spark, [])).collect() == []
