@@ -1,5 +1,7 @@
 """Folder listings and small text files, on whichever file system Spark itself can reach."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import SparkSession
 
 
@@ -49,12 +51,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def make_transient_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Create a folder that did not exist, and have it removed when the application ends."""
+def make_transient_folder(spark: SparkSession, parent: str, name: str, owner: ExitStack | None = None) -> str:
+    """Create a folder that did not exist, and have it removed when its owner closes or the application ends."""
     path = f"{parent.rstrip('/')}/{name}"
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    if owner is not None:
+        owner.callback(file_system.delete, location, True)
     return path

@@ -6,7 +6,9 @@ They live in the shared folder that the cluster names in ``spark.checkpoint.dir`
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,7 @@ SMALL_ROWS = 50_000
 SMALL_BYTES = 32 << 20
 
 _choosing_folder = threading.Lock()
+_owner: ContextVar[ExitStack | None] = ContextVar("scratch_owner", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,8 +43,18 @@ def _local_stand_in(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An empty shared folder that lasts until the application ends."""
-    return files.make_transient_folder(spark, shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    """An empty shared folder that lasts until the application ends, unless it is made within ``owned_by``."""
+    return files.make_transient_folder(spark, shared_folder(spark), f"{label}-{uuid.uuid4().hex}", _owner.get())
+
+
+@contextmanager
+def owned_by(owner: ExitStack) -> Iterator[None]:
+    """Let the scratch folders and tables that this thread makes within the block last only until ``owner`` closes."""
+    token = _owner.set(owner)
+    try:
+        yield
+    finally:
+        _owner.reset(token)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
