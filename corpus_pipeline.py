@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelane.llm import bpe, mixing, quality, queries, simhash, spans, suffix_dedup
-from ratelane.llm.frames import spare_name, store
+from ratelane.llm.frames import in_stages, spare_name
 from ratelane.session import build_session
 from ratelane.sources.outputs import Outputs
 
@@ -67,9 +67,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing the result of each as Parquet for the next to read."""
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    return in_stages(docs, [lambda kept, stage=stage: stage(spark, kept, sf_dir) for _, stage in STAGES])
 
 
 def main() -> None:

@@ -4,12 +4,14 @@ A summary is stored before it is joined. Both sides of the join then have a shuf
 adaptive execution split a crowded key over many tasks.
 """
 
+from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratelane.sources.scratch import materialize
+from ratelane.sources.scratch import materialize, owned_by
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -25,6 +27,23 @@ def store(rows: DataFrame) -> DataFrame:
         conf.set(RELEASE_SHUFFLES, before)
 
 
+def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each stage to the stored result of the one before it, and return the stored result of the last.
+
+    Once a stage's result is stored, its working tables and the result before it are removed. The scratch space needed
+    is therefore that of the largest stage, not of all together. The rows that were given are never touched.
+    """
+    current = ExitStack()
+    for stage in stages:
+        following = ExitStack()
+        with current, owned_by(current):
+            result = stage(rows)
+            with owned_by(following):
+                rows = store(result)
+        current = following
+    return rows
+
+
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}
