@@ -3,9 +3,10 @@
 Articles spend few tags on much text, and menus many tags on little. The ratio of each line is smoothed with a Gaussian,
 so that a short line among long ones rises and a long line among links sinks, and the lines are split at a threshold
 into two clusters. The regions of the page that hold most of the upper cluster are content and are kept whole, short
-headings and paragraphs included. Text in links, and in what a page itself declares to be furniture, counts as none.
+headings and paragraphs included. Text in links and in a page's furniture (see ``html_furniture``) counts as none.
 """
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from ratelane.llm.batches import per_row
 from ratelane.llm.expressions import utf8
+from ratelane.llm.html_furniture import furniture
 from ratelane.llm.html_lines import CONTAINERS, HEADINGS, Element, Line, read_lines
 
 SMOOTHING_DEVIATION, SMOOTHING_RADIUS = 1.0, 3
@@ -20,10 +22,10 @@ SMOOTHING_DEVIATION, SMOOTHING_RADIUS = 1.0, 3
 LEAST_REGION_SHARE = 0.5
 # What the page presents as its subject is believed unless it has less than this share of the best region's dense text.
 LEAST_SUBJECT_SHARE = 0.3
-# A line that is not a paragraph or heading is navigation if more than this share of it is links.
-MOST_LINK_SHARE = 0.6
 # A headline belongs to the content that starts at most this many lines after it.
 BYLINES = 2
+# What separates the headline from the name of the site in a page's title.
+TITLE_SEPARATOR = re.compile(r" [-–—|·:»]+ ")
 
 
 def with_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
@@ -41,8 +43,8 @@ def with_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "te
 def main_text(html: str) -> str:
     """The article of one page."""
     title, lines, elements = read_lines(html)
-    furniture, region_of = _furniture(elements), _regions(elements)
-    eligible = [line.block not in furniture and not _is_navigation(line) for line in lines]
+    excluded, region_of = furniture(elements, lines), _regions(elements)
+    eligible = [line.block not in excluded and not _is_navigation(line) for line in lines]
     if not any(eligible):
         return ""
     own_chars = np.array([max(1, len(line.text) - line.link_chars) for line in lines]) * eligible
@@ -55,6 +57,11 @@ def main_text(html: str) -> str:
         dense_chars[region_of[lines[number].block]] += own_chars[number]
     headline = _headline(title, lines, eligible)
     regions = {number: region_of[line.block] for number, line in enumerate(lines) if eligible[number]}
+    # Text among many links of its own region, as in a sidebar or a footer, counts for less.
+    n_shown = Counter(region_of[line.block] for line in lines if line.block not in excluded)
+    for region, n_eligible in Counter(regions.values()).items():
+        if region in dense_chars:
+            dense_chars[region] *= n_eligible / n_shown[region]
     headed = None if headline is None else region_of[lines[headline].block]
     content = _content_regions(dense_chars, elements, headed if headed in regions.values() else None)
     kept = [number for number, region in regions.items() if region in content]
@@ -80,26 +87,7 @@ def cluster_threshold(values: np.ndarray) -> float:
 
 def _is_navigation(line: Line) -> bool:
     is_prose = line.block.tag == "p" or line.block.tag in HEADINGS
-    return not is_prose and line.link_chars > MOST_LINK_SHARE * len(line.text)
-
-
-def _furniture(elements: list[Element]) -> set[Element]:
-    """Everything within declared furniture, unless that wraps the whole content or is an article's own heading."""
-    found, titles, page_chars = set(), set(), elements[0].n_chars
-    for element in elements[1:]:
-        parent = element.parent
-        wraps_content = element.holds_main or (element.holds_headline and 2 * element.n_chars > page_chars)
-        if parent in titles:
-            titles.add(element)
-            if element.block.tag not in HEADINGS:
-                found.add(element)
-        elif parent in found:
-            found.add(element)
-        elif element.declared_furniture and not (wraps_content and element.tag != "header"):
-            found.add(element)
-            if parent.tag in ("article", "main") and (element.tag == "header" or element.holds_headline):
-                titles.add(element)
-    return found
+    return not is_prose and line.is_mostly_links
 
 
 def _regions(elements: list[Element]) -> dict[Element, Element]:
@@ -114,11 +102,13 @@ def _regions(elements: list[Element]) -> dict[Element, Element]:
 
 
 def _headline(title: str, lines: list[Line], eligible: list[bool]) -> int | None:
-    """The first heading that makes up most of the page's title, or else the first of the top level."""
+    """The first heading that makes up most of the title, else that of the top level, else a line that starts it."""
     headings = [(number, line) for number, line in enumerate(lines) if line.block.tag in HEADINGS]
     titled = [number for number, line in headings if 2 * len(line.text) > len(title) and line.text in title]
     top_level = [number for number, line in headings if line.block.tag == "h1"]
-    return next((number for number in titled + top_level if eligible[number]), titled[0] if titled else None)
+    openings = title, TITLE_SEPARATOR.split(title)[0]
+    plain = [number for number, line in enumerate(lines) if line.text in openings]
+    return next((number for number in titled + top_level + plain if eligible[number]), titled[0] if titled else None)
 
 
 def _content_regions(dense_chars: Counter, elements: list[Element], headed: Element | None) -> set[Element]:
@@ -146,11 +136,11 @@ def _content_regions(dense_chars: Counter, elements: list[Element], headed: Elem
 
 
 def _subject(totals: Counter, best: int, elements: list[Element], headed: Element | None) -> Element:
-    """The region of the headline, the fullest article, the main element or, failing those, the whole page."""
-    marked = [element for element in elements if element.tag in ("article", "main")]
-    marked.sort(key=lambda element: (element.tag == "main", -totals[element]))
+    """The region of the headline, the fullest declared content, the main element or, failing those, the whole page."""
+    marked = [element for element in elements if element.declared_content]
+    marked.sort(key=lambda element: (element.tag == "main", element.tag != "article", -totals[element]))
     for element in [headed, *marked] if headed and headed.parent else marked:
-        is_credible = totals[element] >= LEAST_SUBJECT_SHARE * best or (element is headed and element.tag == "article")
+        is_credible = totals[element] >= LEAST_SUBJECT_SHARE * best or (element is headed and element.declared_content)
         if is_credible and not (element.holds_headline and element.n_lines == 1):
             return element
     return elements[0]

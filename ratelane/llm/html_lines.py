@@ -37,15 +37,24 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
-    "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
-    "share sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
+    "cookies copyright footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination "
+    "popup promo recommended related replies reply share sharing sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar trending widget".split()
 )
+# How pages declare their content: by element, or by a whole class or id like "post" or "entry-content".
+CONTENT_TAGS = ("article", "main")
+CONTENT_NAME = re.compile(r"(?<!\S)(?:article|entry|post|story)(?:[-_]*(?:body|content|text))?(?!\S)", re.IGNORECASE)
+CONTROLS = frozenset("button input select textarea".split())
 # Classes like "has-sidebar" or "tag-social" say something about the content, not what the element is.
 DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:\S*[-_])?(?:has|with|without|no|tag|category)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# A box that opens with such a heading holds what readers wrote.
-COMMENTS_HEADING = re.compile(r"[\d\W]*(?:reader'?s?'? |user )?(?:comments?|replies|responses)[\d\W]*", re.IGNORECASE)
+# What follows such a heading in its box was written by readers. Without a count, "Responses" may head a section.
+COMMENTS_HEADING = re.compile(
+    r"[\d\W]*(?:reader'?s?'? |user )?comments?[\d\W]*|(?=.*\d)[\d\W]*(?:replies|responses)[\d\W]*", re.IGNORECASE
+)
+# A line is taken for a link if more than this share of it is links.
+MOST_LINK_SHARE = 0.6
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -57,13 +66,23 @@ class Element:
     parent: "Element | None"
     classes: str = ""
     declared_furniture: bool = False
+    declared_content: bool = False
+    in_content: bool = False
     unseen: bool = False
     in_link: bool = False
     block: "Element | None" = None
+    first_line: int = 0
     n_lines: int = 0
     n_chars: int = 0
     holds_main: bool = False
     holds_headline: bool = False
+    holds_control: bool = False
+    comments_began: bool = False
+
+    @property
+    def line_numbers(self) -> range:
+        """The lines within a block."""
+        return range(self.first_line, self.first_line + self.n_lines)
 
 
 @dataclass(frozen=True, slots=True)
@@ -74,6 +93,17 @@ class Line:
     link_chars: int
     n_tags: int
     block: Element
+    opens_with_link: bool
+
+    @property
+    def is_mostly_links(self) -> bool:
+        """Whether the line is little more than its links."""
+        return self.link_chars > MOST_LINK_SHARE * len(self.text)
+
+    @property
+    def is_running_text(self) -> bool:
+        """Whether the line is neither a heading nor a link."""
+        return self.block.tag not in HEADINGS and not self.is_mostly_links
 
 
 class _LineReader(HTMLParser):
@@ -83,6 +113,7 @@ class _LineReader(HTMLParser):
         self.root.block = self.root
         self.elements, self.lines, self.title = [self.root], [], ""
         self._open, self._parts, self._link_chars, self._n_tags = Counter(), [], 0, 0
+        self._opens_with_link = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -90,10 +121,14 @@ class _LineReader(HTMLParser):
                 self.handle_endtag(self.current.block.tag)
             self._end_line()
         self._n_tags += 1
+        self.current.holds_control |= tag in CONTROLS
         if tag in VOID or tag in ("html", "head", "body"):
             return
         parent, named = self.current, {name: value or "" for name, value in attrs}
-        element = Element(tag, parent, named.get("class", ""), _declares_furniture(tag, named))
+        element = Element(tag, parent, named.get("class", ""), first_line=len(self.lines))
+        element.declared_furniture = parent.comments_began or _declares_furniture(tag, named)
+        element.declared_content = _declares_content(tag, named)
+        element.in_content = parent.in_content or (parent.declared_content and parent.tag != "main")
         element.unseen = parent.unseen or tag in UNSEEN or _is_hidden(named)
         element.in_link = parent.in_link or (tag == "a" and "href" in named)
         element.block = element if tag in BLOCKS else parent.block
@@ -116,6 +151,8 @@ class _LineReader(HTMLParser):
         elif not element.unseen and not (element.declared_furniture and element is not element.block):
             self._parts.append(data)
             self._link_chars += len(data.strip()) if element.in_link else 0
+            if self._opens_with_link is None and data.strip():
+                self._opens_with_link = element.in_link
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do; the standard parser fails on sections that it does not know."""
@@ -138,6 +175,7 @@ class _LineReader(HTMLParser):
         parent.n_chars += element.n_chars
         parent.holds_main |= element.holds_main
         parent.holds_headline |= element.holds_headline
+        parent.holds_control |= element.holds_control
         self._open[element.tag] -= 1
         self.current = parent
         return element.tag
@@ -147,13 +185,14 @@ class _LineReader(HTMLParser):
             return
         if text := " ".join("".join(self._parts).split()):
             block = self.current.block
-            if block.tag in HEADINGS and not block.parent.n_lines and COMMENTS_HEADING.fullmatch(text):
-                block.parent.declared_furniture = True
-            self.lines.append(Line(text, min(self._link_chars, len(text)), self._n_tags, block))
+            if block.tag in HEADINGS - {"h1"} and COMMENTS_HEADING.fullmatch(text):
+                block.declared_furniture = block.parent.comments_began = True
+                block.parent.declared_furniture |= not block.parent.n_lines
+            self.lines.append(Line(text, min(self._link_chars, len(text)), self._n_tags, block, self._opens_with_link))
             block.n_lines += 1
             block.n_chars += len(text)
             self._n_tags = 0
-        self._parts, self._link_chars = [], 0
+        self._parts, self._link_chars, self._opens_with_link = [], 0, None
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
@@ -169,6 +208,11 @@ def _declares_furniture(tag: str, attributes: dict[str, str]) -> bool:
     return attributes.get("role") in FURNITURE_ROLES or not FURNITURE_WORDS.isdisjoint(named)
 
 
+def _declares_content(tag: str, attributes: dict[str, str]) -> bool:
+    names = (attributes.get(name, "") for name in ("class", "id", "itemprop"))
+    return tag in CONTENT_TAGS or (tag in CONTAINERS and any(map(CONTENT_NAME.search, names)))
+
+
 def read_lines(html: str) -> tuple[str, list[Line], list[Element]]:
     """The title and the visible lines of a page, and its elements with each parent before its children."""
     reader = _LineReader()

@@ -19,7 +19,21 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{line(n, 3)}</a></li>' for n in ra
 NOTE = line(5, 25)
 # Made-up remarks of readers.
 REMARKS = "".join(f'<div><div><a href="/u">user{n}</a></div><p>{line(n, 25)}</p></div>' for n in range(10, 16))
+LONG_REMARKS = {
+    "named first": "".join(f"<div><b>user{n}</b><p>{line(n, 400)}</p></div>" for n in range(3)),
+    "dated last": "".join(f"<div><p>{line(n, 400)}</p><span>2024-03-0{n + 1}</span></div>" for n in range(3)),
+    "in one line": "".join(f'<div><p><a href="/u">user{n}</a>: {line(n, 400)}</p></div>' for n in range(3)),
+    "as teasers": "".join(f'<div><h4><a href="/t">{line(n, 5)}</a></h4><p>{line(n, 400)}</p></div>' for n in range(3)),
+}
 LAYOUTS = {
+    **{
+        f"unnamed remarks {kind}": f"<article>{HEADLINE}{PARAGRAPHS}<div><h3>Voices</h3>{remarks}</div></article>"
+        for kind, remarks in LONG_REMARKS.items()
+    },
+    "remarks after a heading": f"<article>{HEADLINE}{PARAGRAPHS}<h2>Comments</h2><p>{NOTE}</p></article>",
+    "layout named after its sidebar": f"""<div class="layout sidebar-left"><div class="post">{HEADLINE}{PARAGRAPHS}
+        </div><div class="sidebar"><p>{NOTE}</p></div></div><footer>{line(9, 900)}</footer>""",
+    "unnamed notice": f"{HEADLINE}{PARAGRAPHS}<div><p>{line(9, 300)}</p><button>Agree</button></div>",
     "semantic": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article><header>{HEADLINE}</header>
         {PARAGRAPHS}<aside>{NOTE}</aside><div class="ad-slot">{NOTE}</div><footer>{NOTE}</footer></article>
         <section id="comments"><article><p>{line(6, 900)}</p></article></section></main><footer>{NOTE}</footer>""",
@@ -48,6 +62,31 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(page).split("\n") == ["A headline", *BLOCKS]
 
 
+def test_a_short_article_is_found_by_the_start_of_the_title():
+    title = "<title>Brief | The name of a site</title>"
+    page = f"{title}<div><p>{line(1, 40)}</p><p>{NOTE}</p></div><div><div><b>Brief</b></div><p>{line(2, 30)}</p></div>"
+    assert main_text(page).split("\n") == ["Brief", line(2, 30)]
+
+
+@pytest.mark.parametrize(
+    "part, after",
+    [
+        ("<li><b>{}</b><p>{}</p></li>", []),
+        ("<section><h2>{}</h2><p>{}</p></section>", []),
+        ("<tr><td>{}</td><td>{}</td></tr>", []),
+        ("<div><b>{}</b><p>{}</p><button>Copy</button></div>", ["The end."]),
+    ],
+)
+def test_an_articles_own_labelled_parts_are_not_taken_for_remarks(part, after):
+    parts = part.format("Causes", BLOCKS[2]) + part.format("Responses", BLOCKS[4]) + "".join(after)
+    found = main_text(f"<article>{HEADLINE}<p>{BLOCKS[0]}</p>{parts}</article>").split("\n")
+    assert found == ["A headline", BLOCKS[0], "Causes", BLOCKS[2], "Responses", BLOCKS[4], *after]
+
+
+def test_a_page_of_nothing_but_signed_posts_keeps_them():
+    assert line(2, 400) in main_text(f"{LINKS}<div>{HEADLINE}{LONG_REMARKS['named first']}</div>").split("\n")
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
