@@ -4,17 +4,22 @@ A summary is stored before it is joined. Both sides of the join then have a shuf
 adaptive execution split a crowded key over many tasks.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import ExitStack
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratelane.sources.outputs import Outputs
+from ratelane.sources.progress import Progress
 from ratelane.sources.scratch import materialize, owned_by
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def store(rows: DataFrame) -> DataFrame:
     """Write rows to the shared scratch folder, and have Spark release the shuffles that made them right away."""
@@ -27,7 +32,7 @@ def store(rows: DataFrame) -> DataFrame:
         conf.set(RELEASE_SHUFFLES, before)
 
 
-def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+def in_stages(rows: DataFrame, stages: Iterable[Stage]) -> DataFrame:
     """Apply each stage to the stored result of the one before it, and return the stored result of the last.
 
     Once a stage's result is stored, its working tables and the result before it are removed. The scratch space needed
@@ -44,6 +49,25 @@ def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]
     return rows
 
 
+def in_published_stages(
+    rows: DataFrame, stages: Mapping[str, Stage], outputs: Outputs, inputs: Sequence[str]
+) -> DataFrame:
+    """Like ``in_stages``, but publish each result under its stage's name, so that a stopped job can be resumed.
+
+    Finished stages are skipped as long as their names and ``inputs``, which identify all that they read, are the same.
+    """
+
+    def publish(name: str, given: DataFrame) -> None:
+        with ExitStack() as working, owned_by(working):
+            outputs.table(name, stages[name](given))
+
+    progress = Progress(outputs.spark, outputs.path("progress/corpus"), [*inputs, *stages])
+    for name in stages:
+        progress.once(name, partial(publish, name, rows))
+        rows = outputs.stored_table(name)
+    return rows
+
+
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}

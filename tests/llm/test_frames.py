@@ -1,12 +1,14 @@
-"""The scratch space that a chain of stages holds."""
+"""The scratch space that a chain of stages holds, and resuming such a chain."""
 
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from ratelane.llm.frames import in_stages, store
+from ratelane.llm.frames import in_published_stages, in_stages, store
+from ratelane.sources.outputs import Outputs
 from ratelane.sources.scratch import shared_folder
+from tests.support import Stopped, fail_on_call
 
 
 @pytest.fixture
@@ -42,3 +44,21 @@ def test_a_failing_stage_gives_back_its_working_tables(given, new_tables):
     with pytest.raises(ValueError, match="stage failed"):
         in_stages(given, [lambda rows: rows, failing])
     assert new_tables() == 0 and given.count() == 3
+
+
+def test_a_stopped_chain_resumes_unless_its_inputs_have_changed(spark, given, new_tables, tmp_path, monkeypatch):
+    seen = []
+
+    def doubled(rows):
+        seen.append(max(row.id for row in rows.collect()))
+        return store(rows).withColumn("id", 2 * F.col("id"))
+
+    def run(inputs):
+        result = in_published_stages(given, {"one": doubled, "two": doubled}, Outputs(spark, str(tmp_path)), inputs)
+        return sorted(row.id for row in result.collect())
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        fail_on_call(patch, Outputs, "table", when=lambda _, name, rows: name == "two")
+        run(["old"])
+    assert run(["old"]) == [0, 4, 8] and seen == [2, 4, 4]
+    assert run(["new"]) == [0, 4, 8] and seen == [2, 4, 4, 2, 4] and new_tables() == 0
