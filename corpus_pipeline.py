@@ -5,14 +5,17 @@ last return the columns that they were given, extra ones included, and an empty
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelane.llm import bpe, mixing, quality, queries, simhash, spans, suffix_dedup
-from ratelane.llm.frames import in_stages, spare_name
+from ratelane.llm.frames import Stage, in_published_stages, in_stages, spare_name
 from ratelane.session import build_session
+from ratelane.sources import files
 from ratelane.sources.outputs import Outputs
+from ratelane.sources.tables import table_fingerprints
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,20 +67,31 @@ STAGES = [
 ]
 
 
+def _stages_for(spark: SparkSession, sf_dir: str) -> dict[str, Stage]:
+    return {name: partial(stage, spark, sf_dir=sf_dir) for name, stage in STAGES}
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing the result of each as Parquet for the next to read."""
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
-    return in_stages(docs, [lambda kept, stage=stage: stage(spark, kept, sf_dir) for _, stage in STAGES])
+    return in_stages(docs, _stages_for(spark, sf_dir).values())
+
+
+def publish(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Like ``run``, but keep each result as a table named after its stage. A restart skips the finished stages."""
+    docs = queries.read_corpus_table(spark, sf_dir, "documents")
+    tokenizer = files.fingerprint(spark, queries.default_tokenizer())
+    inputs = [*table_fingerprints(spark, sf_dir, "documents", "labels"), tokenizer]
+    return in_published_stages(docs, _stages_for(spark, sf_dir), Outputs(spark, output_dir), inputs)
 
 
 def main() -> None:
-    """Run the pipeline and publish its result as the table ``tokens``."""
+    """Publish the result of every stage; the token ids are in the table ``bpe_encoding``."""
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("--input", required=True, help="the folder that holds the tables documents and labels")
     parser.add_argument("--output", required=True, help="the folder to publish under")
     options = parser.parse_args()
-    spark = build_session()
-    Outputs(spark, options.output).table("tokens", run(spark, options.input))
+    publish(build_session(), options.input, options.output)
 
 
 if __name__ == "__main__":
