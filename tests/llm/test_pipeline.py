@@ -50,3 +50,10 @@ def test_the_decisions_of_every_stage_reach_the_tokens(spark, sample_dir, tmp_pa
     assert not any("walrus" in row.decoded.replace(" ", "") for row in found)
     assert found[0].token_ids == Tokenizer.from_file(queries.default_tokenizer().removeprefix("file:")).encode(one).ids
     assert found[0].n_tokens == len(found[0].token_ids) and found[2].n_chars == len(two) + 1
+
+
+def test_published_stages_are_not_run_again(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    first, second = (corpus_pipeline.publish(spark, sample_dir, str(tmp_path)) for _ in range(2))
+    assert sorted(first.inputFiles()) == sorted(second.inputFiles())
+    assert second.where("n_tokens >= 0").count() == spark.read.parquet(f"{sample_dir}/documents.parquet").count()
