@@ -4,7 +4,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -37,6 +37,15 @@ class Boosting:
     min_leaf_rows: int = 20
     """No leaf holds fewer rows, so that a single mistyped rate can't get one of its own."""
 
+    @property
+    def leaf_limit(self) -> int | None:
+        """``max_leaves``, unless the depth alone keeps the trees within it."""
+        return self.max_leaves if self.max_leaves and self.max_leaves < 2**self.max_depth else None
+
+    def lineage(self) -> "Boosting":
+        """Settings that agree on this grow the same trees, only more or fewer of them."""
+        return replace(self, n_trees=0, max_leaves=self.leaf_limit)
+
 
 # The settings that price loads in production.
 CHOSEN = Boosting(n_trees=300, max_depth=4, learning_rate=0.03, row_share=0.7, feature_share=0.7)
@@ -116,7 +125,7 @@ def fit(vectors: DataFrame, settings: Boosting) -> BoostedTrees:
         stepSize=settings.learning_rate / 2,
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.feature_share)),
-        minWeightFractionPerNode=settings.row_share / settings.max_leaves if settings.max_leaves else 0.0,
+        minWeightFractionPerNode=settings.row_share / settings.leaf_limit if settings.leaf_limit else 0.0,
         maxBins=settings.max_bins,
         minInstancesPerNode=settings.min_leaf_rows,
         seed=SEED,

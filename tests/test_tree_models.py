@@ -117,6 +117,13 @@ def test_boosting_comes_close_to_the_noise_with_deep_trees_of_few_leaves(curved,
     assert sum(counts.values()) == sum(tree.numNodes // 2 for tree in model.model.trees) and counts["constant"] == 0
 
 
+def test_a_leaf_limit_beyond_the_reach_of_the_depth_changes_nothing(vectors):
+    free = Boosting(n_trees=3, max_depth=3, learning_rate=0.3)
+    limited = replace(free, max_leaves=8)
+    assert boosting.fit(vectors, limited).rmse_by_round(vectors) == boosting.fit(vectors, free).rmse_by_round(vectors)
+    assert limited.lineage() == free.lineage() != replace(free, max_leaves=7).lineage()
+
+
 def test_a_tree_adds_the_learning_rate_times_the_mean_residual_of_all_earlier_trees(vectors):
     settings = Boosting(n_trees=4, max_depth=2, learning_rate=0.3)
     fewer, more = (boosting.fit(vectors, replace(settings, n_trees=n)).with_output(vectors) for n in (3, 4))
