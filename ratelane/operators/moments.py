@@ -15,12 +15,16 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratelane.errors import InputError
 from ratelane.operators.columns import quoted
 
 # Partial results are merged on the cluster down to at most this many per group before they are fetched.
 MERGE_LANES = 16
-# This keeps the number of possible patterns of gaps, and with it what is fetched, to 4096.
+# However this many columns lack values, they have few enough patterns of gaps for all their moments to be fetched.
 MOST_GAPPY_COLUMNS = 12
+# The moments of more columns are fetched if the patterns that occur have no more co-deviations than this in all.
+MOST_FETCHED_CELLS = 1 << 20
+PATTERN_BITS = 63
 PARTIALS = "group long, packed binary"
 
 # The summing code travels with its tasks, so executors do not need this package installed.
@@ -98,13 +102,17 @@ def moments_of(df: DataFrame, columns: Sequence[str]) -> Moments | None:
 
 def gap_pattern(columns: Sequence[str]) -> Column:
     """A number whose bit i tells whether a row lacks column i."""
-    return F.expr(" + ".join(f"if({quoted(name)} IS NULL, {1 << i}, 0)" for i, name in enumerate(columns)))
+    if len(columns) > PATTERN_BITS:
+        raise ValueError(f"at most {PATTERN_BITS} columns can be told apart by their gaps")
+    return F.expr(" + ".join(f"if({quoted(name)} IS NULL, {1 << i}L, 0)" for i, name in enumerate(columns)))
 
 
 def moments_by_gaps(df: DataFrame, columns: Sequence[str]) -> dict[int, Moments]:
     """The moments of the rows with each ``gap_pattern``, a missing value counting as 0."""
     if len(columns) > MOST_GAPPY_COLUMNS:
-        raise ValueError(f"at most {MOST_GAPPY_COLUMNS} columns can be told apart by their gaps")
+        n_patterns = df.select(gap_pattern(columns)).distinct().count()
+        if n_patterns * len(columns) ** 2 > MOST_FETCHED_CELLS:
+            raise InputError(f"{len(columns)} columns lack values in {n_patterns} patterns; take fewer at a time")
     zero_filled = [F.expr(f"coalesce({quoted(name)}, 0) AS {quoted(name)}") for name in columns]
     return moments_by(df.select(gap_pattern(columns).alias("_pattern"), *zero_filled), columns, F.col("_pattern"))
 

@@ -1,16 +1,18 @@
 """Neighbour and regression fills, compared with brute force."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ratelane.errors import CheckFailed
+from ratelane.errors import CheckFailed, InputError
 from ratelane.jobs.engineering import engineer_loads, imputation_comparison
-from ratelane.operators import chained, imputation, kd_tree, neighbours
+from ratelane.operators import chained, imputation, kd_tree, moments, neighbours
 from ratelane.plans.estimates import approx_impute_neighbours
 from ratelane.plans.imputation import impute_chained, strategy_densities
 from ratelane.schemas import GAPPY_MEASURES, LOAD_MEASURES
+from ratelane.sources.scratch import small_frame
 from ratelane.sources.tables import read_table
 from tests.support import fail_on_call, frame, load, published_csv, read_pandas, write_table
 
@@ -164,6 +166,20 @@ def test_chained_regressions_stop_after_ten_sweeps(spark, awkward_dir, monkeypat
     np.testing.assert_allclose(found.loc[expected.index, LOAD_MEASURES], expected, rtol=1e-6)
 
 
+def test_chained_regressions_fill_a_wide_table_unless_its_gaps_vary_too_much(spark, monkeypatch):
+    draw, names = np.random.default_rng(5), [f"x{number}" for number in range(34)]
+    values = draw.normal(size=(300, 1)) + draw.normal(size=(300, 34))
+    values[draw.random(values.shape) < 0.01] = np.nan
+    rows = np.where(np.isnan(values), None, values).tolist()
+    schema = ", ".join(["id int", *(f"{name} double" for name in names)])
+    table = small_frame(spark, [(number, *row) for number, row in enumerate(rows)], schema)
+    found = chained.fill_by_chained_regressions(table, names, names).rows.toPandas().sort_values("id")
+    np.testing.assert_allclose(found[names], chained_by_rewriting(pd.DataFrame(values, columns=names))[0], atol=1e-6)
+    monkeypatch.setattr(moments, "MOST_FETCHED_CELLS", 34**2)
+    with pytest.raises(InputError, match="take fewer"):
+        chained.fill_by_chained_regressions(table, names, names)
+
+
 def test_the_comparison_describes_each_strategys_fills(spark, awkward_dir, tmp_path):
     loads = read_pandas(awkward_dir, "loads")
     numbers, donors = loads.set_index("load_id")[LOAD_MEASURES], dict(nearest_donors(loads))
