@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ratelane.llm import golay, simhash
 from ratelane.llm.components import connected_components
+from ratelane.llm.frames import store
 from ratelane.sources.scratch import small_frame
 from tests.llm.corpora import ODD_TEXTS, assert_extras_kept, documents, prose
 from tests.support import physical_plan
@@ -96,3 +97,9 @@ def test_dropping_copies_shuffles_the_texts_once(spark, sample_dir):
 
 def test_an_empty_table_stays_empty(spark):
     assert simhash.near_copy_groups(documents(spark, [])).collect() == []
+
+
+def test_the_many_keys_of_few_fingerprints_are_not_broadcast(spark):
+    distinct = store(spark.range(100).select(F.xxhash64("id").alias("fingerprint")))
+    links = simhash._links(distinct, golay.layouts(simhash.MAX_DISTANCE), simhash.MAX_DISTANCE)
+    assert "BroadcastExchange" not in physical_plan(links)
