@@ -103,3 +103,11 @@ def test_the_many_keys_of_few_fingerprints_are_not_broadcast(spark):
     distinct = store(spark.range(100).select(F.xxhash64("id").alias("fingerprint")))
     links = simhash._links(distinct, golay.layouts(simhash.MAX_DISTANCE), simhash.MAX_DISTANCE)
     assert "BroadcastExchange" not in physical_plan(links)
+
+
+def test_labels_and_first_documents_are_not_broadcast(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(simhash, "store", lambda rows: plans.append(physical_plan(rows)) or store(rows))
+    groups = simhash.near_copy_groups(documents(spark, [(number, prose(number % 2, 9)) for number in range(4)]))
+    assert sorted(row.component_id for row in groups.collect()) == [0, 0, 1, 1]
+    assert not any("BroadcastExchange" in plan for plan in [*plans, physical_plan(groups)] if "label#" in plan)
