@@ -113,3 +113,12 @@ def test_cutting_keeps_characters_whole(spark):
     frame = spark.createDataFrame(rows, f"text string, spans {spans.SPANS}")
     cut = frame.select(suffix_dedup.text_outside(F.col("text"), F.col("spans"))).collect()
     assert [row[0] for row in cut] == ["aéèb", "😀", "b", "abc", None]
+
+
+def test_a_piece_that_is_cut_again_gives_each_of_its_copies_one_range(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "PIECES_PER_ANCHOR", 0)
+    data, window, anchor_length = prose(1, 90).encode(), 48, 12
+    texts = spark.range(20).select(F.col("id").alias("key"), F.lit(data).alias("data"), F.lit(1).alias("copies"))
+    ranges = suffix_dedup._repeated_ranges(texts, window, [anchor_length, window]).collect()
+    _, starts, ends = winnowing.anchored_pieces(np.frombuffer(data, np.uint8), window, anchor_length)
+    assert sorted(map(tuple, ranges)) == [(key, *piece) for key in range(20) for piece in zip(starts, ends)]
