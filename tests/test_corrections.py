@@ -7,10 +7,12 @@ import pytest
 
 from ratelane.jobs import corrections
 from ratelane.jobs.results_sql import MERGE_LOAD_UPDATES
+from ratelane.operators import joins, updates
 from ratelane.sources import versions
 from ratelane.sources.outputs import Outputs
 from ratelane.sources.partitioned import PartitionedTable
-from tests.support import Stopped, assert_same_rows, fail_on_call, load, run_sql, write_table
+from ratelane.sources.scratch import materialize
+from tests.support import Stopped, assert_same_rows, fail_on_call, load, physical_plan, run_sql, write_table
 
 
 def message(update_id, month, load_id, **changes):
@@ -60,3 +62,18 @@ def test_a_refresh_rewrites_only_touched_months_and_resumes(spark, tmp_path, mon
 
     write_table(folder, "load_updates", [message(3, 2, "changes"), message(4, 2, "new")], "late")
     assert refresh() == {"2025-01": (1, 1), "2025-02": (1, 0), "2025-03": (1, 1), "2025-04": (1, 1)}
+
+
+@pytest.mark.parametrize("words, most_suspects", [(1, 5000), (256, 150)])
+def test_a_large_feed_shuffles_only_the_stored_rows_that_it_may_name(
+    spark, as_if_huge, monkeypatch, words, most_suspects
+):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored = materialize(session.range(5000).selectExpr("string(nullif(id, 0)) AS load_id", "'old' AS age"))
+    changed = session.range(4900, 5100).selectExpr("string(nullif(id, 5099)) AS load_id", "'new' AS age")
+    replaced = updates.replace_rows(stored, changed)
+    assert "Exchange" not in physical_plan(replaced).partition("FileScan")[0]
+    assert_same_rows(replaced, stored.join(changed, "load_id", "left_anti").union(changed))
+    assert 100 <= joins.sieved(stored, changed, "load_id")[0].count() <= most_suspects
