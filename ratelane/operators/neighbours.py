@@ -27,10 +27,10 @@ from ratelane.operators.kd_tree import KdTree, nearest_finds, shortened_reach
 from ratelane.operators.ranking import first_rows
 from ratelane.sources.scratch import checkpoint, small_frame
 
-# A region aims at between these many donors.
-REGION_DONORS = (1 << 11, 1 << 18)
+# A region aims at between these many donors. A task holds one region or the sample, so their sizes bound its memory.
+REGION_DONORS = (1 << 11, 1 << 16)
 # The sample aims at between these many rows, at this many per region, and at no more than this share of the donors.
-SAMPLE_ROWS = (1 << 14, 1 << 21)
+SAMPLE_ROWS = (1 << 14, 1 << 18)
 SAMPLE_ROWS_PER_REGION = 1 << 10
 LARGEST_SAMPLE_SHARE = 0.2
 # A point that the sample holds this often has its surplus copies removed before the shuffle.

@@ -14,7 +14,7 @@ from ratelane.plans.imputation import impute_chained, strategy_densities
 from ratelane.schemas import GAPPY_MEASURES, LOAD_MEASURES
 from ratelane.sources.scratch import small_frame
 from ratelane.sources.tables import read_table
-from tests.support import fail_on_call, frame, load, published_csv, read_pandas, write_table
+from tests.support import Stopped, fail_on_call, frame, load, published_csv, read_pandas, write_table
 
 
 def distances(points, seeker, scales=1):
@@ -211,3 +211,15 @@ def test_each_strategys_density_holds_every_gap(spark, awkward_dir):
         assert bins.n.sum() == (loads[name].notna() if strategy == "observed" else loads[name].isna()).sum()
         area = 0 if strategy in imputation.CONSTANTS else 1
         assert (bins.density * bins.bin_width).sum() == pytest.approx(area)
+
+
+@pytest.mark.parametrize("n_donors", [10**8, 10**10])
+def test_regions_and_their_sample_stay_small_however_many_donors_there_are(spark, monkeypatch, n_donors):
+    sizes = []
+    fail_on_call(monkeypatch, neighbours, "_draw_regions", when=lambda _, __, donors, search: sizes.append(donors))
+    fail_on_call(monkeypatch, neighbours, "_Regions", when=lambda _, sampled, search: sizes.append(sampled) or True)
+    points = spark.range(9).selectExpr("string(id) AS id", "'van' AS kind", "double(id) AS weight", "1D AS value")
+    with pytest.raises(Stopped):
+        neighbours.nearest_neighbours(points, points, ["kind"], {"weight": 1.0}, 5, n_donors=n_donors)
+    per_region, sampled_per_region = sizes
+    assert per_region < 100_000 and sampled_per_region * n_donors / per_region < 300_000
