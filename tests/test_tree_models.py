@@ -248,3 +248,10 @@ def test_all_families_are_tuned_ranked_and_not_tuned_again(spark, sample_dir, tm
 
     fail_on_call(monkeypatch, tuning, "from_engineered")
     assert_same_rows(tuning.tune_and_rank_all_models(spark, sample_dir, str(tmp_path), grids), board)
+
+
+def test_a_large_table_is_laid_out_in_few_full_waves_of_tasks(spark, curved):
+    cores = spark.sparkContext.defaultParallelism
+    for rows_per_core, waves in (1_300_000, 1), (2_100_000, 2):
+        laid_out = boosting.training_vectors(curved, curved.columns[3:], rows_per_core * cores)
+        assert laid_out.rdd.getNumPartitions() == waves * cores and laid_out.count() == 2500
