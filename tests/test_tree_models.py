@@ -255,3 +255,12 @@ def test_a_large_table_is_laid_out_in_few_full_waves_of_tasks(spark, curved):
     for rows_per_core, waves in (1_300_000, 1), (2_100_000, 2):
         laid_out = boosting.training_vectors(curved, curved.columns[3:], rows_per_core * cores)
         assert laid_out.rdd.getNumPartitions() == waves * cores and laid_out.count() == 2500
+
+
+def test_groves_take_turns_when_their_rows_would_not_fit_side_by_side(vectors, monkeypatch):
+    limits = []
+    fail_on_call(monkeypatch, shallow_trees, "concurrently", when=lambda _, groves, limit: limits.append(limit))
+    side_by_side = shallow_trees.fit_forest(vectors, n_trees=20, max_depth=2)
+    monkeypatch.setattr(boosting, "CACHED_ROWS_PER_CORE", 1)
+    np.testing.assert_allclose(shallow_trees.fit_forest(vectors, n_trees=20, max_depth=2).shares, side_by_side.shares)
+    assert limits == [shallow_trees.GROVES_AT_ONCE, 1]
