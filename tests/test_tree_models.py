@@ -264,3 +264,15 @@ def test_groves_take_turns_when_their_rows_would_not_fit_side_by_side(vectors, m
     monkeypatch.setattr(boosting, "CACHED_ROWS_PER_CORE", 1)
     np.testing.assert_allclose(shallow_trees.fit_forest(vectors, n_trees=20, max_depth=2).shares, side_by_side.shares)
     assert limits == [shallow_trees.GROVES_AT_ONCE, 1]
+
+
+def test_one_tree_per_fold_gives_the_scores_of_a_tree_for_each_depth(vectors, monkeypatch):
+    fold, grown = F.col("load_id").cast("int") % 5, []
+    fail_on_call(monkeypatch, shallow_trees, "fit_tree", when=lambda _, depth: grown.append(depth))
+    curve = shallow_trees.depth_curve(vectors, fold, [1, 8, 10])
+    assert grown == [10] * 5
+    for row in curve.where("fold = 2").collect():
+        tree = shallow_trees.fit_tree(vectors.where(fold != 2), row.max_depth)
+        predicted = tree.transform(vectors.where(fold == 2))
+        r2 = predicted.selectExpr("1 - avg(pow(target - output, 2)) / var_pop(target)").first()[0]
+        assert (row.n, row.n_leaves, row.r2) == (500, tree.numNodes // 2 + 1, pytest.approx(r2, abs=1e-9))
