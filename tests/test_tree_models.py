@@ -19,7 +19,7 @@ from ratelane.plans import tree_models
 from ratelane.sources.outputs import Outputs
 from ratelane.sources.progress import Progress
 from ratelane.sources.scratch import small_frame
-from tests.support import assert_same_rows, dollar_errors, fail_on_call, published_csv, run_sql
+from tests.support import Stopped, assert_same_rows, dollar_errors, fail_on_call, published_csv, run_sql
 
 CASES = "fit int, load_id string, known boolean, target double, bins array<short>"
 QUICK = Boosting(n_trees=12, max_depth=4, learning_rate=0.25, row_share=0.7, feature_share=0.7)
@@ -276,3 +276,10 @@ def test_one_tree_per_fold_gives_the_scores_of_a_tree_for_each_depth(vectors, mo
         predicted = tree.transform(vectors.where(fold == 2))
         r2 = predicted.selectExpr("1 - avg(pow(target - output, 2)) / var_pop(target)").first()[0]
         assert (row.n, row.n_leaves, row.r2) == (500, tree.numNodes // 2 + 1, pytest.approx(r2, abs=1e-9))
+
+
+def test_boosted_folds_take_turns_when_their_rows_would_not_fit_side_by_side(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(boosting, "CACHED_ROWS_PER_CORE", 1)
+    fail_on_call(monkeypatch, tree_models, "concurrently", when=lambda _, trials, limit=None: limit == 1)
+    with pytest.raises(Stopped):
+        tree_models.boosting_round_scores(spark, sample_dir, QUICK)
