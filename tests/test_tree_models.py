@@ -283,3 +283,14 @@ def test_boosted_folds_take_turns_when_their_rows_would_not_fit_side_by_side(spa
     fail_on_call(monkeypatch, tree_models, "concurrently", when=lambda _, trials, limit=None: limit == 1)
     with pytest.raises(Stopped):
         tree_models.boosting_round_scores(spark, sample_dir, QUICK)
+
+
+def test_boosted_searches_take_turns_when_their_rows_would_not_fit_side_by_side(spark, engineered_dir, monkeypatch):
+    limits = []
+    monkeypatch.setattr(boosting, "CACHED_ROWS_PER_CORE", 1)
+    for module in tuning, search:
+        fail_on_call(monkeypatch, module, "concurrently", when=lambda _, actions, limit=None: limits.append(limit))
+    fail_on_call(monkeypatch, boosting, "fit")
+    with pytest.raises(Stopped):
+        tuning.tune_boosted_shortlist(spark, engineered_dir)
+    assert set(limits) == {1}
