@@ -5,14 +5,16 @@ the mean squared scaled difference over the axes that both know.
 """
 
 import sys
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import cloudpickle
 
 LEAF_POINTS = 32
-# Seekers are compared with this many leaves at a time, which bounds memory however far they must look.
+# This many pairs of a seeker and a node descend at a time, and seekers are compared with this many leaves at a time.
+# Together these bound memory, however many seekers there are and however far they must look.
+PAIRS_AT_ONCE = 1 << 13
 LEAVES_AT_ONCE = 256
 
 # This code travels with its tasks, so executors do not need this package installed.
@@ -76,21 +78,27 @@ class KdTree:
             node = 2 * node + above
         return node
 
-    def nodes_within(self, seekers: np.ndarray, reach: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a seeker and a node at a depth that may hold a point within the seeker's reach."""
+    def nodes_within(self, seekers: np.ndarray, reach: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """All pairs of a seeker and a node at a depth that may hold a point within its reach, in bounded parts."""
         seekers = seekers[:, self.axes]
         shared = np.isfinite(seekers).sum(axis=1)
         seeker = np.flatnonzero(shared)
-        node, gaps = np.zeros(len(seeker), int), np.zeros((len(seeker), len(self.axes)))
-        for axis, at, _ in self.cuts[:depth]:
-            offset = np.nan_to_num((seekers[seeker, axis[node]] - at[node]) / self.scales[axis[node]])
-            across = gaps.copy()
-            across[np.arange(len(node)), axis[node]] = offset * offset
-            crossing = sum(across.T) / shared[seeker] <= reach[seeker]
-            near = 2 * node + (offset > 0)
-            node, seeker = np.concatenate([near, near[crossing] ^ 1]), np.concatenate([seeker, seeker[crossing]])
-            gaps = np.concatenate([gaps, across[crossing]])
-        return seeker, node
+        pending = [(0, seeker, np.zeros(len(seeker), int), np.zeros((len(seeker), len(self.axes))))]
+        while pending:
+            level, seeker, node, gaps = pending.pop()
+            if len(seeker) > PAIRS_AT_ONCE:
+                pending += zip([level, level], *(np.array_split(part, 2) for part in (seeker, node, gaps)))
+            elif level == depth:
+                yield seeker, node
+            else:
+                axis, at, _ = self.cuts[level]
+                offset = np.nan_to_num((seekers[seeker, axis[node]] - at[node]) / self.scales[axis[node]])
+                across = gaps.copy()
+                across[np.arange(len(node)), axis[node]] = offset * offset
+                crossing = sum(across.T) / shared[seeker] <= reach[seeker]
+                near = 2 * node + (offset > 0)
+                node, seeker = np.concatenate([near, near[crossing] ^ 1]), np.concatenate([seeker, seeker[crossing]])
+                pending.append((level + 1, seeker, node, np.concatenate([gaps, across[crossing]])))
 
     def nearest(self, seekers: np.ndarray, count: int, reach: np.ndarray, reach_share: float) -> Finds:
         """Each seeker's nearest points within its reach: those of its own leaf, improved by the leaves around it.
@@ -98,11 +106,12 @@ class KdTree:
         Once its own leaf has given enough, it looks only ``reach_share`` of the way to the farthest of them.
         """
         everyone, home = np.arange(len(seekers)), self.node_of(seekers, self.depth, np.full(len(seekers), 0.5))
-        at_home = self._compare(seekers, everyone, home, reach, count)
-        worthwhile = shortened_reach(reach, at_home._replace(distance=at_home.distance * reach_share), count)
-        seeker, leaf = self.nodes_within(seekers, worthwhile, self.depth)
-        away, reach = leaf != home[seeker], shortened_reach(reach, at_home, count)
-        return nearest_finds([at_home, self._compare(seekers, seeker[away], leaf[away], reach, count)], count)
+        finds = self._compare(seekers, everyone, home, reach, count)
+        worthwhile = shortened_reach(reach, finds._replace(distance=finds.distance * reach_share), count)
+        for seeker, leaf in self.nodes_within(seekers, worthwhile, self.depth):
+            away, reach = leaf != home[seeker], shortened_reach(reach, finds, count)
+            finds = nearest_finds([finds, self._compare(seekers, seeker[away], leaf[away], reach, count)], count)
+        return finds
 
     def _compare(
         self, seekers: np.ndarray, seeker: np.ndarray, leaf: np.ndarray, reach: np.ndarray, count: int

@@ -35,7 +35,7 @@ SAMPLE_ROWS_PER_REGION = 1 << 10
 LARGEST_SAMPLE_SHARE = 0.2
 # A point that the sample holds this often has its surplus copies removed before the shuffle.
 CROWDED_COPIES = 16
-# Seekers are handled in slices of this many, which bounds memory however far they must look.
+# Seekers are handled in slices of this many, and only the best finds of a slice are kept.
 SEEKERS_AT_ONCE = 1 << 10
 # Donors whose pattern of gaps would fill less than this share of a region all go to one, numbered ``REST``.
 RARE_SHARE = 1 / 8
@@ -177,21 +177,21 @@ class _Regions:
         for block, _, alike in _alike(seekers, x):
             for rows in _slices(alike):
                 cuts, known_reach = self.cuts.get(block, {}).values(), seekers["reach"].to_numpy()[rows]
-                who, region, reach = self._destinations(cuts, x[rows], known_reach)
-                yield _moved(_replaced(seekers.take(rows[who]), "reach", reach), region)
+                for who, region, reach in self._destinations(cuts, x[rows], known_reach):
+                    yield _moved(_replaced(seekers.take(rows[who]), "reach", reach), region)
 
-    def _destinations(self, cuts: Collection[_Cut], x: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Triples of a seeker, a region that it must visit, and how far it must look there."""
+    def _destinations(
+        self, cuts: Collection[_Cut], x: np.ndarray, reach: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Triples of a seeker, a region that it must visit, and how far it must look there, in bounded parts."""
         _, count, reach_share = self.search
         for cut in cuts:
             reach = shortened_reach(reach, cut.tree.nearest(x, count, reach, reach_share), count)
-        destinations = [(np.arange(len(x)), np.full(len(x), REST))]
+        yield np.arange(len(x)), np.full(len(x), REST), reach
         for cut in (cut for cut in cuts if cut.first != REST):
-            who, node = cut.tree.nodes_within(x, reach * reach_share, cut.depth)
-            destinations.append((who, cut.first + node))
-        who, region = map(np.concatenate, zip(*destinations))
-        # A seeker that skips regions can't count on finding enough donors within its reach in the others.
-        return who, region, np.where((reach_share == 1) | (region == REST), reach[who], np.inf)
+            for who, node in cut.tree.nodes_within(x, reach * reach_share, cut.depth):
+                # A seeker that skips regions can't count on finding enough donors within its reach in the others.
+                yield who, cut.first + node, np.where(reach_share == 1, reach[who], np.inf)
 
 
 def _replaced(rows: pa.RecordBatch, name: str, values: np.ndarray) -> pa.RecordBatch:

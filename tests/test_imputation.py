@@ -1,7 +1,10 @@
 """Neighbour and regression fills, compared with brute force."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -223,3 +226,21 @@ def test_regions_and_their_sample_stay_small_however_many_donors_there_are(spark
         neighbours.nearest_neighbours(points, points, ["kind"], {"weight": 1.0}, 5, n_donors=n_donors)
     per_region, sampled_per_region = sizes
     assert per_region < 100_000 and sampled_per_region * n_donors / per_region < 300_000
+
+
+def with_peak_bytes(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_seekers_that_lack_the_axis_of_all_cuts_are_served_in_little_memory():
+    draw = np.random.default_rng(6)
+    points, seekers = draw.random((1 << 15, 2)) * [1e9, 1], draw.random((400, 2)) * [np.nan, 1]
+    tree = kd_tree.KdTree(points, np.ones(2))
+    finds, peak = with_peak_bytes(lambda: tree.nearest(seekers, 5, np.full(400, np.inf), reach_share=1))
+    assert peak < 8 << 20
+    for i in range(0, 400, 20):
+        assert finds.point[finds.seeker == i].tolist() == distances(points, seekers[i]).argsort()[:5].tolist()
