@@ -242,11 +242,12 @@ def _search_region(visitors: pa.Table, residents: pa.Table, within: Sequence[str
     trees = list(search.trees(residents))
     x, reaches, found = _coordinates(visitors, len(search.scales)), visitors["reach"].to_numpy(), []
     for some in _slices(np.arange(len(x))):
-        reach = reaches[some]
+        reach, of_trees = reaches[some], []
         for _, _, rows, tree in trees:
             finds = tree.nearest(x[some], search.count, reach, search.reach_share)
             reach = shortened_reach(reach, finds, search.count)
-            found.append(finds._replace(seeker=some[finds.seeker], point=rows[finds.point]))
+            of_trees.append(finds._replace(seeker=some[finds.seeker], point=rows[finds.point]))
+        found.append(nearest_finds(of_trees, search.count))
     seeker, point, distance = nearest_finds(found, search.count)
     asking, giving = visitors.select([*within, "id"]).take(seeker), residents.select(["id", "value"]).take(point)
     names = [*asking.column_names, "distance", "donor_id", "value"]

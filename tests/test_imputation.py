@@ -244,3 +244,18 @@ def test_seekers_that_lack_the_axis_of_all_cuts_are_served_in_little_memory():
     assert peak < 8 << 20
     for i in range(0, 400, 20):
         assert finds.point[finds.seeker == i].tolist() == distances(points, seekers[i]).argsort()[:5].tolist()
+
+
+def test_a_region_with_many_patterns_of_gaps_keeps_only_each_visitors_best_finds():
+    def as_points(x):
+        numbers = np.arange(len(x))
+        return pa.table({"id": numbers, "print": numbers, "value": numbers, "block": [""] * len(x), "x": x.tolist()})
+
+    # Each pattern's donors are nearer than those of the pattern before, so all of them improve on the finds so far.
+    donors = [[np.nan if pattern >> axis & 1 else 50.0 - pattern for axis in range(5)] for pattern in range(30)]
+    residents = as_points(np.repeat(donors, range(34, 4, -1), axis=0))
+    visitors = as_points(np.zeros((12_000, 5))).append_column("reach", pa.repeat(np.inf, 12_000))
+    search = neighbours._Search(np.ones(5), 5, 1.0)
+    found, peak = with_peak_bytes(lambda: neighbours._search_region(visitors, residents, [], search))
+    assert found["donor_id"].to_pylist() == residents["id"].to_pylist()[-5:] * 12_000
+    assert peak < 30 << 20
