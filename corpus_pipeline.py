@@ -10,8 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelane.llm import bpe, mixing, quality, queries, simhash, spans, suffix_dedup
-from ratelane.llm.frames import Stage, in_published_stages, in_stages, spare_name
+from ratelane.llm import bpe, mixing, quality, queries, simhash, spans, substring_dedup, suffix_dedup
+from ratelane.llm.frames import Stage, in_published_stages, in_stages, spare_name, store_alone
 from ratelane.session import build_session
 from ratelane.sources import files
 from ratelane.sources.outputs import Outputs
@@ -29,14 +29,27 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all occurrences of long repeated strings, keeping characters whole.
+    """Cut out all occurrences of long repeated strings, keeping characters whole, and then repeated passages.
 
-    A document that loses all of its text goes. Null and empty texts have nothing to lose and stay.
+    Fifty short words can take fewer bytes than such a string, so what is left is searched by words too; of a passage
+    found that way, the document with the least id keeps its copy. A document that loses all of its text goes. Null
+    and empty texts have nothing to lose and stay.
     """
+    return _recounted(_cut_passages(store_alone(partial(_cut_long_strings, docs))))
+
+
+def _cut_long_strings(docs: DataFrame) -> DataFrame:
     name = spare_name(docs, "spans")
     marked, repeats = suffix_dedup.with_repeated_spans(docs, spans_col=name), F.col(name)
     remaining = marked.where((F.size(repeats) == 0) | (spans.covered(repeats) < F.octet_length("text")))
-    return _recounted(remaining.withColumn("text", suffix_dedup.text_outside(F.col("text"), repeats)).drop(name))
+    return remaining.withColumn("text", suffix_dedup.text_outside(F.col("text"), repeats)).drop(name)
+
+
+def _cut_passages(docs: DataFrame) -> DataFrame:
+    name = spare_name(docs, "spans")
+    marked, repeats = substring_dedup.with_repeated_spans(docs, spans_col=name), F.col(name)
+    remaining = marked.where((F.size(repeats) == 0) | (spans.covered(repeats) < mixing.word_count("text")))
+    return remaining.withColumn("text", substring_dedup.text_outside(F.col("text"), repeats)).drop(name)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

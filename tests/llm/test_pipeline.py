@@ -57,3 +57,13 @@ def test_published_stages_are_not_run_again(spark, sample_dir, tmp_path, monkeyp
     first, second = (corpus_pipeline.publish(spark, sample_dir, str(tmp_path)) for _ in range(2))
     assert sorted(first.inputFiles()) == sorted(second.inputFiles())
     assert second.where("n_tokens >= 0").count() == spark.read.parquet(f"{sample_dir}/documents.parquet").count()
+
+
+def test_a_repeated_passage_of_short_words_stays_in_its_first_document_only(spark, sample_dir):
+    # Made-up passages: one of 55 words in under 400 bytes, and one that is long by either measure.
+    short, long = (" ".join(f"{stem}{number}" for number in range(55)) for stem in ("é", "lengthy"))
+    texts = [f"one {short} two", f"three {short} four", f" {short}\n", f"[{long}]", f"({long})", "", None]
+    rows = [(number, text, "en", "a", 0) for number, text in enumerate(texts)]
+    found = STAGES["suffix_array_dedup"](spark, documents(spark, rows, SCHEMA), sample_dir).collect()
+    assert {row.doc_id: row.text for row in found} == {0: texts[0], 1: "three four", 3: "[]", 4: "()", 5: "", 6: None}
+    assert all(row.n_chars == len(row.text) for row in found if row.text is not None)
