@@ -10,6 +10,7 @@ from ratelane.errors import CheckFailed, InputError
 from ratelane.jobs import end_to_end, pricing, retraining
 from ratelane.jobs.forms import fill_stored_forms, store_forms
 from ratelane.jobs.results_sql import GROWN_LOADS
+from ratelane.models import boosting
 from ratelane.models.boosting import BoostedTrees, Boosting
 from ratelane.models.rate_model import RateModel
 from ratelane.operators import imputation
@@ -26,6 +27,7 @@ from tests.support import (
     assert_same_rows,
     fail_on_call,
     frame,
+    load,
     published_csv,
     read_pandas,
     run_sql,
@@ -164,3 +166,12 @@ def test_stored_forms_are_replaced_whole_or_not_at_all(spark, tmp_path, monkeypa
         filled = sorted(map(tuple, fill_stored_forms(spark, predictions, str(tmp_path)).collect()))
         assert filled == [("a", 1, 1, 100.0, False), ("b", 1, 1, None, False), ("c", 2, 1, 300.0, True)]
     assert published_csv(tmp_path, "incomplete_batches").values.tolist() == [[1, 1]]
+
+
+def test_the_median_rate_is_known_before_the_final_fit_takes_the_cluster(spark, tmp_path, monkeypatch):
+    loads = frame(spark, "loads", [load(str(rate), posted_rate=rate) for rate in (-5.0, 100.0, 200.0, 900.0)])
+    medians, column_medians = [], pricing.column_medians
+    monkeypatch.setattr(pricing, "column_medians", lambda *asked: medians.append(column_medians(*asked)))
+    fail_on_call(monkeypatch, boosting, "fit", when=lambda *_: medians == [{"posted_rate": 200.0}])
+    with pytest.raises(Stopped):
+        pricing.fit_and_publish(loads, loads.drop("posted_rate"), Outputs(spark, str(tmp_path)), QUICK, is_filled=True)
