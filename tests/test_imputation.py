@@ -259,3 +259,13 @@ def test_a_region_with_many_patterns_of_gaps_keeps_only_each_visitors_best_finds
     found, peak = with_peak_bytes(lambda: neighbours._search_region(visitors, residents, [], search))
     assert found["donor_id"].to_pylist() == residents["id"].to_pylist()[-5:] * 12_000
     assert peak < 30 << 20
+
+
+def test_leaves_whose_points_all_lie_out_of_reach_are_not_compared(monkeypatch):
+    draw, compared = np.random.default_rng(7), []
+    points = draw.random((1 << 14, 1)) * [1e6, 1]
+    seekers, tree = points[:50] * [np.nan, 1], kd_tree.KdTree(points, np.ones(2))
+    fail_on_call(monkeypatch, tree, "_compare", when=lambda _, seeker, leaf, *rest: compared.extend(leaf))
+    finds = tree.nearest(seekers, 5, np.full(50, 1e-5), reach_share=1)
+    assert finds.point.reshape(50, 5).tolist() == [distances(points, at).argsort()[:5].tolist() for at in seekers]
+    assert len(compared) < 50 * 10
