@@ -294,3 +294,12 @@ def test_boosted_searches_take_turns_when_their_rows_would_not_fit_side_by_side(
     with pytest.raises(Stopped):
         tuning.tune_boosted_shortlist(spark, engineered_dir)
     assert set(limits) == {1}
+
+
+def test_the_loads_scored_without_each_feature_are_shared_by_all_tasks(spark, engineered_dir, monkeypatch):
+    scored = []
+    fail_on_call(monkeypatch, boosting.BoostedTrees, "with_output", when=lambda _, rows: scored.append(rows) or True)
+    with pytest.raises(Stopped):
+        baselines.baseline_feature_reliance(spark, engineered_dir, settings=replace(QUICK, n_trees=1))
+    sizes = [size for _, size in scored[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < sum(sizes) / 4
