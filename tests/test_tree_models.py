@@ -303,3 +303,19 @@ def test_the_loads_scored_without_each_feature_are_shared_by_all_tasks(spark, en
         baselines.baseline_feature_reliance(spark, engineered_dir, settings=replace(QUICK, n_trees=1))
     sizes = [size for _, size in scored[0].groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 8 and max(sizes) < sum(sizes) / 4
+
+
+@pytest.mark.parametrize("min_leaf_rows", [1, 400])
+def test_large_nodes_get_the_same_splits_without_sorting_their_rows(monkeypatch, min_leaf_rows):
+    draw, one = np.random.default_rng(8), np.ones(1)
+    bins, node = 5 * draw.integers(0, 50, (4000, 3), dtype=np.uint8), draw.choice([0, 0, 1, 1, 3, 4], 4000)
+    bins[node == 4] = 7
+    rows = bins, np.arange(4000), bins[:, 1] / 99 + draw.normal(size=4000), draw.integers(1, 4, 4000) * 1.0, node
+    growth = subtrees.Growth(1, 3, 2, min_leaf_rows, True, one, one, one)
+    tried = np.array([[0, 1], [2, 0], [1, 2], [1, 2], [0, 2], [0, 1]])
+    with monkeypatch.context() as patch:
+        fail_on_call(patch, np, "lexsort")
+        by_sums = subtrees._best_splits(growth, *rows, tried)
+    monkeypatch.setattr(subtrees, "SUMMED_NODE_ROWS", 4001)
+    np.testing.assert_allclose(by_sums, subtrees._best_splits(growth, *rows, tried))
+    assert by_sums[0].tolist() == ([0, 1, 3] if min_leaf_rows == 1 else [0, 1])
