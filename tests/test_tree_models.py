@@ -15,6 +15,7 @@ from ratelane.models.boosting import Boosting
 from ratelane.models.forest import Binned, Forest
 from ratelane.models.matrix import from_engineered
 from ratelane.models.scores import best_first, grid
+from ratelane.operators import joins
 from ratelane.plans import tree_models
 from ratelane.sources.outputs import Outputs
 from ratelane.sources.progress import Progress
@@ -319,3 +320,26 @@ def test_large_nodes_get_the_same_splits_without_sorting_their_rows(monkeypatch,
     monkeypatch.setattr(subtrees, "SUMMED_NODE_ROWS", 4001)
     np.testing.assert_allclose(by_sums, subtrees._best_splits(growth, *rows, tried))
     assert by_sums[0].tolist() == ([0, 1, 3] if min_leaf_rows == 1 else [0, 1])
+
+
+def held_by_group(curved, monkeypatch):
+    """The node, copy and number of records of each group that finishes a tree of a forest with crowded roots."""
+    groups, is_train = [], F.col("train")
+
+    def recorded(*sides, **options):
+        groups.append(joins.bounded_cogroup(*sides, **options))
+        return groups[-1]
+
+    def described(_, held):
+        return held.group_by(["node", "copy"]).aggregate([([], "count_all")])
+
+    monkeypatch.setattr(forest, "bounded_cogroup", recorded)
+    monkeypatch.setattr(subtrees, "NODE_ROWS", 1000)
+    forest.fit_and_predict(Binned.of(curved.coalesce(2), curved.columns[3:], is_train), is_train, Forest(3))
+    return groups[0].applyInArrow(described, "node long, copy long, count_all long").collect()
+
+
+def test_a_tree_is_not_grown_again_for_every_few_rows_that_it_predicts(curved, monkeypatch):
+    monkeypatch.setattr(joins, "VISITORS_PER_GROUP", 50)
+    nodes = [node for node, _, _ in held_by_group(curved, monkeypatch)]
+    assert len(nodes) == len(set(nodes)) >= 6
