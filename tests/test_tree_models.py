@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratelane.jobs import baselines, engineering, head_to_head, tuning
 from ratelane.jobs.results_sql import TRAINING_MATRIX
-from ratelane.models import boosting, forest, search, shallow_trees, subtrees
+from ratelane.models import boosting, forest, search, shallow_trees, subtrees, trunks
 from ratelane.models.boosting import Boosting
 from ratelane.models.forest import Binned, Forest
 from ratelane.models.matrix import from_engineered
@@ -23,6 +23,7 @@ from ratelane.sources.scratch import small_frame
 from tests.support import Stopped, assert_same_rows, dollar_errors, fail_on_call, published_csv, run_sql
 
 CASES = "fit int, load_id string, known boolean, target double, bins array<short>"
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 QUICK = Boosting(n_trees=12, max_depth=4, learning_rate=0.25, row_share=0.7, feature_share=0.7)
 
 
@@ -343,3 +344,22 @@ def test_a_tree_is_not_grown_again_for_every_few_rows_that_it_predicts(curved, m
     monkeypatch.setattr(joins, "VISITORS_PER_GROUP", 50)
     nodes = [node for node, _, _ in held_by_group(curved, monkeypatch)]
     assert len(nodes) == len(set(nodes)) >= 6
+
+
+def test_training_rows_reach_their_nodes_in_one_parcel_per_block(curved, monkeypatch):
+    assert {records for _, _, records in held_by_group(curved, monkeypatch)} == {2 + 1}
+
+
+def test_forests_of_several_fits_do_not_depend_on_the_size_of_the_blocks(spark, curved, monkeypatch):
+    fits = Binned.of(curved.coalesce(1), curved.columns[3:]).rows.withColumn("fit", F.explode(F.lit([0, 1])))
+    cases, variants = fits.withColumn("known", F.expr("int(load_id) % 2 = fit")), [Forest(4, 3, min_leaf_rows=20)]
+    monkeypatch.setattr(trunks, "BLOCK_ROWS", 100)
+    batch_rows = spark.conf.get(BATCH_ROWS)
+    in_tasks = forest.grow(cases, 4, variants)
+    monkeypatch.setattr(subtrees, "NODE_ROWS", 300)
+    spark.conf.set(BATCH_ROWS, 64)
+    try:
+        by_sums = forest.grow(cases, 4, variants)
+    finally:
+        spark.conf.set(BATCH_ROWS, batch_rows)
+    assert_same_rows(*(grown.predictions.selectExpr("fit", "load_id", "outputs[0]") for grown in (by_sums, in_tasks)))
