@@ -17,7 +17,7 @@ from ratelane.plans.imputation import impute_chained, strategy_densities
 from ratelane.schemas import GAPPY_MEASURES, LOAD_MEASURES
 from ratelane.sources.scratch import small_frame
 from ratelane.sources.tables import read_table
-from tests.support import Stopped, fail_on_call, frame, load, published_csv, read_pandas, write_table
+from tests.support import Stopped, fail_on_call, frame, load, physical_plan, published_csv, read_pandas, write_table
 
 
 def distances(points, seeker, scales=1):
@@ -269,3 +269,15 @@ def test_leaves_whose_points_all_lie_out_of_reach_are_not_compared(monkeypatch):
     finds = tree.nearest(seekers, 5, np.full(50, 1e-5), reach_share=1)
     assert finds.point.reshape(50, 5).tolist() == [distances(points, at).argsort()[:5].tolist() for at in seekers]
     assert len(compared) < 50 * 10
+
+
+def test_donors_join_each_search_without_looking_through_its_hidden_names(spark):
+    rows = [("full", 1.0, 2.0, 3.0), ("one", None, 2.0, 3.0), ("out", None, 2.0, None), ("both", None, None, 3.0)]
+    table = small_frame(spark, rows, "load_id string, a double, b double, c double")
+    gaps, donors = imputation._searches(table, table, ["a", "b"], ["a", "b", "c"], [], [["a", "c"]])
+    searched = {("one", "a", "a"), ("out", "a", "a c"), ("both", "a", "a"), ("both", "b", "b")}
+    assert sorted(gaps.select("id", "column_name", "outage").collect()) == sorted(searched)
+    shown = donors.where("id = 'full'").select("outage", "value", "a", "b", "c").collect()
+    assert sorted(shown) == [("a", 1.0, None, 2.0, 3.0), ("a c", 1.0, None, 2.0, None), ("b", 2.0, 1.0, None, 3.0)]
+    plan = physical_plan(donors)
+    assert donors.count() == 5 and "array_contains" not in plan and "array_join" not in plan
