@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratelane.operators import joins, quantiles, ranking
 from ratelane.sources.scratch import settle, small_frame
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, fail_on_call, physical_plan
 
 SHARES = {"least": 0.0, "tenth": 0.1, "middle": 0.5, "upper": 0.75, "greatest": 1.0}
 
@@ -96,3 +96,11 @@ def test_only_a_summary_that_proved_small_stays_in_memory(spark, as_if_huge):
     assert settle(spark.range(3)).isLocal()
     large = settle(spark.range(4))
     assert not large.isLocal() and large.count() == 4
+
+
+def test_the_medians_of_columns_are_exact_though_no_cell_carries_its_columns_name(spark, monkeypatch):
+    types = []
+    fail_on_call(monkeypatch, quantiles, "exact_quantiles", when=lambda cells, *_: types.extend(cells.dtypes))
+    table = spark.range(1000).selectExpr("id AS `a.b`", "if(id < 7, 1e9 + id, NULL) AS gappy", "double(NULL) AS empty")
+    assert quantiles.column_medians(table, table.columns) == {"a.b": 499.5, "gappy": 1e9 + 3, "empty": None}
+    assert [kind for _, kind in types] == ["int", "double"]
